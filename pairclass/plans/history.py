@@ -30,12 +30,14 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def replay_days(spark: SparkSession, deliveries: DataFrame, path: str, days_per_step: int = 31,
+def replay_days(spark: SparkSession, deliveries: DataFrame, path: str, days_per_step: int | None = None,
                 until_day=None) -> DataFrame:
     """Apply deliveries not yet applied, by UTC day of loaded_at, into ``<path>/target``.
 
-    ``until_day`` (a date) stops after that day, so a replay can be run in
-    parts. Returns the full day log so far.
+    Each step rewrites the target once, so ``days_per_step`` trades restart
+    granularity against rewrites; by default all pending days form one step
+    (the log is still per day). ``until_day`` (a date) stops after that day,
+    so a replay can be run in parts. Returns the full day log so far.
     """
     table = KeyedTable(spark, f"{path}/target")
     dated = deliveries.withColumn("load_day", utc_day("loaded_at"))
@@ -45,8 +47,9 @@ def replay_days(spark: SparkSession, deliveries: DataFrame, path: str, days_per_
     last = done[-1] if done else None
     pending = [d for d in days if (last is None or _day_number(d) > last)
                and (until_day is None or d <= until_day)]
-    for start in range(0, len(pending), days_per_step):
-        chunk = pending[start:start + days_per_step]
+    size = days_per_step or max(len(pending), 1)
+    for start in range(0, len(pending), size):
+        chunk = pending[start:start + size]
         step = _day_number(chunk[-1])
         rows = dated.where(F.col("load_day").isin(chunk))
         stored = table.read()
