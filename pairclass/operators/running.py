@@ -2,110 +2,59 @@
 
 A window ``partitionBy(group).orderBy(key)`` sends every row of a group to a
 single task; when one group holds a third of the data that task becomes the
-whole job. Instead the rows are range-partitioned on ``(group, key)``, so a
-large group spreads over many partitions. Each partition computes its local
-running sums (pandas, Arrow batches) and the totals of its groups; a small
-table of those totals (at most partitions + groups rows) gives each
-partition's offset, which is added back with a join.
+whole job. Instead the key range is cut into buckets at approximate
+quantiles of the key, so a large group spreads over many buckets. Each
+(group, bucket) computes local running sums with a window; a small table of
+bucket totals (at most groups x buckets rows) gives each bucket's offset,
+which is joined back. Everything stays in built-in expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pairclass.session import materialize
+_BUCKET = "_bucket"
 
-_PID = "_pid"
-_KIND = "_kind"
+
+def key_buckets(df: DataFrame, key: str, buckets: int, accuracy: int = 10000) -> list:
+    """Approximate quantile cut points of ``key``: at most buckets - 1 distinct values."""
+    if buckets <= 1:
+        return []
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(key, probs, accuracy).alias("q")).first()["q"]
+    return sorted(set(c for c in (cuts or []) if c is not None))
 
 
 def running_sums(df: DataFrame, groups: Sequence[str], key: str, values: Sequence[str],
-                 descending: bool = False, partitions: int | None = None) -> DataFrame:
+                 descending: bool = False, buckets: int | None = None) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows of the same group whose key
     comes before or equals this row's key in the chosen direction.
 
     Keys must be unique within a group (aggregate ties first).
     """
     groups, values = list(groups), list(values)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_key = F.col(key).desc() if descending else F.col(key).asc()
-    ranged = (
-        df.repartitionByRange(n, *[F.col(g) for g in groups], order_key)
-        .sortWithinPartitions(*[F.col(g) for g in groups], order_key)
-    )
-    in_schema = ranged.schema
-    # Total rows leave the input columns empty, so every output field is nullable.
-    out_fields = [T.StructField(f.name, f.dataType, True) for f in in_schema.fields] + [
-        T.StructField(f"_local_{v}", T.DoubleType()) for v in values
-    ] + [T.StructField(_PID, T.IntegerType()), T.StructField(_KIND, T.StringType())]
-    out_schema = T.StructType(out_fields)
-
-    local_cols = [f"_local_{v}" for v in values]
-    names = [f.name for f in out_fields]
-
-    def same_key(a, b) -> bool:
-        return all((x == y) or (pd.isna(x) and pd.isna(y)) for x, y in zip(a, b))
-
-    def local(batches):
-        pid = TaskContext.get().partitionId()
-        last_key, last_cum = None, None
-        finals = []
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            out = pdf.copy()
-            if groups:
-                keys = [pdf[c] for c in groups]
-                first = tuple(pdf[c].iloc[0] for c in groups)
-                mask = np.ones(len(pdf), dtype=bool)
-                for c, val in zip(groups, first):
-                    col = pdf[c]
-                    mask &= (col.isna() if pd.isna(val) else (col == val)).to_numpy()
-            else:
-                first, mask = (), np.ones(len(pdf), dtype=bool)
-            carry = last_key is not None and same_key(first, last_key)
-            for v, lc in zip(values, local_cols):
-                vals = pdf[v].astype("float64").fillna(0.0)
-                cum = vals.groupby(keys, dropna=False, sort=False).cumsum() if groups else vals.cumsum()
-                cum = cum.to_numpy(copy=True)
-                if carry:
-                    cum[mask] += last_cum[v]
-                out[lc] = cum
-            last_key = tuple(pdf[c].iloc[-1] for c in groups)
-            last_cum = {v: float(out[lc].iloc[-1]) for v, lc in zip(values, local_cols)}
-            tails = out.groupby(groups, dropna=False, sort=False).tail(1) if groups else out.tail(1)
-            finals.append(tails[groups + local_cols])
-            out[_PID] = pid
-            out[_KIND] = "row"
-            yield out[names]
-        if finals:
-            done = pd.concat(finals, ignore_index=True)
-            done = done.groupby(groups, dropna=False, sort=False).tail(1) if groups else done.tail(1)
-            for f in in_schema.fields:
-                if f.name not in done.columns:
-                    done[f.name] = None
-            done[_PID] = pid
-            done[_KIND] = "total"
-            yield done[names]
-
-    computed = materialize(ranged.mapInPandas(local, out_schema))
-    totals = computed.where(F.col(_KIND) == "total")
-    before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = key_buckets(df, key, n)
+    k = F.col(key)
+    bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < k)) if cuts else F.lit(0)
+    if descending:
+        bucket = F.lit(len(cuts)) - bucket
+    with_bucket = df.withColumn(_BUCKET, bucket.cast("int"))
+    order = k.desc() if descending else k.asc()
+    local_w = Window.partitionBy(*groups, _BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = with_bucket.select("*", *[F.sum(v).over(local_w).alias(f"_local_{v}") for v in values])
+    totals = with_bucket.groupBy(*groups, _BUCKET).agg(*[F.sum(v).alias(f"_total_{v}") for v in values])
+    # bucket totals: one row per (group, bucket), small next to the data
+    before = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *groups, _PID,
-        *[F.coalesce(F.sum(f"_local_{v}").over(before), F.lit(0.0)).alias(f"_off_{v}") for v in values],
+        *groups, _BUCKET,
+        *[F.coalesce(F.sum(f"_total_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values],
     )
-    rows = computed.where(F.col(_KIND) == "row")
-    joined = rows.join(offsets, [*groups, _PID], "left")
+    joined = local.join(offsets, [*groups, _BUCKET], "left")
     return joined.select(
-        *[F.col(f.name) for f in in_schema.fields],
-        *[(F.col(f"_local_{v}") + F.coalesce(F.col(f"_off_{v}"), F.lit(0.0))).alias(f"cum_{v}") for v in values],
+        *[F.col(c) for c in df.columns],
+        *[(F.col(f"_local_{v}") + F.coalesce(F.col(f"_off_{v}"), F.lit(0))).alias(f"cum_{v}") for v in values],
     )

@@ -39,17 +39,17 @@ def current_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_samples(spark: SparkSession, root: str) -> DataFrame:
     """Current pairs with the six chosen features and label parsed, and a valid flag."""
-    return S.typed_samples(current_pairs(spark, root))
+    return S.typed_samples(_narrow_current(spark, root, [*CHOSEN, LABEL]))
 
 
 def labelled_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Valid rows as a feature array beside the label."""
-    return S.labelled_vectors(current_pairs(spark, root))
+    return S.labelled_vectors(_narrow_current(spark, root, [*CHOSEN, LABEL]))
 
 
 def keyed_split(spark: SparkSession, root: str, train_share: float = 0.6) -> DataFrame:
     """Train or test side of each valid row by the seeded hash of its pair_id."""
-    rows = S.labelled_rows(current_pairs(spark, root))
+    rows = S.labelled_rows(_narrow_current(spark, root, [*CHOSEN, LABEL]))
     return add_side(rows.select(PAIR_KEY, "u"), PAIR_KEY, train_share).select(PAIR_KEY, "u", "side")
 
 
@@ -65,15 +65,20 @@ def minmax_scaled_rows(spark: SparkSession, root: str) -> DataFrame:
     return scaled.select(PAIR_KEY, "label", F.array(*[F.col(c) for c in exp.features]).alias("scaled"))
 
 
+def _narrow_current(spark: SparkSession, root: str, columns) -> DataFrame:
+    rows = tables.pair_rows(spark, root).select(PAIR_KEY, "loaded_at", *columns)
+    return latest_per_pair(rows)
+
+
 def label_index(spark: SparkSession, root: str) -> DataFrame:
     """Label indexer fitted on all valid rows: most frequent label first."""
-    rows = S.labelled_rows(current_pairs(spark, root))
+    rows = S.labelled_rows(_narrow_current(spark, root, [*CHOSEN, LABEL]))
     return fit_label_index(rows, "label")
 
 
 def categorical_feature_maps(spark: SparkSession, root: str, max_categories: int = 4) -> DataFrame:
     """Numeric features with at most four distinct parsed values, and their category indexes."""
-    cur = current_pairs(spark, root)
+    cur = _narrow_current(spark, root, NUMERIC_FEATURES)
     parsed = cur.select(*[parse_as(c, KIND[c]).alias(c) for c in NUMERIC_FEATURES])
     return category_maps(parsed, NUMERIC_FEATURES, max_categories)
 

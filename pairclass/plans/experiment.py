@@ -31,7 +31,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairclass.fields import CHOSEN, PAIR_KEY
+from pairclass.fields import CHOSEN, LABEL, PAIR_KEY
 from pairclass.functions.keys import split_fraction
 from pairclass.operators.current import current_pairs
 from pairclass.operators.features import MinMaxRanges
@@ -79,7 +79,9 @@ class Experiment:
         self.spark = spark
         self.features = list(features)
         if current is None:
-            current = current_pairs(pair_rows(spark, root))
+            # only the key, load time, chosen features and class take part
+            needed = [PAIR_KEY, "loaded_at", *self.features, LABEL]
+            current = current_pairs(pair_rows(spark, root).select(*needed))
         typed = typed_samples(current, self.features).withColumn("u", split_fraction(PAIR_KEY, seed))
         self.typed = materialize(typed)
         self.rows = self.typed.where("valid").select(

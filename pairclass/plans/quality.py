@@ -25,8 +25,10 @@ from pairclass.sources.header import Field, load_fields
 _WHITE = " \t\r\n"
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return cur_ops.current_pairs(tables.pair_rows(spark, root))
+def _current(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Current pairs narrowed to ``columns`` before the latest-row aggregation."""
+    rows = tables.pair_rows(spark, root).select(PAIR_KEY, "loaded_at", *columns)
+    return cur_ops.current_pairs(rows)
 
 
 def _unpivot(df: DataFrame, keep: Sequence[str], structs: list[Column], alias: str = "_u") -> DataFrame:
@@ -176,7 +178,7 @@ def pair_bounds(current: DataFrame, chains: DataFrame) -> DataFrame:
 
 def pair_bounds_check(spark: SparkSession, root: str) -> DataFrame:
     """Current pairs with residues outside their chain or a wrong separation."""
-    return pair_bounds(_current(spark, root), tables.chains(spark, root))
+    return pair_bounds(_current(spark, root, "chain_id", "res_i", "res_j", "separation"), tables.chains(spark, root))
 
 
 def aa_freq_consistency(spark: SparkSession, root: str, tolerance: float = 1e-5) -> DataFrame:
@@ -187,7 +189,7 @@ def aa_freq_consistency(spark: SparkSession, root: str, tolerance: float = 1e-5)
     expected = tables.chains(spark, root).select(
         "chain_id", F.when(n > 0, n_y / n).alias("expected")
     )
-    cur = _current(spark, root).select("chain_id", parse_real("aa_freq_global_y").cast("double").alias("_y"))
+    cur = _current(spark, root, "chain_id", "aa_freq_global_y").select("chain_id", parse_real("aa_freq_global_y").cast("double").alias("_y"))
     checked = cur.where(F.col("_y").isNotNull()).join(expected, "chain_id")
     miss = F.abs(F.col("_y") - F.col("expected")) > tolerance
     return checked.groupBy("chain_id").agg(
