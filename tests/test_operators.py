@@ -267,3 +267,40 @@ def test_utc_day_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert df.select(utc_day("t").alias("d")).first().d == day_ny
+
+
+def test_prepare_from_wide_files_of_any_width(spark, scratch):
+    # a made-up 632-field delivery file: chosen fields spread among fillers, class last
+    import os
+
+    from pairclass.operators.columns import cast_columns, keep_columns, preview
+    from pairclass.plans.delivery import prepare_narrow_files
+
+    names = [f"filler_{i}" for i in range(631)]
+    chosen = {3: "PSSM_r1_-1_D", 100: "AA_freq_global_Y", 400: "PredSA_freq_global_0", 500: "PSSM_r1_4_N",
+              550: "PSSM_r1_4_A", 630: "PSSM_central_-1_V"}
+    for i, n in chosen.items():
+        names[i] = n
+    names.append("class")
+    header = ["@relation made_up"] + [f"@attribute {n} integer [-99, 99]" for n in names] + [
+        "@inputs " + ", ".join(names[:-1]), "@outputs class", "@data"]
+    os.makedirs(f"{scratch}/data")
+    with open(f"{scratch}/header.txt", "w") as fh:
+        fh.write("\n".join(header) + "\n")
+    rows = []
+    for r in range(30):
+        vals = [str((r * 7 + i) % 13 - 6) for i in range(632)]
+        vals[-1] = str(r % 2)
+        rows.append(vals)
+    with open(f"{scratch}/data/part-0.csv", "w") as fh:
+        fh.write("\n".join(",".join(v) for v in rows) + "\n")
+    got = prepare_narrow_files(spark, f"{scratch}/data", f"{scratch}/header.txt", f"{scratch}/out")
+    assert got.columns == ["pssm_r1_m1_d", "aa_freq_global_y", "predsa_freq_global_0", "pssm_r1_4_n",
+                           "pssm_r1_4_a", "pssm_central_m1_v", "class"]
+    want = sorted(tuple(v[i] for i in sorted(chosen) + [631]) for v in rows)
+    assert sorted(tuple(r) for r in got.collect()) == want
+    back = spark.read.csv(f"{scratch}/out", header=True)
+    assert back.columns == [names[i] for i in sorted(chosen)] + ["class"] and back.count() == 30
+    typed = cast_columns(keep_columns(back, ["class", "PSSM_r1_-1_D", "nope"]), {"class": "int", "PSSM_r1_-1_D": "int"})
+    assert typed.columns == ["PSSM_r1_-1_D", "class"]
+    assert preview(typed, 5, order=["class"]).count() == 5
