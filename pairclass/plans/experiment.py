@@ -20,8 +20,8 @@ label and category indexers) are fitted on all valid rows here too;
 ``fit_on='train'`` fits the scaler on training rows only and clips.
 
 The typed table is computed once per experiment (one scan and one shuffle of
-the pair records) and checkpointed, because fits and evaluations pass over it
-several times.
+the pair records) and written as Parquet to the shared checkpoint folder,
+because fits and evaluations pass over it several times.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ class Experiment:
             needed = [PAIR_KEY, "loaded_at", *self.features, LABEL]
             current = current_pairs(pair_rows(spark, root).select(*needed))
         typed = typed_samples(current, self.features).withColumn("u", split_fraction(PAIR_KEY, seed))
-        self.typed = materialize(typed)
+        self.typed = materialize(typed, "typed_pairs")
         self.rows = self.typed.where("valid").select(
             PAIR_KEY, *[F.col(c).cast("double").alias(c) for c in self.features],
             F.col("label").cast("int").alias("label"), "u",

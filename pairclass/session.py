@@ -60,15 +60,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/pairclass/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once, store it as Parquet in the shared checkpoint folder, read it back.
 
     Used before a table feeds several passes (fits, counts, evaluations), so
-    the source is scanned and shuffled once. The rows go to the shared
-    checkpoint folder, so a lost executor does not force a recomputation.
+    the source is scanned and shuffled once. The written table cuts the
+    lineage, survives the loss of any executor, and later reads get column
+    pruning and filter pushdown from the Parquet scan.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def persist(df: DataFrame) -> DataFrame:
