@@ -23,19 +23,14 @@ def latest_rows(df: DataFrame, key=PAIR_KEY, order="loaded_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
     ``key`` and ``order`` are a column or a list of columns (a list orders
-    by its columns in turn). A single aggregation on the key: each task keeps
-    the latest row per key before the shuffle, so repeats are folded
-    map-side, and a hot chain or source does not matter because the key is
-    the pair, not the chain.
+    by its columns in turn). One shuffle on the key and one sort: each task
+    first keeps only the latest row per key (a partial group limit), so
+    repeats are dropped before the shuffle. A hot chain or source does not
+    matter because the key is the pair, not the chain.
     """
-    cols = df.columns
     orders = _names(order)
-    by = F.col(orders[0]) if len(orders) == 1 else F.struct(*[F.col(c) for c in orders])
-    return (
-        df.groupBy(*_names(key))
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), by).alias("_latest"))
-        .select(*[F.col("_latest")[c].alias(c) for c in cols])
-    )
+    w = Window.partitionBy(*[F.col(c) for c in _names(key)]).orderBy(*[F.col(c).desc() for c in orders])
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def merge_latest(target: DataFrame, updates: DataFrame, key=PAIR_KEY, order="loaded_at") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pairclass.fields import PAIR_KEY
 from pairclass.functions.parse import parse_int
 from pairclass.operators import metrics as M
-from pairclass.operators.current import current_pairs
+from pairclass.operators.current import current_pairs, latest_rows
 from pairclass.sources import tables
 
 _WHITE = " \t\r\n"
@@ -28,15 +28,11 @@ def predictor_name(col: str = "predictor") -> Column:
 def latest_scores(scores: DataFrame) -> DataFrame:
     """Each predictor's latest score per pair: latest submitted_at, then larger score_id.
 
-    A null latest score stays null. One aggregation keyed by (predictor,
-    pair), folded map-side.
+    A null latest score stays null. Keyed by (predictor, pair), so a
+    predictor that sends a third of all scores still spreads over its pairs.
     """
-    named = scores.withColumn("predictor", predictor_name())
-    cols = ["predictor", PAIR_KEY, "score_id", "score", "submitted_at"]
-    order = F.struct("submitted_at", "score_id")
-    return named.groupBy("predictor", PAIR_KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_r")
-    ).select(*[F.col("_r")[c].alias(c) for c in cols])
+    named = scores.select(predictor_name().alias("predictor"), PAIR_KEY, "score_id", "score", "submitted_at")
+    return latest_rows(named, key=["predictor", PAIR_KEY], order=["submitted_at", "score_id"])
 
 
 def current_labels(pair_rows: DataFrame) -> DataFrame:
