@@ -85,7 +85,6 @@ def _naive_bayes(share: float, s: float) -> str:
         f"CASE WHEN r.hi{i} = r.lo{i} THEN 0.5 ELSE (x{i} - r.lo{i}) / (r.hi{i} - r.lo{i}) END AS z{i}"
         for i in range(6))
     ranges = ", ".join(f"min(x{i}) AS lo{i}, max(x{i}) AS hi{i}" for i in range(6))
-    sums = ", ".join(f"sum(z{i}) AS t{i}" for i in range(6))
     total = " + ".join(f"t{i}" for i in range(6))
     thetas = ", ".join(f"ln((t{i} + {s}) / ({total} + 6 * {s})) AS th{i}" for i in range(6))
     raw = " + ".join(f"m.th{i} * z{i}" for i in range(6))
@@ -288,6 +287,17 @@ FROM pair_rows""")
 
 INVALID_CELLS_BY_COLUMN_SQL = _invalid_cells()
 
+AA_FREQ_CONSISTENCY_SQL = f"""WITH {_CURRENT},
+c AS (SELECT chain_id, upper(trim(sequence, ' \t\r\n')) AS clean FROM chains),
+e AS (SELECT chain_id, CASE WHEN length(clean) > 0
+                           THEN (length(clean) - length(replace(clean, 'Y', ''))) / length(clean) END AS expected
+      FROM c),
+p AS (SELECT chain_id, CAST({_real('aa_freq_global_y')} AS DOUBLE) AS y FROM current)
+SELECT p.chain_id, count(*) AS n_checked,
+       count(*) FILTER (WHERE coalesce(abs(y - expected) > 0.00001, true)) AS n_mismatch, any_value(expected) AS expected
+FROM p JOIN e USING (chain_id) WHERE y IS NOT NULL GROUP BY p.chain_id"""
+
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "current_pairs": CURRENT_PAIRS_SQL,
@@ -314,4 +324,5 @@ BY_QUERY = {
     "preview_lowest_pairs": PREVIEW_LOWEST_PAIRS_SQL,
     "feature_profile": FEATURE_PROFILE_SQL,
     "invalid_cells_by_column": INVALID_CELLS_BY_COLUMN_SQL,
+    "aa_freq_consistency": AA_FREQ_CONSISTENCY_SQL,
 }

@@ -182,19 +182,26 @@ def pair_bounds_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aa_freq_consistency(spark: SparkSession, root: str, tolerance: float = 1e-5) -> DataFrame:
-    """Per chain: pairs whose tyrosine-share feature differs from the share of Y in the sequence."""
+    """Per chain: pairs whose tyrosine-share feature differs from the share of Y in the sequence.
+
+    The feature is a chain-level share, so a chain's pairs carry few distinct
+    values: pairs are first counted per (chain, value), folding a hot chain
+    map-side, and only those counts meet the chains.
+    """
     clean = clean_sequence()
     n = F.length(clean)
     n_y = n - F.length(F.regexp_replace(clean, "Y", ""))
     expected = tables.chains(spark, root).select(
         "chain_id", F.when(n > 0, n_y / n).alias("expected")
     )
-    cur = _current(spark, root, "chain_id", "aa_freq_global_y").select("chain_id", parse_real("aa_freq_global_y").cast("double").alias("_y"))
-    checked = cur.where(F.col("_y").isNotNull()).join(expected, "chain_id")
-    miss = F.abs(F.col("_y") - F.col("expected")) > tolerance
+    cur = _current(spark, root, "chain_id", "aa_freq_global_y").select(
+        "chain_id", parse_real("aa_freq_global_y").cast("double").alias("_y"))
+    per_value = cur.where(F.col("_y").isNotNull()).groupBy("chain_id", "_y").agg(F.count(F.lit(1)).alias("_n"))
+    checked = per_value.join(expected, "chain_id")
+    miss = F.coalesce(F.abs(F.col("_y") - F.col("expected")) > tolerance, F.lit(True))
     return checked.groupBy("chain_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_checked"),
-        F.sum(F.coalesce(miss, F.lit(True)).cast("long")).cast("bigint").alias("n_mismatch"),
+        F.sum("_n").cast("bigint").alias("n_checked"),
+        F.sum(F.when(miss, F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("n_mismatch"),
         F.first("expected").alias("expected"),
     )
 
