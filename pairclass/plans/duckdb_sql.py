@@ -298,6 +298,147 @@ SELECT p.chain_id, count(*) AS n_checked,
 FROM p JOIN e USING (chain_id) WHERE y IS NOT NULL GROUP BY p.chain_id"""
 
 
+STREAM_CLASS_COUNTS_SQL = f"""WITH o AS (
+  SELECT CASE {_int('class')} WHEN 0 THEN '0' WHEN 1 THEN '1' ELSE 'invalid' END AS outcome FROM pair_rows
+), k AS (SELECT * FROM (VALUES ('0'), ('1'), ('invalid')) AS t(outcome))
+SELECT k.outcome, count(o.outcome) AS n_rows FROM k LEFT JOIN o USING (outcome) GROUP BY k.outcome"""
+
+STREAM_HOURLY_LOADS_SQL = """SELECT make_timestamp(epoch_us(loaded_at) // 3600000000 * 3600000000) AS window_start,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(computed_at) > 86400000000) AS n_late
+FROM pair_rows GROUP BY 1"""
+
+_RANGES = "ranges AS (SELECT " + ", ".join(f"min(x{i}) AS lo{i}, max(x{i}) AS hi{i}" for i in range(6)) + " FROM rows)"
+_SCALED = "scaled AS (SELECT pair_id, label, u, " + ", ".join(
+    f"CASE WHEN r.hi{i} = r.lo{i} THEN 0.5 ELSE (x{i} - r.lo{i}) / (r.hi{i} - r.lo{i}) END AS z{i}"
+    for i in range(6)) + " FROM rows, ranges r)"
+
+MINMAX_SCALED_ROWS_SQL = f"""WITH {_CURRENT}, {_TYPED}, {_RANGES}, {_SCALED}
+SELECT pair_id, label, [z0, z1, z2, z3, z4, z5] AS scaled FROM scaled"""
+
+NAIVE_BAYES_MODEL_SQL = f"""WITH {_CURRENT}, {_TYPED}, {_RANGES}, {_SCALED},
+train AS (SELECT * FROM scaled WHERE u < 0.6),
+classes AS (SELECT * FROM (VALUES (0), (1)) AS c(label)),
+stats AS (
+  SELECT c.label, count(t.pair_id) AS n_c, {", ".join(f"coalesce(sum(t.z{i}), 0) AS t{i}" for i in range(6))}
+  FROM classes c LEFT JOIN train t ON t.label = c.label GROUP BY c.label
+),
+f AS (SELECT * FROM (VALUES {", ".join(f"({i}, '{c}')" for i, c in enumerate(_FEATURES))}) AS f(position, feature))
+SELECT s.label, f.feature, f.position, s.n_c AS n_class,
+       ln((s.n_c + 1.0) / ((SELECT count(*) FROM train) + 2.0)) AS log_prior,
+       ln((CASE f.position {" ".join(f"WHEN {i} THEN t{i}" for i in range(6))} END + 1.0)
+          / ({" + ".join(f"t{i}" for i in range(6))} + 6.0)) AS log_theta
+FROM stats s, f"""
+
+
+def _histograms() -> str:
+    parts = []
+    for i, c in enumerate(_FEATURES):
+        parts.append(f"""SELECT '{c}' AS feature, b.bin, r.lo{i} + b.bin * (r.hi{i} - r.lo{i}) / 32 AS lower,
+  r.lo{i} + (b.bin + 1) * (r.hi{i} - r.lo{i}) / 32 AS upper,
+  (SELECT count(*) FROM rows x WHERE CASE WHEN r.hi{i} = r.lo{i} THEN 0
+     ELSE least(floor((x.x{i} - r.lo{i}) / ((r.hi{i} - r.lo{i}) / 32)), 31) END = b.bin) AS n_rows
+FROM ranges r, bins b""")
+    return (f"WITH {_CURRENT}, {_TYPED}, {_RANGES}, bins AS (SELECT range AS bin FROM range(32))\n"
+            + "\nUNION ALL\n".join(parts))
+
+
+FEATURE_HISTOGRAMS_SQL = _histograms()
+
+
+def _correlation() -> str:
+    parts = []
+    for i, c in enumerate(_FEATURES):
+        parts.append(f"""SELECT {i} AS position, '{c}' AS feature,
+  CASE WHEN stddev_pop(x{i}) > 0 AND stddev_pop(label) > 0 THEN corr(x{i}, label) END AS pearson,
+  avg(x{i}) FILTER (WHERE label = 1) AS mean_pos, avg(x{i}) FILTER (WHERE label = 0) AS mean_neg
+FROM rows""")
+    return f"WITH {_CURRENT}, {_TYPED}\n" + "\nUNION ALL\n".join(parts)
+
+
+FEATURE_LABEL_CORRELATION_SQL = _correlation()
+
+ROC_CURVE_POINTS_SQL = f"""WITH {_SCORED},
+by_score AS (
+  SELECT predictor, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM scored GROUP BY predictor, score
+),
+cum AS (
+  SELECT predictor, score,
+         sum(pos) OVER (PARTITION BY predictor ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+         sum(neg) OVER (PARTITION BY predictor ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+         sum(pos) OVER (PARTITION BY predictor) AS p, sum(neg) OVER (PARTITION BY predictor) AS n
+  FROM by_score
+)
+SELECT predictor, score AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+       CASE WHEN p > 0 THEN tp / p END AS tpr, CASE WHEN n > 0 THEN fp / n END AS fpr
+FROM cum"""
+
+PREDICTOR_LEADERBOARD_SQL = f"""WITH auc AS ({ROC_AUC_BY_PREDICTOR_SQL}),
+acc AS ({ACCURACY_BY_PREDICTOR_SQL}),
+n AS (WITH {_CURRENT} SELECT count(*) AS n FROM current WHERE {_int('class')} IN (0, 1))
+SELECT auc.predictor, CAST(rank() OVER (ORDER BY auc.auc DESC NULLS LAST) AS INTEGER) AS rank, auc.auc,
+       acc.accuracy, acc.n_scored / (SELECT n FROM n) AS coverage, acc.n_scored
+FROM auc JOIN acc USING (predictor)"""
+
+# Feature and class columns of a pair record, in header order.
+_TEXT = [c for c, _ in _FIELD_KINDS]
+
+REDELIVERY_CHANGES_SQL = f"""WITH d AS (SELECT DISTINCT * FROM pair_rows),
+e AS (
+  SELECT pair_id, count(DISTINCT loaded_at) AS n_versions, min(loaded_at) AS first_loaded_at,
+         max(loaded_at) AS last_loaded_at
+  FROM d GROUP BY pair_id HAVING count(DISTINCT loaded_at) >= 2
+),
+f AS (SELECT d.* FROM d JOIN e ON d.pair_id = e.pair_id AND d.loaded_at = e.first_loaded_at),
+l AS (SELECT d.* FROM d JOIN e ON d.pair_id = e.pair_id AND d.loaded_at = e.last_loaded_at),
+c AS (
+  SELECT e.*, list_filter([{", ".join(f"CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in _TEXT)}],
+                          lambda x: x IS NOT NULL) AS changed
+  FROM e JOIN f USING (pair_id) JOIN l USING (pair_id)
+)
+SELECT pair_id, n_versions, first_loaded_at, last_loaded_at, changed, list_contains(changed, 'class') AS class_changed
+FROM c"""
+
+
+def _validate() -> str:
+    kinds = {"separation": ("int", 6, 29999), "predcn_central_0": ("int", 0, 3), "propensity": ("real", -3, 3)}
+    cells = []
+    for c, kind in _FIELD_KINDS:
+        t = f"trim({c}, ' \t')"
+        if kind == "set":
+            items = "('0', '1')" if c == "class" else "('H', 'E', 'C')"
+            rule = f"WHEN {t} NOT IN {items} THEN 'not_in_set'"
+        elif c == "class":
+            rule = f"WHEN {t} NOT IN ('0', '1') THEN 'not_in_set'"
+        else:
+            k, lo, hi = kinds.get(c, (kind, -13, 13) if kind == "int" else (kind, 0.0, 1.0))
+            v = f"CAST({_int(c) if k == 'int' else _real(c)} AS DOUBLE)"
+            rule = f"WHEN {v} IS NULL THEN 'not_number' WHEN {v} < {lo} OR {v} > {hi} THEN 'out_of_range'"
+        cells.append(f"""SELECT pair_id, loaded_at, '{c}' AS column_name, {c} AS raw,
+  CASE WHEN {c} IS NULL THEN 'null' WHEN {t} = '' THEN 'blank' {rule} END AS reason FROM d""")
+    return ("WITH d AS (SELECT DISTINCT * FROM pair_rows), cells AS (\n" + "\nUNION ALL\n".join(cells)
+            + ")\nSELECT * FROM cells WHERE reason IS NOT NULL")
+
+
+VALIDATE_PAIR_ROWS_SQL = _validate()
+
+DAILY_UPSERT_LOG_SQL = """WITH d AS (
+  SELECT DISTINCT pair_id, loaded_at, CAST(timezone('UTC', loaded_at) AS DATE) AS load_day FROM pair_rows
+), a AS (
+  SELECT *, CASE WHEN lag(loaded_at) OVER (PARTITION BY pair_id ORDER BY loaded_at) IS NULL THEN 'insert'
+                 ELSE 'update' END AS action
+  FROM d
+), g AS (
+  SELECT load_day, count(*) FILTER (WHERE action = 'insert') AS n_inserted,
+         count(*) FILTER (WHERE action = 'update') AS n_updated, 0 AS n_unchanged
+  FROM a GROUP BY load_day
+)
+SELECT load_day, n_inserted, n_updated, CAST(n_unchanged AS BIGINT) AS n_unchanged,
+       CAST(sum(n_inserted) OVER (ORDER BY load_day) AS BIGINT) AS n_pairs
+FROM g"""
+
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "current_pairs": CURRENT_PAIRS_SQL,
@@ -325,4 +466,17 @@ BY_QUERY = {
     "feature_profile": FEATURE_PROFILE_SQL,
     "invalid_cells_by_column": INVALID_CELLS_BY_COLUMN_SQL,
     "aa_freq_consistency": AA_FREQ_CONSISTENCY_SQL,
+    "minmax_scaled_rows": MINMAX_SCALED_ROWS_SQL,
+    "naive_bayes_model": NAIVE_BAYES_MODEL_SQL,
+    "feature_histograms": FEATURE_HISTOGRAMS_SQL,
+    "feature_label_correlation": FEATURE_LABEL_CORRELATION_SQL,
+    "roc_curve_points": ROC_CURVE_POINTS_SQL,
+    "predictor_leaderboard": PREDICTOR_LEADERBOARD_SQL,
+    "redelivery_changes": REDELIVERY_CHANGES_SQL,
+    "validate_pair_rows": VALIDATE_PAIR_ROWS_SQL,
+    "daily_upsert_log": DAILY_UPSERT_LOG_SQL,
+    "stream_current_pairs": CURRENT_PAIRS_SQL,
+    "stream_submission_auc": ROC_AUC_BY_PREDICTOR_SQL,
+    "stream_class_counts": STREAM_CLASS_COUNTS_SQL,
+    "stream_hourly_loads": STREAM_HOURLY_LOADS_SQL,
 }
