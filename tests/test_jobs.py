@@ -173,3 +173,40 @@ def test_binned_auc_close_to_exact(spark):
 def test_odd_tables(spark, job):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert job(spark, odd).count() >= 0
+
+
+def test_stream_scoring_writes_each_record_once_across_restarts(spark, scratch):
+    from pairclass.plans.experiment import PRESETS, Experiment
+
+    root = data_dir("sf0.001")
+    model, ranges = Experiment(spark, root).fit(PRESETS["naive_bayes_60"]).model
+    rows = _made_up_pairs(spark, 120, 5)
+    src = f"{scratch}/in"
+    a, b = rows.randomSplit([0.5, 0.5], seed=3)
+    _write_parts(a, src, 2)
+    jobs.score_arrivals(stream_table(spark, f"{src}/*", 1), model, ranges, f"{scratch}/out", f"{scratch}/ckpt")
+    _write_parts(b, src, 2, start=2)
+    jobs.score_arrivals(stream_table(spark, f"{src}/*", 1), model, ranges, f"{scratch}/out", f"{scratch}/ckpt")
+    got = spark.read.parquet(f"{scratch}/out")
+    want = jobs.scored_deliveries(rows.dropDuplicates(["pair_id", "loaded_at"]), model, ranges)
+    assert got.count() == got.select("pair_id", "loaded_at").distinct().count()
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_stream_auc_takes_resubmissions_in_any_order(spark, scratch):
+    from pairclass.operators.metrics import roc_auc
+
+    t = dt.datetime(2024, 6, 1)
+    # made-up scores; the resubmission for pair 2 arrives in the first batch
+    first = [(10, "Team_A ", 2, 0.9, t + dt.timedelta(days=2)), (11, "team_a", 1, 0.2, t)]
+    second = [(12, "team_a", 2, 0.1, t), (13, "TEAM_A", 3, 0.7, t), (14, "team_a", 4, None, t)]
+    schema = "score_id BIGINT, predictor STRING, pair_id BIGINT, score DOUBLE, submitted_at TIMESTAMP"
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (4, 0)], "pair_id BIGINT, label INT")
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{scratch}/in/p0")
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{scratch}/in/p1")
+    table = jobs.track_predictor_auc(stream_table(spark, f"{scratch}/in/*", 1), labels, f"{scratch}/out",
+                                     f"{scratch}/ckpt")
+    got = jobs.read_keyed(table).collect()
+    want = roc_auc(spark.createDataFrame([("team_a", 0.2, 0), ("team_a", 0.9, 1), ("team_a", 0.7, 1)],
+                                         "predictor STRING, score DOUBLE, label INT"), "score", groups=["predictor"])
+    assert [(r.predictor, r.n_pos, r.n_neg, r.auc) for r in got] == [tuple(r) for r in want.collect()]
