@@ -17,7 +17,9 @@ from pairclass.operators import samples as S
 from pairclass.operators.current import current_pairs as latest_per_pair
 from pairclass.operators.features import category_maps, label_index as fit_label_index
 from pairclass.operators.split import keyed_split as add_side
+from pairclass.operators.upsert import KeyedTable
 from pairclass.plans.experiment import PRESETS, Experiment, job_row
+from pairclass.session import work_path
 from pairclass.sources import tables
 from pairclass.sources.delimited import named_rows
 from pairclass.sources.header import load_fields
@@ -32,9 +34,18 @@ def _one_minus(x):
     return None if x is None else 1.0 - x
 
 
-def current_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """One row per pair: its latest delivery, raw text unchanged."""
-    return latest_per_pair(tables.pair_rows(spark, root))
+def current_pairs(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """One row per pair: its latest delivery, raw text unchanged.
+
+    The deliveries are merged into a keyed target table (a new one under the
+    checkpoint folder unless ``target`` names an existing one); merging the
+    same deliveries again leaves the table as it is.
+    """
+    table = KeyedTable(spark, target or work_path(spark, "current_pairs"))
+    rows = tables.pair_rows(spark, root)
+    done = table.committed()
+    table.upsert(rows, step=(done[-1] + 1) if done else 0)
+    return table.read()
 
 
 def typed_samples(spark: SparkSession, root: str) -> DataFrame:

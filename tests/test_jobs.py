@@ -210,3 +210,10 @@ def test_stream_auc_takes_resubmissions_in_any_order(spark, scratch):
     want = roc_auc(spark.createDataFrame([("team_a", 0.2, 0), ("team_a", 0.9, 1), ("team_a", 0.7, 1)],
                                          "predictor STRING, score DOUBLE, label INT"), "score", groups=["predictor"])
     assert [(r.predictor, r.n_pos, r.n_neg, r.auc) for r in got] == [tuple(r) for r in want.collect()]
+
+
+def test_current_pairs_merge_is_idempotent(spark, scratch):
+    root = data_dir("sf0.001")
+    first = sorted(classify.current_pairs(spark, root, target=f"{scratch}/t").collect())
+    again = sorted(classify.current_pairs(spark, root, target=f"{scratch}/t").collect())
+    assert first == again and len(first) == pair_rows(spark, root).select("pair_id").distinct().count()

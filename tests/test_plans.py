@@ -33,7 +33,7 @@ def test_keyed_split_adds_no_exchange(spark):
 
 
 def test_current_pairs_shuffles_once(spark):
-    p = plan(classify.current_pairs(spark, data_dir("sf0.01")))
+    p = plan(current_pairs(pair_rows(spark, data_dir("sf0.01"))))
     assert p.count("Exchange") == 1 and "WindowGroupLimit" in p
 
 
