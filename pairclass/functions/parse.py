@@ -39,27 +39,30 @@ def is_decimal(c) -> Column:
     return strip_blanks(c).rlike(DECIMAL_TEXT)
 
 
-def parse_int(c) -> Column:
-    """Text to INT, truncated toward zero; null when invalid or out of range."""
-    t = strip_blanks(c)
+def parse_int(c, stripped: bool = False) -> Column:
+    """Text to INT, truncated toward zero; null when invalid or out of range.
+
+    ``stripped=True`` skips the blank stripping for text already stripped.
+    """
+    t = _col(c) if stripped else strip_blanks(c)
     # valid text has at most one '.', so the part before it is the integer part
     whole = F.substring_index(t, ".", 1)
     whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
     return F.when(t.rlike(DECIMAL_TEXT), whole.try_cast("int"))
 
 
-def parse_real(c) -> Column:
+def parse_real(c, stripped: bool = False) -> Column:
     """Text to the nearest FLOAT; null when invalid."""
-    t = strip_blanks(c)
+    t = _col(c) if stripped else strip_blanks(c)
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("float"))
 
 
-def parse_as(c, kind: str) -> Column:
+def parse_as(c, kind: str, stripped: bool = False) -> Column:
     """Parse by declared kind: 'integer' to INT, 'real' to FLOAT."""
     if kind == "integer":
-        return parse_int(c)
+        return parse_int(c, stripped)
     if kind == "real":
-        return parse_real(c)
+        return parse_real(c, stripped)
     raise ValueError(f"no numeric parse for kind {kind!r}")
 
 

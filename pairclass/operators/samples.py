@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pairclass.fields import CHOSEN, KIND, LABEL, PAIR_KEY
 from pairclass.functions.keys import split_fraction
-from pairclass.functions.parse import parse_as, parse_int
+from pairclass.functions.parse import parse_as, parse_int, strip_blanks
 
 DEFAULT_SEED = 1234
 
@@ -29,14 +29,22 @@ def usable_label(label: Column) -> Column:
 
 
 def typed_samples(current: DataFrame, features: Sequence[str] = CHOSEN) -> DataFrame:
-    """Typed chosen features and label per pair, with a ``valid`` flag."""
-    typed = [parse_as(c, KIND[c]).alias(c) for c in features]
-    label = parsed_label()
+    """Typed chosen features and label per pair, with a ``valid`` flag.
+
+    Three projections: strip each cell once, parse each stripped cell once,
+    then derive the flag from the parsed values. Each step's results are used
+    more than once by the next, so the optimizer keeps the steps apart
+    instead of repeating the work per use.
+    """
+    stripped = current.select(PAIR_KEY, *[strip_blanks(c).alias(c) for c in features],
+                              strip_blanks(LABEL).alias("_label"))
+    typed = stripped.select(PAIR_KEY, *[parse_as(c, KIND[c], stripped=True).alias(c) for c in features],
+                            parse_int("_label", stripped=True).alias("label"))
     all_parsed = F.lit(True)
     for c in features:
-        all_parsed = all_parsed & parse_as(c, KIND[c]).isNotNull()
-    valid = F.coalesce(all_parsed & usable_label(label), F.lit(False))
-    return current.select(PAIR_KEY, *typed, label.alias("label"), valid.alias("valid"))
+        all_parsed = all_parsed & F.col(c).isNotNull()
+    valid = F.coalesce(all_parsed & usable_label(F.col("label")), F.lit(False))
+    return typed.select("*", valid.alias("valid"))
 
 
 def labelled_rows(current: DataFrame, features: Sequence[str] = CHOSEN, seed: int = DEFAULT_SEED,
