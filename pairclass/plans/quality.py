@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pairclass.fields import AMINO_ACIDS, KIND, PAIR_KEY, SECONDARY_STRUCTURE, TEXT_COLUMNS
 from pairclass.functions.keys import hours_between, utc_day
-from pairclass.functions.parse import is_blank, parse_as, parse_int, parse_real, strip_blanks
+from pairclass.functions.parse import parse_as, parse_int, parse_real, strip_blanks
 from pairclass.operators import current as cur_ops
 from pairclass.sources import tables
 from pairclass.sources.header import Field, load_fields
@@ -35,31 +35,31 @@ def _unpivot(df: DataFrame, keep: Sequence[str], structs: list[Column], alias: s
     return df.select(*keep, F.explode(F.array(*structs)).alias(alias)).select(*keep, f"{alias}.*")
 
 
+def _cell_state(c: str) -> Column:
+    """0 null, 1 blank, 2 not a number (or not an item), 3 usable; from text stripped once."""
+    if KIND[c] == "nominal" and c != "class":
+        ok = F.col(c).isin(*SECONDARY_STRUCTURE)
+    else:
+        ok = (parse_real(c, stripped=True) if KIND[c] == "real" else parse_int(c, stripped=True)).isNotNull()
+    return (F.when(F.col(c).isNull(), F.lit(0)).when(F.col(c) == "", F.lit(1))
+            .when(ok, F.lit(3)).otherwise(F.lit(2)))
+
+
 def invalid_cells(pair_rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Null, blank, not-a-number and usable cells per text column, in one pass.
 
     Integer fields and the class use the integer rule, real fields the real
-    rule; the secondary-structure field must trim to exactly H, E or C.
+    rule; the secondary-structure field must trim to exactly H, E or C. Each
+    cell is stripped once and classified once before the counts.
     """
-    aggs = []
-    for c in columns:
-        raw = F.col(c)
-        blank = is_blank(c)
-        if KIND[c] == "nominal" and c != "class":
-            ok = strip_blanks(c).isin(*SECONDARY_STRUCTURE)
-        else:
-            ok = (parse_real(c) if KIND[c] == "real" else parse_int(c)).isNotNull()
-        aggs += [
-            F.sum(raw.isNull().cast("long")).alias(f"{c}__null"),
-            F.sum(blank.cast("long")).alias(f"{c}__blank"),
-            F.sum((raw.isNotNull() & ~blank & ~ok).cast("long")).alias(f"{c}__nan"),
-            F.sum(ok.cast("long")).alias(f"{c}__ok"),
-        ]
-    wide = pair_rows.agg(*aggs)
+    stripped = pair_rows.select(*[strip_blanks(c).alias(c) for c in columns])
+    states = stripped.select(*[_cell_state(c).alias(c) for c in columns])
+    aggs = [F.sum((F.col(c) == k).cast("long")).alias(f"{c}__{k}") for c in columns for k in range(4)]
+    wide = states.agg(*aggs)
+    names = ("n_null", "n_blank", "n_not_number", "n_ok")
     rows = [
         F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"),
-                 *[F.coalesce(F.col(f"{c}__{k}"), F.lit(0)).cast("bigint").alias(n)
-                   for k, n in (("null", "n_null"), ("blank", "n_blank"), ("nan", "n_not_number"), ("ok", "n_ok"))])
+                 *[F.coalesce(F.col(f"{c}__{k}"), F.lit(0)).cast("bigint").alias(n) for k, n in enumerate(names)])
         for i, c in enumerate(columns)
     ]
     return _unpivot(wide, [], rows)
@@ -71,11 +71,11 @@ def invalid_cells_by_column(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cell_reason(f: Field) -> Column:
-    raw = F.col(f.column)
-    t = strip_blanks(raw)
+    """Why a cell fails, from its stripped text in ``_t_<column>`` and raw text in the column."""
+    raw, t = F.col(f.column), F.col(f"_t_{f.column}")
     reason = F.when(raw.isNull(), F.lit("null")).when(t == "", F.lit("blank"))
     if f.kind in ("integer", "real"):
-        v = parse_as(raw, f.kind).cast("double")
+        v = F.col(f"_v_{f.column}")
         reason = reason.when(v.isNull(), F.lit("not_number"))
         if f.lo is not None:
             reason = reason.when(v < F.lit(f.lo), F.lit("out_of_range"))
@@ -86,13 +86,20 @@ def _cell_reason(f: Field) -> Column:
     return reason
 
 
+def _with_parsed(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add each field's stripped text and, for numeric fields, its parsed value, once per cell."""
+    stripped = rows.select("*", *[strip_blanks(f.column).alias(f"_t_{f.column}") for f in fields])
+    return stripped.select("*", *[parse_as(f"_t_{f.column}", f.kind, stripped=True).cast("double")
+                                  .alias(f"_v_{f.column}") for f in fields if f.kind in ("integer", "real")])
+
+
 def bad_cells(pair_rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per (pair_id, loaded_at, column) whose cell fails its declared type or range.
 
     Exact repeats give one result. Reasons, first applying: null, blank,
     not_number, not_in_set, out_of_range; ``raw`` is the cell as delivered.
     """
-    rows = cur_ops.distinct_deliveries(pair_rows)
+    rows = _with_parsed(cur_ops.distinct_deliveries(pair_rows), fields)
     cells = [
         F.struct(F.lit(f.column).alias("column_name"), F.col(f.column).alias("raw"), _cell_reason(f).alias("reason"))
         for f in fields
@@ -112,11 +119,12 @@ def quarantine(pair_rows: DataFrame, fields: Sequence[Field], clean_path: str, b
 
     Both are Parquet folders that must not exist yet. Returns the row counts.
     """
-    rows = cur_ops.distinct_deliveries(pair_rows)
+    rows = _with_parsed(cur_ops.distinct_deliveries(pair_rows), fields)
     any_bad = F.lit(False)
     for f in fields:
         any_bad = any_bad | _cell_reason(f).isNotNull()
-    rows.where(~any_bad).write.mode("errorifexists").parquet(clean_path)
+    clean = rows.where(~any_bad).select(*pair_rows.columns)
+    clean.write.mode("errorifexists").parquet(clean_path)
     bad_cells(pair_rows, fields).write.mode("errorifexists").parquet(bad_path)
     spark = pair_rows.sparkSession
     clean = spark.read.parquet(clean_path).count()

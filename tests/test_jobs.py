@@ -217,3 +217,14 @@ def test_current_pairs_merge_is_idempotent(spark, scratch):
     first = sorted(classify.current_pairs(spark, root, target=f"{scratch}/t").collect())
     again = sorted(classify.current_pairs(spark, root, target=f"{scratch}/t").collect())
     assert first == again and len(first) == pair_rows(spark, root).select("pair_id").distinct().count()
+
+
+def test_quarantine_splits_clean_rows_from_bad_cells(spark, scratch):
+    root = data_dir("sf0.01")
+    rows = pair_rows(spark, root)
+    fields = load_fields(header_lines(spark, root))
+    counts = quality.quarantine(rows, fields, f"{scratch}/clean", f"{scratch}/bad")
+    distinct = rows.dropDuplicates(["pair_id", "loaded_at"]).count()
+    assert counts["clean_rows"] + counts["quarantined_rows"] == distinct
+    assert counts["quarantined_cells"] == quality.validate_pair_rows(spark, root).count()
+    assert spark.read.parquet(f"{scratch}/clean").columns == rows.columns
