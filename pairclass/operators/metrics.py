@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairclass.operators.running import running_sums
+from pairclass.session import materialize
 
 
 def _score_counts(df: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
@@ -34,7 +35,8 @@ def roc_auc(df: DataFrame, score: str, label: str = "label", groups: Sequence[st
     should be removed by the caller.
     """
     groups = list(groups)
-    counts = _score_counts(df, groups, score, label)
+    # staged once: the bucket cut points and the running sums both read it
+    counts = materialize(_score_counts(df, groups, score, label), "score_counts")
     cum = running_sums(counts, groups, score, ["n_neg"])
     # negatives strictly below this score, plus half the tied ones
     below = F.col("cum_n_neg") - F.col("n_neg")
@@ -88,7 +90,7 @@ def roc_points(df: DataFrame, score: str, label: str = "label", groups: Sequence
     keys = list(groups) or ["_all"]
     if not groups:
         df = df.withColumn("_all", F.lit(0))
-    counts = _score_counts(df, keys, score, label)
+    counts = materialize(_score_counts(df, keys, score, label), "score_counts")
     cum = running_sums(counts, keys, score, ["n_pos", "n_neg"], descending=True)
     # one row per group: small next to the points
     totals = counts.groupBy(*keys).agg(F.sum("n_pos").alias("_p"), F.sum("n_neg").alias("_n"))

@@ -94,23 +94,22 @@ def categorical_feature_maps(spark: SparkSession, root: str, max_categories: int
     return category_maps(parsed, NUMERIC_FEATURES, max_categories)
 
 
-def _classic_job(spark: SparkSession, root: str, preset_name: str) -> DataFrame:
+def _classic_job(spark: SparkSession, root: str, preset_name: str, with_auc: bool = False):
     exp = Experiment(spark, root)
     fitted = exp.fit(PRESETS[preset_name])
-    m = exp.metrics(fitted)
-    return m, fitted
+    return exp.metrics(fitted, with_auc), fitted
 
 
 def logreg_auc_10(spark: SparkSession, root: str) -> DataFrame:
     """Elastic-net logistic regression, at most 10 iterations, 60/40: test AUC and accuracy."""
-    m, _ = _classic_job(spark, root, "logreg_10")
+    m, _ = _classic_job(spark, root, "logreg_10", with_auc=True)
     m.update(auc_complement=_one_minus(m["auc"]), error=_one_minus(m["accuracy"]))
     return job_row(spark, m, _AUC_METRICS)
 
 
 def logreg_auc_1000(spark: SparkSession, root: str) -> DataFrame:
     """As logreg_auc_10 with up to 1000 iterations, so the fit reaches the optimum."""
-    m, _ = _classic_job(spark, root, "logreg_1000")
+    m, _ = _classic_job(spark, root, "logreg_1000", with_auc=True)
     m.update(auc_complement=_one_minus(m["auc"]), error=_one_minus(m["accuracy"]))
     return job_row(spark, m, _AUC_METRICS)
 
@@ -133,7 +132,7 @@ def naive_bayes_train_scaler(spark: SparkSession, root: str) -> DataFrame:
     """60/40 naive Bayes with the scaler fitted on training rows only and clipping."""
     exp = Experiment(spark, root)
     fitted = exp.fit(PRESETS["naive_bayes_60"], fit_on="train")
-    m = exp.metrics(fitted)
+    m = exp.metrics(fitted, with_auc=False)
     m.update(error=_one_minus(m["accuracy"]))
     return job_row(spark, m, _METRICS)
 

@@ -138,17 +138,18 @@ class Experiment:
             return Fitted(preset, model, test)
         raise ValueError(f"unknown learner {preset.learner!r}")
 
-    def metrics(self, fitted: Fitted) -> dict:
-        """Test accuracy and exact AUC of a fitted preset, with the split counts."""
+    def metrics(self, fitted: Fitted, with_auc: bool = True) -> dict:
+        """Test accuracy (and exact AUC when asked) of a fitted preset, with the split counts."""
         test = fitted.test
         if fitted.preset.learner == "forest":
             right = F.col("prediction") == F.col("indexedLabel")
         else:
             right = F.col("prediction") == F.col("label")
         acc = test.agg(F.avg(right.cast("double")).alias("a")).first()["a"]
-        auc = roc_auc(test.select("score", "label"), "score").first()["auc"]
         out = dict(self.counts(fitted.preset.train_share))
-        out.update(accuracy=acc, auc=auc)
+        out["accuracy"] = acc
+        if with_auc:
+            out["auc"] = roc_auc(test.select("score", "label"), "score").first()["auc"]
         return out
 
 
