@@ -137,7 +137,7 @@ def confusion(df: DataFrame, prediction: str, label: str = "label", groups: Sequ
     )
 
 
-def accuracy(df: DataFrame, prediction: str, label: str = "label") -> Column:
+def accuracy(prediction: str, label: str = "label") -> Column:
     """Aggregate expression: share of rows whose prediction equals the label."""
     return F.avg((F.col(prediction) == F.col(label)).cast("double"))
 

@@ -8,23 +8,16 @@ parses to 0 or 1.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairclass.fields import PAIR_KEY
+from pairclass.functions.names import predictor_name
 from pairclass.functions.parse import parse_int
 from pairclass.operators import metrics as M
 from pairclass.operators.current import current_pairs, latest_rows
 from pairclass.sources import tables
 
-_WHITE = " \t\r\n"
-
-
-def predictor_name(col: str = "predictor") -> Column:
-    """Predictor name without surrounding white space, lower-cased."""
-    return F.lower(F.btrim(F.col(col), F.lit(_WHITE)))
-
-
 def latest_scores(scores: DataFrame) -> DataFrame:
     """Each predictor's latest score per pair: latest submitted_at, then larger score_id.
 
