@@ -304,3 +304,26 @@ def test_prepare_from_wide_files_of_any_width(spark, scratch):
     typed = cast_columns(keep_columns(back, ["class", "PSSM_r1_-1_D", "nope"]), {"class": "int", "PSSM_r1_-1_D": "int"})
     assert typed.columns == ["PSSM_r1_-1_D", "class"]
     assert preview(typed, 5, order=["class"]).count() == 5
+
+
+def test_keyed_table_merges_on_read_and_compacts(spark, scratch):
+    from pairclass.operators.upsert import KeyedTable
+
+    t0 = dt.datetime(2024, 1, 1)
+    schema = "pair_id BIGINT, loaded_at TIMESTAMP, v STRING"
+    steps = [
+        [(1, t0, "a"), (2, t0, "b")],
+        [(1, t0 + dt.timedelta(days=2), "a2"), (3, t0, "c")],
+        [(1, t0 + dt.timedelta(days=1), "older"), (2, t0 + dt.timedelta(days=1), "b2")],
+        [(4, t0, "d")],
+    ]
+    table = KeyedTable(spark, f"{scratch}/t", compact_every=3)
+    seen = []
+    for i, rows in enumerate(steps):
+        assert table.upsert(spark.createDataFrame(rows, schema), step=i)
+        seen += rows
+        want = sorted((r.pair_id, r.v) for r in latest_rows(spark.createDataFrame(seen, schema)).collect())
+        assert sorted((r.pair_id, r.v) for r in table.read().collect()) == want
+    assert not table.upsert(spark.createDataFrame(steps[0], schema), step=0)
+    assert sorted((r.pair_id, r.v) for r in table.read(1).collect()) == [(1, "a2"), (2, "b"), (3, "c")]
+    assert {r.pair_id: r.v for r in table.read().collect()}[1] == "a2"
