@@ -65,7 +65,8 @@ class KeyedTable:
         if not parts:
             return None
         rows = self.spark.read.parquet(*parts)
-        if base is not None and not deltas:
+        if len(parts) == 1:
+            # a base, or a first delta, already holds one latest row per key
             return rows
         return latest_rows(rows, self.key, self.order)
 
@@ -79,7 +80,8 @@ class KeyedTable:
         log = self._log()
         bases = [s for s, kind in log if kind == "base"]
         pending = [s for s, kind in log if kind == "delta" and (not bases or s > bases[-1])]
-        if len(pending) >= self.compact_every:
+        # a lone first delta is already the whole table: nothing to fold yet
+        if len(pending) >= self.compact_every and (bases or len(pending) > 1):
             self.compact(step)
         return True
 
