@@ -327,3 +327,20 @@ def test_keyed_table_merges_on_read_and_compacts(spark, scratch):
     assert not table.upsert(spark.createDataFrame(steps[0], schema), step=0)
     assert sorted((r.pair_id, r.v) for r in table.read(1).collect()) == [(1, "a2"), (2, "b"), (3, "c")]
     assert {r.pair_id: r.v for r in table.read().collect()}[1] == "a2"
+
+
+def test_random_split_fallback_and_column_operators(spark):
+    from pairclass.operators.columns import drop_columns, rename_columns, select_columns
+    from pairclass.operators.features import feature_columns
+    from pairclass.operators.split import train_test
+
+    df = spark.range(0, 2000).withColumn("x", F.col("id") * 2).withColumn("_c6", F.lit(1))
+    train, test = train_test(df, 0.7, key=None, seed=5)
+    a = {r.id for r in train.collect()}
+    b = {r.id for r in test.collect()}
+    assert not (a & b) and len(a | b) == 2000 and 0.6 < len(a) / 2000 < 0.8
+    keyed_train, keyed_test = train_test(df.withColumnRenamed("id", "pair_id"), 0.7, key="pair_id")
+    assert keyed_train.count() + keyed_test.count() == 2000
+    assert feature_columns(df, ["_c6"]) == ["id", "x"]
+    out = select_columns(rename_columns(drop_columns(df, ["x"]), {"_c6": "label"}), "label", "id")
+    assert out.columns == ["label", "id"]
