@@ -80,16 +80,18 @@ SELECT CAST(label AS VARCHAR) AS label, count(*) AS n_rows,
 FROM rows GROUP BY 1"""
 
 
-def _naive_bayes(share: float, s: float) -> str:
+def _naive_bayes(share: float, s: float, train_ranges: bool = False, output: str = "metrics") -> str:
+    where = f" WHERE u < {share}" if train_ranges else ""
+    clip = (lambda e: f"least(greatest({e}, 0.0), 1.0)") if train_ranges else (lambda e: e)
     scaled = ", ".join(
-        f"CASE WHEN r.hi{i} = r.lo{i} THEN 0.5 ELSE (x{i} - r.lo{i}) / (r.hi{i} - r.lo{i}) END AS z{i}"
+        clip(f"CASE WHEN r.hi{i} = r.lo{i} THEN 0.5 ELSE (x{i} - r.lo{i}) / (r.hi{i} - r.lo{i}) END") + f" AS z{i}"
         for i in range(6))
     ranges = ", ".join(f"min(x{i}) AS lo{i}, max(x{i}) AS hi{i}" for i in range(6))
     total = " + ".join(f"t{i}" for i in range(6))
     thetas = ", ".join(f"ln((t{i} + {s}) / ({total} + 6 * {s})) AS th{i}" for i in range(6))
     raw = " + ".join(f"m.th{i} * z{i}" for i in range(6))
-    return f"""WITH {_CURRENT}, {_TYPED},
-ranges AS (SELECT {ranges} FROM rows),
+    ctes = f"""WITH {_CURRENT}, {_TYPED},
+ranges AS (SELECT {ranges} FROM rows{where}),
 scaled AS (SELECT pair_id, label, u, {scaled} FROM rows, ranges r),
 train AS (SELECT * FROM scaled WHERE u < {share}),
 n AS (SELECT count(*) AS n FROM train),
@@ -104,24 +106,31 @@ scores AS (
   FROM scaled z, model m WHERE z.u >= {share}
 ),
 pred AS (
-  SELECT pair_id, any_value(y) AS y,
-         CASE WHEN max(raw) FILTER (WHERE c = 0) >= max(raw) FILTER (WHERE c = 1) THEN 0 ELSE 1 END AS p
+  SELECT pair_id, any_value(y) AS y, max(raw) FILTER (WHERE c = 0) AS raw_0, max(raw) FILTER (WHERE c = 1) AS raw_1
   FROM scores GROUP BY pair_id
-),
+)"""
+    if output == "scores":
+        return ctes + """
+SELECT pair_id, y AS label, raw_0, raw_1, exp(raw_1) / (exp(raw_0) + exp(raw_1)) AS probability,
+       CASE WHEN raw_0 >= raw_1 THEN 0 ELSE 1 END AS prediction
+FROM pred"""
+    return ctes + f""",
 counts AS (
   SELECT count(*) FILTER (WHERE valid AND u < {share}) AS n_train,
          count(*) FILTER (WHERE valid AND u >= {share}) AS n_test,
          count(*) FILTER (WHERE NOT valid) AS n_invalid
   FROM (SELECT s.valid, ('0x' || substr(md5('1234:' || CAST(s.pair_id AS VARCHAR)), 1, 8))::BIGINT
                / 4294967296.0 AS u FROM samples s)
-)
-SELECT n_train, n_test, n_invalid, (SELECT avg(CAST(p = y AS DOUBLE)) FROM pred) AS accuracy,
-       1 - (SELECT avg(CAST(p = y AS DOUBLE)) FROM pred) AS error
+),
+acc AS (SELECT avg(CAST((CASE WHEN raw_0 >= raw_1 THEN 0 ELSE 1 END) = y AS DOUBLE)) AS a FROM pred)
+SELECT n_train, n_test, n_invalid, (SELECT a FROM acc) AS accuracy, 1 - (SELECT a FROM acc) AS error
 FROM counts"""
 
 
 NAIVE_BAYES_60_40_SQL = _naive_bayes(0.6, 1.0)
 NAIVE_BAYES_70_30_SQL = _naive_bayes(0.7, 0.5)
+NAIVE_BAYES_TRAIN_SCALER_SQL = _naive_bayes(0.6, 1.0, train_ranges=True)
+NAIVE_BAYES_SCORES_SQL = _naive_bayes(0.6, 1.0, output="scores")
 
 CLASS_BALANCE_SQL = f"""WITH {_CURRENT},
 o AS (SELECT CASE {_int('class')} WHEN 0 THEN '0' WHEN 1 THEN '1' ELSE 'invalid' END AS outcome FROM current),
@@ -439,6 +448,53 @@ SELECT load_day, n_inserted, n_updated, CAST(n_unchanged AS BIGINT) AS n_unchang
 FROM g"""
 
 
+HEADER_FIELD_NAMES_SQL = """WITH a AS (SELECT line_no, text FROM header_lines WHERE starts_with(text, '@attribute ')),
+b AS (SELECT row_number() OVER (ORDER BY line_no) - 1 AS position, string_split(text, ' ') AS tok, text FROM a)
+SELECT CAST(position AS INTEGER) AS position, tok[2] AS name,
+       CASE WHEN tok[3] IN ('integer', 'real') THEN tok[3] ELSE 'nominal' END AS kind,
+       CASE WHEN tok[3] IN ('integer', 'real')
+            THEN TRY_CAST(trim(regexp_extract(text, '\\[([^,\\]]*),', 1)) AS DOUBLE) END AS lo,
+       CASE WHEN tok[3] IN ('integer', 'real')
+            THEN TRY_CAST(trim(regexp_extract(text, ',([^\\]]*)\\]', 1)) AS DOUBLE) END AS hi,
+       CASE WHEN tok[3] NOT IN ('integer', 'real')
+            THEN list_transform(string_split(regexp_extract(text, '\\{(.*)\\}', 1), ','), lambda x: trim(x)) END AS items
+FROM b"""
+
+WIDE_LINE_WIDTH_CHECK_SQL = """WITH l AS (
+  SELECT line_id, file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM wide_lines
+), c AS (
+  SELECT *, CASE WHEN t = '' THEN 0 ELSE len(string_split(regexp_replace(t, '"[^"]*"', '', 'g'), ',')) END AS n
+  FROM l
+), names AS (
+  SELECT string_agg(split_part(text, ' ', 2), ',' ORDER BY line_no) AS joined, count(*) AS width
+  FROM header_lines WHERE starts_with(text, '@attribute ')
+), p AS (
+  SELECT line_id, file_name, line_no, CAST(n AS INTEGER) AS n_fields,
+         CASE WHEN t = '' THEN 'empty' WHEN starts_with(t, '@') THEN 'marker'
+              WHEN t = (SELECT joined FROM names) THEN 'names'
+              WHEN n < (SELECT width FROM names) THEN 'short' WHEN n > (SELECT width FROM names) THEN 'long' END
+           AS problem
+  FROM c
+)
+SELECT * FROM p WHERE problem IS NOT NULL"""
+
+
+def _category_maps() -> str:
+    numeric = [(c, k) for c, k in _FIELD_KINDS if k in ("int", "real") and c != "class"]
+    values = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, CAST({_real(c) if k == 'real' else _int(c)} AS DOUBLE) AS value FROM current"
+        for c, k in numeric)
+    return f"""WITH {_CURRENT},
+v AS ({values}),
+d AS (SELECT DISTINCT feature, value FROM v WHERE value IS NOT NULL),
+k AS (SELECT feature FROM d GROUP BY feature HAVING count(*) <= 4)
+SELECT feature, value,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY value <> 0, value) - 1 AS INTEGER) AS category
+FROM d WHERE feature IN (SELECT feature FROM k)"""
+
+
+CATEGORICAL_FEATURE_MAPS_SQL = _category_maps()
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "current_pairs": CURRENT_PAIRS_SQL,
@@ -479,4 +535,9 @@ BY_QUERY = {
     "stream_submission_auc": ROC_AUC_BY_PREDICTOR_SQL,
     "stream_class_counts": STREAM_CLASS_COUNTS_SQL,
     "stream_hourly_loads": STREAM_HOURLY_LOADS_SQL,
+    "naive_bayes_train_scaler": NAIVE_BAYES_TRAIN_SCALER_SQL,
+    "naive_bayes_scores": NAIVE_BAYES_SCORES_SQL,
+    "header_field_names": HEADER_FIELD_NAMES_SQL,
+    "wide_line_width_check": WIDE_LINE_WIDTH_CHECK_SQL,
+    "categorical_feature_maps": CATEGORICAL_FEATURE_MAPS_SQL,
 }
