@@ -57,8 +57,12 @@ def exact_duplicates(pair_rows: DataFrame) -> DataFrame:
 
 
 def distinct_deliveries(pair_rows: DataFrame) -> DataFrame:
-    """Pair records with exact repeats folded: one row per (pair_id, loaded_at)."""
-    return pair_rows.dropDuplicates([PAIR_KEY, "loaded_at"])
+    """Pair records with exact repeats folded: one row per (pair_id, loaded_at).
+
+    Exact repeats are identical rows, so a distinct over all columns folds
+    them; it runs as a hash aggregation with map-side folding.
+    """
+    return pair_rows.distinct()
 
 
 def redelivery_changes(pair_rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
