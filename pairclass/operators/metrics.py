@@ -37,6 +37,16 @@ def roc_auc(df: DataFrame, score: str, label: str = "label", groups: Sequence[st
     groups = list(groups)
     # staged once: the bucket cut points and the running sums both read it
     counts = materialize(_score_counts(df, groups, score, label), "score_counts")
+    return auc_from_counts(counts, score, groups)
+
+
+def auc_from_counts(counts: DataFrame, score: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Exact AUC per group from positives and negatives per distinct score.
+
+    ``counts`` holds ``groups..., score, n_pos, n_neg`` with one row per
+    group and score, as kept by a stream that updates counts incrementally.
+    """
+    groups = list(groups)
     cum = running_sums(counts, groups, score, ["n_neg"])
     # negatives strictly below this score, plus half the tied ones
     below = F.col("cum_n_neg") - F.col("n_neg")

@@ -228,3 +228,18 @@ def test_quarantine_splits_clean_rows_from_bad_cells(spark, scratch):
     assert counts["clean_rows"] + counts["quarantined_rows"] == distinct
     assert counts["quarantined_cells"] == quality.validate_pair_rows(spark, root).count()
     assert spark.read.parquet(f"{scratch}/clean").columns == rows.columns
+
+
+def test_stream_auc_over_several_batches_matches_batch_auc(spark, scratch):
+    root = data_dir("sf0.01")
+    scores = spark.read.parquet(f"{root}/submitted_scores.parquet")
+    labels = predictors.current_labels(pair_rows(spark, root))
+    _write_parts(scores, f"{scratch}/in", 4)
+    table = jobs.track_predictor_auc(stream_table(spark, f"{scratch}/in/*", 1), labels, f"{scratch}/out",
+                                     f"{scratch}/ckpt")
+    got = {r.predictor: r for r in jobs.read_keyed(table).where("n_pos + n_neg > 0").collect()}
+    want = {r.predictor: r for r in predictors.roc_auc_by_predictor(spark, root).collect()}
+    assert set(got) == set(want)
+    for p, w in want.items():
+        assert (got[p].n_pos, got[p].n_neg) == (w.n_pos, w.n_neg)
+        assert got[p].auc == pytest.approx(w.auc, abs=1e-12)
