@@ -243,3 +243,15 @@ def test_stream_auc_over_several_batches_matches_batch_auc(spark, scratch):
     for p, w in want.items():
         assert (got[p].n_pos, got[p].n_neg) == (w.n_pos, w.n_neg)
         assert got[p].auc == pytest.approx(w.auc, abs=1e-12)
+
+
+def test_stream_scoring_with_bounded_repeat_state(spark, scratch):
+    from pairclass.plans.experiment import PRESETS, Experiment
+
+    model, ranges = Experiment(spark, data_dir("sf0.001")).fit(PRESETS["naive_bayes_60"]).model
+    rows = _made_up_pairs(spark, 80, 8)
+    _write_parts(rows, f"{scratch}/in", 3)
+    jobs.score_arrivals(stream_table(spark, f"{scratch}/in/*", 1), model, ranges, f"{scratch}/out",
+                        f"{scratch}/ckpt", repeat_within="30 days")
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.count() == rows.select("pair_id", "loaded_at").distinct().count()

@@ -41,3 +41,22 @@ def test_chain_checks_narrow_chains_before_the_join(spark):
     p = plan(quality.pair_bounds_check(spark, data_dir("sf0.01")))
     chain_scans = [line for line in p.splitlines() if "FileScan parquet" in line and "sequence" in line]
     assert chain_scans and all("organism" not in line and "resolution" not in line for line in chain_scans)
+
+
+def test_raw_file_preparation_parses_only_kept_columns(spark, scratch):
+    # a made-up three-field delivery file and header
+    import os
+
+    from pairclass.sources.delimited import named_scan
+    from pairclass.sources.header import load_fields, read_header_file
+
+    os.makedirs(f"{scratch}/data")
+    with open(f"{scratch}/data/a.csv", "w") as fh:
+        fh.write("1,2,0\n3,4,1\n")
+    with open(f"{scratch}/h.txt", "w") as fh:
+        fh.write("@relation r\n@attribute x integer [0, 9]\n@attribute y integer [0, 9]\n"
+                 "@attribute class {0, 1}\n@data\n")
+    fields = load_fields(read_header_file(spark, f"{scratch}/h.txt"))
+    p = plan(named_scan(spark, f"{scratch}/data", fields).select("y", "class"))
+    scan = [line for line in p.splitlines() if "FileScan csv" in line][0]
+    assert "ReadSchema: struct<y:string,class:string>" in scan
