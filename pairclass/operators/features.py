@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def assemble(df: DataFrame, columns: Sequence[str], output: str = "features",
@@ -125,6 +124,3 @@ def category_maps(df: DataFrame, columns: Sequence[str], max_categories: int = 4
     order = Window.partitionBy("feature").orderBy((F.col("value") != 0).cast("int"), F.col("value"))
     return small.select("feature", "value", (F.row_number().over(order) - 1).cast("int").alias("category"))
 
-
-def numeric_schema(columns: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.DoubleType()) for c in columns])

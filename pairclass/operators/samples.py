@@ -20,10 +20,6 @@ from pairclass.functions.parse import parse_as, parse_int, strip_blanks
 DEFAULT_SEED = 1234
 
 
-def parsed_label() -> Column:
-    return parse_int(LABEL)
-
-
 def usable_label(label: Column) -> Column:
     return label.isin(0, 1)
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -73,7 +72,3 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
-
-def persist(df: DataFrame) -> DataFrame:
-    """Keep ``df`` for reuse in memory, spilling to disk; lost blocks recompute."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -344,3 +344,13 @@ def test_random_split_fallback_and_column_operators(spark):
     assert feature_columns(df, ["_c6"]) == ["id", "x"]
     out = select_columns(rename_columns(drop_columns(df, ["x"]), {"_c6": "label"}), "label", "id")
     assert out.columns == ["label", "id"]
+
+
+def test_decode_labels_undoes_label_index(spark):
+    from pairclass.operators.features import decode_labels
+
+    labels = spark.createDataFrame([(10,), (2,), (1,), (1,), (3,)], "label INT")
+    order = [r.label for r in label_index(labels).orderBy("label_index").collect()]
+    preds = spark.createDataFrame([(float(i),) for i in range(len(order))], "prediction DOUBLE")
+    got = [r.predictedLabel for r in decode_labels(preds, "prediction", order).orderBy("prediction").collect()]
+    assert got == order
