@@ -15,9 +15,9 @@ forest_10       forest     0.7   10 trees, labels and categories indexed
 forest_100      forest     0.7   100 trees, labels and categories indexed
 ========== =============== ===== =========================================
 
-Transforms that the original jobs fitted before splitting (the scaler, the
-label and category indexers) are fitted on all valid rows here too;
-``fit_on='train'`` fits the scaler on training rows only and clips.
+The scaler and the label and category indexers are fitted on all valid rows
+before the split, so every preset sees the same encodings; ``fit_on='train'``
+fits the scaler on training rows only and clips.
 
 The typed table is computed once per experiment (one scan and one shuffle of
 the pair records) and written as Parquet to the shared checkpoint folder,
