@@ -91,15 +91,30 @@ class Experiment:
         self._counts: dict = {}
         self._ranges: MinMaxRanges | None = None
 
+    def _summarise(self, shares) -> None:
+        """Split counts for ``shares`` and the min-max ranges, in one pass over the typed table."""
+        u, valid = F.col("u"), F.col("valid")
+        aggs = [F.sum((~valid).cast("long")).alias("n_invalid")]
+        for i, share in enumerate(shares):
+            aggs += [F.sum((valid & (u < share)).cast("long")).alias(f"n_train_{i}"),
+                     F.sum((valid & (u >= share)).cast("long")).alias(f"n_test_{i}")]
+        need_ranges = self._ranges is None
+        if need_ranges:
+            for j, c in enumerate(self.features):
+                x = F.when(valid, F.col(c).cast("double"))
+                aggs += [F.min(x).alias(f"min_{j}"), F.max(x).alias(f"max_{j}")]
+        r = self.typed.agg(*aggs).first()
+        for i, share in enumerate(shares):
+            self._counts[share] = {"n_train": int(r[f"n_train_{i}"] or 0), "n_test": int(r[f"n_test_{i}"] or 0),
+                                   "n_invalid": int(r["n_invalid"] or 0)}
+        if need_ranges:
+            n = len(self.features)
+            self._ranges = MinMaxRanges(tuple(self.features), tuple(r[f"min_{j}"] for j in range(n)),
+                                        tuple(r[f"max_{j}"] for j in range(n)))
+
     def counts(self, train_share: float) -> dict:
         if train_share not in self._counts:
-            u, valid = F.col("u"), F.col("valid")
-            r = self.typed.agg(
-                F.sum((valid & (u < train_share)).cast("long")).alias("n_train"),
-                F.sum((valid & (u >= train_share)).cast("long")).alias("n_test"),
-                F.sum((~valid).cast("long")).alias("n_invalid"),
-            ).first()
-            self._counts[train_share] = {k: int(r[k] or 0) for k in ("n_train", "n_test", "n_invalid")}
+            self._summarise(sorted({train_share, *(p.train_share for p in PRESETS.values())}))
         return self._counts[train_share]
 
     def train(self, share: float) -> DataFrame:
@@ -112,7 +127,7 @@ class Experiment:
     def ranges(self) -> MinMaxRanges:
         """Min-max ranges fitted on all valid rows, before any split."""
         if self._ranges is None:
-            self._ranges = MinMaxRanges.fit(self.rows, self.features)
+            self._summarise(sorted({p.train_share for p in PRESETS.values()}))
         return self._ranges
 
     def fit(self, preset: Preset, fit_on: str = "all") -> Fitted:
