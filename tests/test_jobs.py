@@ -255,3 +255,22 @@ def test_stream_scoring_with_bounded_repeat_state(spark, scratch):
                         f"{scratch}/ckpt", repeat_within="30 days")
     got = spark.read.parquet(f"{scratch}/out")
     assert got.count() == rows.select("pair_id", "loaded_at").distinct().count()
+
+
+def test_preset_comparison_agrees_with_each_job(spark):
+    root = data_dir("sf0.01")
+    rows = {r.preset: r for r in classify.preset_comparison(spark, root).collect()}
+    jobs_by_preset = {
+        "logreg_10": classify.logreg_auc_10, "logreg_1000": classify.logreg_auc_1000,
+        "naive_bayes_60": classify.naive_bayes_60_40, "naive_bayes_70": classify.naive_bayes_70_30,
+        "forest_10": classify.forest_10_trees,
+    }
+    for preset, job in jobs_by_preset.items():
+        one = job(spark, root).first()
+        r = rows[preset]
+        assert (r.n_train, r.n_test) == (one.n_train, one.n_test), preset
+        assert r.accuracy == pytest.approx(one.accuracy, abs=1e-12), preset
+        if "auc" in one.asDict():
+            assert r.auc == pytest.approx(one.auc, abs=1e-12), preset
+    assert set(rows) == set(jobs_by_preset) | {"forest_100"}
+    assert rows["naive_bayes_60"].train_share == 0.6 and rows["forest_100"].train_share == 0.7
