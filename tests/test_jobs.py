@@ -274,3 +274,58 @@ def test_preset_comparison_agrees_with_each_job(spark):
             assert r.auc == pytest.approx(one.auc, abs=1e-12), preset
     assert set(rows) == set(jobs_by_preset) | {"forest_100"}
     assert rows["naive_bayes_60"].train_share == 0.6 and rows["forest_100"].train_share == 0.7
+
+
+def test_forest_predictions_and_importance_are_consistent(spark):
+    root = data_dir("sf0.01")
+    preds = classify.forest_predictions(spark, root).collect()
+    n_test = classify.keyed_split(spark, root, 0.7).where("side = 'test'").count()
+    assert len(preds) == n_test
+    for r in preds:
+        assert 0.0 <= r.probability <= 1.0
+        assert r.predicted_label == ("1" if r.probability > 0.5 else "0") or r.probability == 0.5
+    imp = classify.forest_feature_importance(spark, root).collect()
+    assert [r.feature for r in imp] == CHOSEN and sum(r.importance for r in imp) == pytest.approx(1.0)
+
+
+def test_score_new_delivery_by_hand(spark):
+    import math
+
+    root = data_dir("sf0.01")
+    model = {(r.label, r.position): r for r in classify.naive_bayes_model(spark, root).collect()}
+    ranges = {r.position: (r["min"], r["max"]) for r in classify.minmax_ranges(spark, root).collect()}
+    typed = {r.line_id: r for r in delivery.typed_wide_rows(spark, root).collect()}
+    got = classify.score_new_delivery(spark, root).collect()
+    kept = [r for r in typed.values() if r["class"] in (0, 1) and all(r[c] is not None for c in CHOSEN)]
+    assert len(got) == len(kept)
+    for g in got[:200]:
+        row = typed[g.line_id]
+        raw = []
+        for label in (0, 1):
+            s = model[(label, 0)].log_prior
+            for j, c in enumerate(CHOSEN):
+                lo, hi = ranges[j]
+                x = 0.5 if hi == lo else (float(row[c]) - lo) / (hi - lo)
+                s += model[(label, j)].log_theta * x
+            raw.append(s)
+        assert g.probability == pytest.approx(math.exp(raw[1]) / (math.exp(raw[0]) + math.exp(raw[1])), rel=1e-9)
+        assert g.prediction == (1 if raw[1] > raw[0] else 0) and g.label == row["class"]
+
+
+def test_typed_wide_rows_count_failed_cells(spark):
+    root = data_dir("sf0.01")
+    named = {r.line_id: r for r in delivery.named_wide_rows(spark, root).collect()}
+    for r in delivery.typed_wide_rows(spark, root).collect():
+        raw = named[r.line_id]
+        cols = [c for c in r.asDict() if c not in ("line_id", "n_bad")]
+        assert r.n_bad == sum(1 for c in cols if raw[c] is not None and r[c] is None)
+
+
+def test_computed_day_stream_counts_are_bounded(spark, scratch):
+    rows = _made_up_pairs(spark, 150, 9)
+    _write_parts(rows, f"{scratch}/in", 3)
+    table = jobs.count_computed_days(stream_table(spark, f"{scratch}/in/*", 1), f"{scratch}/out", f"{scratch}/ckpt")
+    got = jobs.read_keyed(table).collect()
+    per_day = {r.d: r["count"] for r in rows.groupBy(F.to_date("computed_at").alias("d")).count().collect()}
+    assert sum(r.n_rows for r in got) <= rows.count()
+    assert all(r.n_rows <= per_day[r.computed_day] for r in got)
