@@ -495,6 +495,79 @@ FROM d WHERE feature IN (SELECT feature FROM k)"""
 
 CATEGORICAL_FEATURE_MAPS_SQL = _category_maps()
 
+# Delivery lines split at commas outside double quotes; a wholly quoted field
+# loses its quotes, an empty field is null, missing fields are null.
+_NAMED = """named AS (
+  SELECT line_id, file_name, line_no,
+         list_transform(regexp_extract_all(t || ',', '("[^"]*"|[^,]*),', 1),
+                        lambda x: CASE WHEN x = '' THEN NULL
+                                       WHEN len(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                       THEN substr(x, 2, len(x) - 2) ELSE x END) AS v
+  FROM (SELECT line_id, file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM wide_lines)
+  WHERE t <> ''
+), fields AS (
+  SELECT line_id, file_name, line_no, """ + ", ".join(f"v[{i + 1}] AS {c}" for i, (c, _) in enumerate(_FIELD_KINDS)) + """
+  FROM named
+)"""
+
+NAMED_WIDE_ROWS_SQL = f"WITH {_NAMED} SELECT * FROM fields"
+
+PREPARE_NARROW_CSV_SQL = f"""WITH {_NAMED}
+SELECT line_id, {", ".join(_FEATURES)}, class FROM fields"""
+
+
+def _typed_lines() -> str:
+    parts, bad = [], []
+    for c, kind in _FIELD_KINDS:
+        if kind == "set":
+            expr = f"CASE WHEN trim({c}, ' \t') IN ('H', 'E', 'C') THEN trim({c}, ' \t') END"
+        elif kind == "real":
+            expr = _real(c)
+        else:
+            expr = _int(c)
+        parts.append(f"{expr} AS {c}")
+        bad.append(f"CAST({c} IS NOT NULL AND ({expr}) IS NULL AS INTEGER)")
+    return (f"WITH {_NAMED}\nSELECT line_id, " + ", ".join(parts) + ",\n  CAST(" + " + ".join(bad)
+            + " AS INTEGER) AS n_bad\nFROM fields")
+
+
+TYPED_WIDE_ROWS_SQL = _typed_lines()
+
+
+def _score_lines() -> str:
+    typed = ", ".join(f"CAST({_real(c) if i < 2 else _int(c)} AS DOUBLE) AS x{i}" for i, c in enumerate(_FEATURES))
+    ranges = ", ".join(f"min(x{i}) AS lo{i}, max(x{i}) AS hi{i}" for i in range(6))
+    scaled = ", ".join(
+        f"CASE WHEN r.hi{i} = r.lo{i} THEN 0.5 ELSE (x{i} - r.lo{i}) / (r.hi{i} - r.lo{i}) END AS z{i}"
+        for i in range(6))
+    total = " + ".join(f"t{i}" for i in range(6))
+    thetas = ", ".join(f"ln((t{i} + 1.0) / ({total} + 6.0)) AS th{i}" for i in range(6))
+    raw = " + ".join(f"m.th{i} * z{i}" for i in range(6))
+    return f"""WITH {_CURRENT}, {_TYPED}, {_NAMED},
+ranges AS (SELECT {ranges} FROM rows),
+train AS (SELECT label, {scaled} FROM rows, ranges r WHERE u < 0.6),
+classes AS (SELECT * FROM (VALUES (0), (1)) AS c(label)),
+stats AS (
+  SELECT c.label, count(t.label) AS n_c, {", ".join(f"coalesce(sum(t.z{i}), 0) AS t{i}" for i in range(6))}
+  FROM classes c LEFT JOIN train t ON t.label = c.label GROUP BY c.label
+),
+model AS (SELECT label, ln((n_c + 1.0) / ((SELECT count(*) FROM train) + 2.0)) AS prior, {thetas} FROM stats),
+lines AS (SELECT line_id, {typed}, {_int('class')} AS label FROM fields),
+kept AS (SELECT * FROM lines WHERE label IN (0, 1) AND {" AND ".join(f"x{i} IS NOT NULL" for i in range(6))}),
+scaled AS (SELECT line_id, label, {scaled} FROM kept, ranges r),
+raws AS (
+  SELECT z.line_id, any_value(z.label) AS label,
+         max(m.prior + {raw}) FILTER (WHERE m.label = 0) AS raw_0,
+         max(m.prior + {raw}) FILTER (WHERE m.label = 1) AS raw_1
+  FROM scaled z, model m GROUP BY z.line_id
+)
+SELECT line_id, label, exp(raw_1) / (exp(raw_0) + exp(raw_1)) AS probability,
+       CASE WHEN raw_0 >= raw_1 THEN 0 ELSE 1 END AS prediction
+FROM raws"""
+
+
+SCORE_NEW_DELIVERY_SQL = _score_lines()
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "current_pairs": CURRENT_PAIRS_SQL,
@@ -540,4 +613,9 @@ BY_QUERY = {
     "header_field_names": HEADER_FIELD_NAMES_SQL,
     "wide_line_width_check": WIDE_LINE_WIDTH_CHECK_SQL,
     "categorical_feature_maps": CATEGORICAL_FEATURE_MAPS_SQL,
+    "named_wide_rows": NAMED_WIDE_ROWS_SQL,
+    "stream_named_wide_rows": NAMED_WIDE_ROWS_SQL,
+    "prepare_narrow_csv": PREPARE_NARROW_CSV_SQL,
+    "typed_wide_rows": TYPED_WIDE_ROWS_SQL,
+    "score_new_delivery": SCORE_NEW_DELIVERY_SQL,
 }
