@@ -568,6 +568,52 @@ FROM raws"""
 
 SCORE_NEW_DELIVERY_SQL = _score_lines()
 
+NARROW_CSV_ROUNDTRIP_SQL = f"""WITH {_NAMED}
+SELECT count(*) AS rows_written, count(*) AS rows_read, CAST(0 AS BIGINT) AS mismatched FROM fields"""
+
+PREPARE_NARROW_FILES_SQL = f"""WITH {_NAMED}
+SELECT {", ".join(_FEATURES)}, class FROM fields"""
+
+APPROX_HEAVY_CHAINS_SQL = """WITH t AS (SELECT count(*) AS n FROM pair_rows)
+SELECT chain_id, count(*) AS n_rows, count(*) / any_value(t.n) AS share
+FROM pair_rows, t GROUP BY chain_id HAVING count(*) >= 0.02 * any_value(t.n)"""
+
+
+def _score_stream() -> str:
+    typed = ", ".join(f"CAST({_real(c) if i < 2 else _int(c)} AS DOUBLE) AS x{i}" for i, c in enumerate(_FEATURES))
+    ranges = ", ".join(f"min(x{i}) AS lo{i}, max(x{i}) AS hi{i}" for i in range(6))
+    scaled = ", ".join(
+        f"CASE WHEN r.hi{i} = r.lo{i} THEN 0.5 ELSE (x{i} - r.lo{i}) / (r.hi{i} - r.lo{i}) END AS z{i}"
+        for i in range(6))
+    total = " + ".join(f"t{i}" for i in range(6))
+    thetas = ", ".join(f"ln((t{i} + 1.0) / ({total} + 6.0)) AS th{i}" for i in range(6))
+    raw = " + ".join(f"m.th{i} * z{i}" for i in range(6))
+    ok = " AND ".join(f"x{i} IS NOT NULL" for i in range(6))
+    return f"""WITH {_CURRENT}, {_TYPED},
+ranges AS (SELECT {ranges} FROM rows),
+train AS (SELECT label, {scaled} FROM rows, ranges r WHERE u < 0.6),
+classes AS (SELECT * FROM (VALUES (0), (1)) AS c(label)),
+stats AS (
+  SELECT c.label, count(t.label) AS n_c, {", ".join(f"coalesce(sum(t.z{i}), 0) AS t{i}" for i in range(6))}
+  FROM classes c LEFT JOIN train t ON t.label = c.label GROUP BY c.label
+),
+model AS (SELECT label, ln((n_c + 1.0) / ((SELECT count(*) FROM train) + 2.0)) AS prior, {thetas} FROM stats),
+deliveries AS (SELECT DISTINCT pair_id, loaded_at, {typed} FROM pair_rows),
+scaled AS (SELECT pair_id, loaded_at, {ok} AS ok, {scaled} FROM deliveries, ranges r),
+raws AS (
+  SELECT z.pair_id, z.loaded_at, any_value(z.ok) AS ok,
+         max(m.prior + {raw}) FILTER (WHERE m.label = 0) AS raw_0,
+         max(m.prior + {raw}) FILTER (WHERE m.label = 1) AS raw_1
+  FROM scaled z, model m GROUP BY z.pair_id, z.loaded_at
+)
+SELECT pair_id, loaded_at,
+       CASE WHEN ok THEN exp(raw_1) / (exp(raw_0) + exp(raw_1)) END AS probability,
+       CASE WHEN ok THEN (CASE WHEN raw_0 >= raw_1 THEN 0 ELSE 1 END) END AS prediction
+FROM raws"""
+
+
+STREAM_SCORE_PAIRS_SQL = _score_stream()
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "current_pairs": CURRENT_PAIRS_SQL,
@@ -618,4 +664,7 @@ BY_QUERY = {
     "prepare_narrow_csv": PREPARE_NARROW_CSV_SQL,
     "typed_wide_rows": TYPED_WIDE_ROWS_SQL,
     "score_new_delivery": SCORE_NEW_DELIVERY_SQL,
+    "narrow_csv_roundtrip": NARROW_CSV_ROUNDTRIP_SQL,
+    "approx_heavy_chains": APPROX_HEAVY_CHAINS_SQL,
+    "stream_score_pairs": STREAM_SCORE_PAIRS_SQL,
 }
