@@ -49,9 +49,9 @@ class KeyedTable:
         done = [v for v in self.committed() if before is None or v < before]
         return done[-1] if done else None
 
-    def read(self, version: int | None = None) -> DataFrame | None:
+    def read(self, version: int | None = None, log: list | None = None) -> DataFrame | None:
         """The table as of step ``version`` (default: the latest committed step)."""
-        log = self._log()
+        log = self._log() if log is None else log
         steps = sorted({v for v, kind in log if kind == "delta"})
         v = steps[-1] if (version is None and steps) else version
         if v is None:
@@ -72,25 +72,26 @@ class KeyedTable:
 
     def upsert(self, updates: DataFrame, step: int) -> bool:
         """Merge ``updates`` as step ``step``; returns False when already applied."""
-        if step in self.committed():
+        log = self._log()
+        if (step, "delta") in log:
             return False
         latest_rows(updates, self.key, self.order).write.mode("overwrite").parquet(
             f"{self.path}/delta/step-{step}")
         self._commit(step, "delta")
-        log = self._log()
+        log = sorted(log + [(step, "delta")])
         bases = [s for s, kind in log if kind == "base"]
         pending = [s for s, kind in log if kind == "delta" and (not bases or s > bases[-1])]
         # a lone first delta is already the whole table: nothing to fold yet
         if len(pending) >= self.compact_every and (bases or len(pending) > 1):
-            self.compact(step)
+            self.compact(step, log)
         return True
 
-    def compact(self, step: int | None = None) -> None:
+    def compact(self, step: int | None = None, log: list | None = None) -> None:
         """Write the table as of ``step`` as a new base, folding in the deltas before it."""
         v = self.latest_version() if step is None else step
         if v is None:
             return
-        table = self.read(v)
+        table = self.read(v, log)
         table.write.mode("overwrite").parquet(f"{self.path}/base/step-{v}")
         self._commit(v, "base")
 
