@@ -124,7 +124,7 @@ def best_configuration(sizes: list[int], left: list[int], capacity: int) -> list
     return counts
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int = 1024, groups: int = 64, large_share: float = 0.125) -> Plan:
+def plan_sequences(histogram: dict[int, int], capacity: int = 1024, groups: int = 512, large_share: float = 0.25) -> Plan:
     """Plan the packing of ``histogram`` (pieces by length) into sequences of ``capacity`` tokens."""
     plan = Plan(capacity)
     large = sorted((x for x in histogram if x > capacity * large_share), reverse=True)
