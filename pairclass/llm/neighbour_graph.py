@@ -130,6 +130,23 @@ def groups(batches: Iterator[pa.RecordBatch], key: str, most: int | None = None)
         yield pa.concat_batches(held)
 
 
+def whole_keys(batches: Iterator[pa.RecordBatch], key: str, least: int = 20_000) -> Iterator[pa.RecordBatch]:
+    """Join rows that arrive in the order of ``key`` into batches that hold every key whole."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.num_rows for b in held) < least or held[0].column(key)[0] == held[-1].column(key)[-1]:
+            continue
+        joined = pa.concat_batches(held)
+        keys = joined.column(key).to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        yield joined.slice(0, cut)
+        held = [joined.slice(cut)]
+    if held:
+        yield pa.concat_batches(held)
+
+
 def compared(rows: DataFrame, key: str, k: int, within: float, most: int | None = None) -> DataFrame:
     """New edges among the rows (node, code, worst) of each group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
