@@ -27,6 +27,8 @@ from pairclass.session import materialize
 
 #: Regions of the domain whose shingles are counted, and bits of the map of wanted sets.
 REGIONS, MAP_BITS = 64, 24
+#: Sets of a block whose pairs are compared in one place.
+BLOCK_SETS = 128
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -156,26 +158,37 @@ def wanted_shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataF
 
 
 def true_pairs(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs whose sets have a Jaccard similarity of at least 0.8."""
+    """The pairs whose sets have a Jaccard similarity of at least 0.8.
+
+    Sets that are paired with each other are cut into blocks, and all pairs between two
+    blocks meet in one place. So a set travels once for each block that it meets, not for
+    each of its pairs.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, of = np.zeros(0, np.uint64), None
+        there: dict[int, np.ndarray] = {}
+        meeting = None
         for batch in batches:
             found = []
-            for a, b, data in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "shingles"))):
-                other = np.frombuffer(data, np.uint64)
+            for at, a, b, data in zip(*(batch.column(c).to_pylist() for c in ("meeting", "a", "b", "shingles"))):
+                if at != meeting:
+                    there, meeting = {}, at
                 if b is None:
-                    own, of = other, a
-                elif a == of:
-                    both = len(np.intersect1d(own, other, assume_unique=True))
-                    if 100 * both >= 80 * (len(own) + len(other) - both):
+                    there[a] = np.frombuffer(data, np.uint64)
+                else:
+                    both = len(np.intersect1d(there[a], there[b], assume_unique=True))
+                    if 100 * both >= 80 * (len(there[a]) + len(there[b]) - both):
                         found.append((a, b))
             if found:
                 yield pa.record_batch({"a": [a for a, _ in found], "b": [b for _, b in found]})
 
-    # each ``a`` leads its partners, so its set travels once
-    partners = pairs.join(shingles.toDF("b", "shingles"), "b").select("a", "b", "shingles")
-    leading = shingles.join(pairs.select(F.col("a").alias("set")).distinct(), "set").select(F.col("set").alias("a"), F.lit(None).cast("long").alias("b"), "shingles")
-    return partners.union(leading).repartition("a").sortWithinPartitions("a", F.col("b").asc_nulls_first()).mapInArrow(run, "a long, b long")
+    near = components(pairs)
+    blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    placed = near.join(blocks, "component").select("node", "component", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
+    met = pairs.join(placed.toDF("a", "component", "block_a"), "a").join(placed.select("node", "block").toDF("b", "block_b"), "b")
+    met = materialize(met.select(F.xxhash64("component", F.least("block_a", "block_b"), F.greatest("block_a", "block_b")).alias("meeting"), "a", "b"), "meetings")
+    members = met.select("meeting", F.explode(F.array("a", "b")).alias("set")).distinct().join(shingles, "set")
+    rows = members.select("meeting", F.col("set").alias("a"), F.lit(None).cast("long").alias("b"), "shingles").union(met.select("meeting", "a", "b", F.lit(None).cast("binary")))
+    return rows.repartition("meeting").sortWithinPartitions("meeting", F.col("b").asc_nulls_first()).mapInArrow(run, "a long, b long")
 
 
 def near_texts(docs: DataFrame) -> DataFrame:
@@ -194,7 +207,7 @@ def near_texts(docs: DataFrame) -> DataFrame:
     starts = materialize(possible_pairs(shared.where("first != set").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct(), sets), "first-pairs")
     links = materialize(true_pairs(starts, wanted_shingles(docs, sets, starts)), "links")
     rest = materialize(pairs_between_groups(shared, sets, components(links)).join(starts, ["a", "b"], "left_anti"), "other-pairs")
-    links = links.union(true_pairs(rest, wanted_shingles(docs, sets, rest)))
+    links = materialize(links.union(true_pairs(rest, wanted_shingles(docs, sets, rest))), "all-links")
 
     labels = components(links)
     smallest = sets.join(labels.toDF("set", "group"), "set").groupBy("group").agg(F.min("doc_id").alias("component_id"))
