@@ -28,7 +28,7 @@ from pairclass.session import materialize
 #: Regions of the domain whose shingles are counted, and bits of the map of wanted sets.
 REGIONS, MAP_BITS = 64, 24
 #: Sets of a block whose pairs are compared in one place.
-BLOCK_SETS = 128
+BLOCK_SETS = 256
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -129,7 +129,7 @@ def pairs_between_groups(shared: DataFrame, sets: DataFrame, labels: DataFrame)
 
 
 def wanted_shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``set`` and ``shingles`` of the sets in ``pairs``, each read from one of its texts.
+    """``set``, ``shingles`` and ``short`` form of the sets in ``pairs``, each read from one of its texts.
 
     A bit map of fixed size keeps most other texts from being split into shingles; the
     join that follows is exact.
@@ -151,44 +151,69 @@ def wanted_shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataF
                 size, digest = set_numbers(of, shingles, part.stop - part.start)
                 rows = [(d, s) for d, s in zip(digest.view(np.int64).tolist(), np.split(shingles, np.cumsum(size)[:-1])) if len(s) and not (d in seen or seen.add(d))]
                 if rows:
-                    yield pa.record_batch({"set": pa.array([d for d, _ in rows]), "shingles": pa.array([s.tobytes() for _, s in rows], pa.binary())})
+                    yield pa.record_batch({"set": pa.array([d for d, _ in rows]), "shingles": pa.array([s.tobytes() for _, s in rows], pa.binary()), "short": pa.array([short_form(s) for _, s in rows], pa.binary())})
 
-    read = docs.select("text", spot.alias("spot")).mapInArrow(run, "set long, shingles binary")
+    read = docs.select("text", spot.alias("spot")).mapInArrow(run, "set long, shingles binary, short binary")
     return materialize(read.join(named.select("set"), "set", "left_semi").dropDuplicates(["set"]), "shingles")
 
 
-def true_pairs(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs whose sets have a Jaccard similarity of at least 0.8.
+def short_form(shingles: np.ndarray) -> bytes:
+    """The size of a set and the distinct first 16 bits of its shingles, a quarter of its bytes or less."""
+    return np.uint32(len(shingles)).tobytes() + np.unique((shingles >> np.uint64(48)).astype(np.uint16)).tobytes()
 
-    Sets that are paired with each other are cut into blocks, and all pairs between two
-    blocks meet in one place. So a set travels once for each block that it meets, not for
-    each of its pairs.
+
+def read_set(data: bytes, short: bool) -> tuple[int, np.ndarray]:
+    """Size of a set and its distinct numbers, from its short form or its shingles."""
+    return (int(np.frombuffer(data, np.uint32, 1)[0]), np.frombuffer(data, np.uint16, offset=4)) if short else (len(data) // 8, np.frombuffer(data, np.uint64))
+
+
+def similar(x: tuple[int, np.ndarray], y: tuple[int, np.ndarray]) -> bool:
+    """Whether the Jaccard similarity is, or by short forms may be, at least 0.8.
+
+    Of common shingles at most as many are hidden behind equal numbers as either set has
+    more shingles than numbers.
     """
+    hidden = min(x[0] - len(x[1]), y[0] - len(y[1]))
+    both = len(np.intersect1d(x[1], y[1], assume_unique=True)) + hidden
+    return 100 * both >= 80 * (x[0] + y[0] - both)
+
+
+def similar_where_met(met: DataFrame, sets: DataFrame, short: bool) -> DataFrame:
+    """The pairs (``meeting``, ``a``, ``b``) that are similar by ``sets`` (``set``, ``data``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        there: dict[int, np.ndarray] = {}
+        there: dict[int, tuple[int, np.ndarray]] = {}
         meeting = None
         for batch in batches:
             found = []
-            for at, a, b, data in zip(*(batch.column(c).to_pylist() for c in ("meeting", "a", "b", "shingles"))):
+            for at, a, b, data in zip(*(batch.column(c).to_pylist() for c in ("meeting", "a", "b", "data"))):
                 if at != meeting:
                     there, meeting = {}, at
                 if b is None:
-                    there[a] = np.frombuffer(data, np.uint64)
-                else:
-                    both = len(np.intersect1d(there[a], there[b], assume_unique=True))
-                    if 100 * both >= 80 * (len(there[a]) + len(there[b]) - both):
-                        found.append((a, b))
+                    there[a] = read_set(data, short)
+                elif similar(there[a], there[b]):
+                    found.append((at, a, b))
             if found:
-                yield pa.record_batch({"a": [a for a, _ in found], "b": [b for _, b in found]})
+                yield pa.record_batch(dict(zip(("meeting", "a", "b"), map(pa.array, zip(*found)))))
+
+    members = met.select("meeting", F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set")
+    rows = members.select("meeting", F.col("set").alias("a"), F.lit(None).cast("long").alias("b"), "data").union(met.select("meeting", "a", "b", F.lit(None).cast("binary")))
+    return rows.repartition("meeting").sortWithinPartitions("meeting", F.col("b").asc_nulls_first()).mapInArrow(run, "meeting long, a long, b long")
+
 
+def true_pairs(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The pairs whose sets have a Jaccard similarity of at least 0.8.
+
+    Sets that are paired with each other are cut into blocks, and all pairs between two
+    blocks meet in one place. So a set travels once for each block that it meets, not for
+    each of its pairs. Short forms go first; only pairs that pass them need the sets.
+    """
     near = components(pairs)
     blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     placed = near.join(blocks, "component").select("node", "component", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
     met = pairs.join(placed.toDF("a", "component", "block_a"), "a").join(placed.select("node", "block").toDF("b", "block_b"), "b")
     met = materialize(met.select(F.xxhash64("component", F.least("block_a", "block_b"), F.greatest("block_a", "block_b")).alias("meeting"), "a", "b"), "meetings")
-    members = met.select("meeting", F.explode(F.array("a", "b")).alias("set")).distinct().join(shingles, "set")
-    rows = members.select("meeting", F.col("set").alias("a"), F.lit(None).cast("long").alias("b"), "shingles").union(met.select("meeting", "a", "b", F.lit(None).cast("binary")))
-    return rows.repartition("meeting").sortWithinPartitions("meeting", F.col("b").asc_nulls_first()).mapInArrow(run, "a long, b long")
+    likely = materialize(similar_where_met(met, shingles.select("set", F.col("short").alias("data")), short=True), "likely-pairs")
+    return similar_where_met(likely, shingles.select("set", F.col("shingles").alias("data")), short=False).select("a", "b")
 
 
 def near_texts(docs: DataFrame) -> DataFrame:
