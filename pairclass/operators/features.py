@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,31 +92,12 @@ def category_maps(df: DataFrame, columns: Sequence[str], max_categories: int = 4
 
     A feature is categorical when it has at most ``max_categories`` distinct
     non-null values. Its value 0, if present, gets category 0 and the others
-    follow in ascending order. Each task keeps at most ``max_categories + 1``
-    distinct values per feature, so no task or shuffle ever holds more than
-    that, however many distinct values a continuous feature has.
+    follow in ascending order.
 
     Returns ``feature STRING, value DOUBLE, category INT``.
     """
-    columns = list(columns)
-    cap = max_categories + 1
-    narrowed = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-
-    def capped_distinct(batches):
-        seen = {c: set() for c in columns}
-        for pdf in batches:
-            for c in columns:
-                if len(seen[c]) >= cap:
-                    continue
-                vals = pd.unique(pdf[c].dropna())
-                for v in vals[: cap]:
-                    seen[c].add(float(v))
-                    if len(seen[c]) >= cap:
-                        break
-        rows = [(c, v) for c in columns for v in sorted(seen[c])[:cap]]
-        yield pd.DataFrame(rows, columns=["feature", "value"])
-
-    found = narrowed.mapInPandas(capped_distinct, "feature STRING, value DOUBLE").distinct()
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns]))
+    found = df.select(cells.alias("cell")).select("cell.*").where("value is not null").distinct()
     sizes = found.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"))
     small = found.join(sizes.where(F.col("_n") <= max_categories), "feature")
     # at most max_categories rows per feature remain

@@ -62,21 +62,23 @@ def auc_from_counts(counts: DataFrame, score: str, groups: Sequence[str] = ()) -
     )
 
 
-def roc_auc_binned(df: DataFrame, score: str, label: str = "label", groups: Sequence[str] = (),
-                   width: float = 1e-4, lo: float = -1.0, hi: float = 2.0) -> DataFrame:
-    """Approximate AUC per group from a fixed grid of score bins.
-
-    Scores are clamped to [lo, hi] and cut into bins of ``width``; rows in one
-    bin count as ties. The binned table has at most (hi - lo) / width rows per
-    group, so the ordered pass over it stays small however many rows there
-    are. With width 1e-4, scores written with three decimals are never merged,
-    and the error is at most half the share of positive-negative pairs that
-    share a bin.
+def roc_auc_binned(df: DataFrame, score: str, label: str = "label", groups: Sequence[str] = (), bins: int = 1000) -> DataFrame:
+    """Approximate AUC per group from bins cut at the group's own score quantiles.
+
+    Rows in one bin count as ties. A score that is itself a cut has a bin of its
+    own, so frequent scores are never mixed with others, and any other bin holds
+    about 1 / ``bins`` of the rows, whatever the range of the scores. The error is at
+    most half the share of positive-negative pairs that share a mixed bin.
     """
     groups = list(groups)
-    clamped = F.least(F.greatest(F.col(score), F.lit(lo)), F.lit(hi))
-    binned = df.withColumn("_bin", F.floor((clamped - lo) / width).cast("long"))
-    counts = _score_counts(binned, groups, "_bin", label)
+    scores = _score_counts(df.withColumn("_score", F.col(score).cast("double")), groups, "_score", label)
+    quantiles = F.percentile_approx(F.col(score).cast("double"), [i / bins for i in range(bins + 1)], 10 * bins)
+    cuts = df.where(F.col(label).isNotNull()).groupBy(*groups).agg(F.array_distinct(quantiles).alias("_cuts"))
+    near = scores.join(cuts, groups) if groups else scores.crossJoin(F.broadcast(cuts))
+    below = F.size(F.filter("_cuts", lambda c: c < F.col("_score")))
+    own = F.array_contains("_cuts", F.col("_score")).cast("int")
+    binned = near.withColumn("_bin", 2 * below + own).groupBy(*groups, "_bin")
+    counts = binned.agg(F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
     # Each group's bins are bounded by the grid, so one window per group is small.
     w = Window.partitionBy(*groups).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     below = F.coalesce(F.sum("n_neg").over(w), F.lit(0.0))

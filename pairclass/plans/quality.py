@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -253,22 +252,23 @@ def late_arrivals(spark: SparkSession, root: str, late_hours: float = 24.0) -> D
 def lowest_keys(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     """The ``n`` rows with the smallest distinct ``keys``, one row per key.
 
-    Each task keeps only its own ``n`` smallest distinct keys, so the final
-    sort sees at most tasks x n rows; no full shuffle is needed to drop
-    repeats first.
+    Spark's top-n finds the smallest keys, from the last one found onwards where
+    repeats took up places. Only those rows are then read in full.
     """
     keys = list(keys)
-    schema = df.schema
-
-    def smallest(batches):
-        best = None
-        for pdf in batches:
-            best = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-            best = best.drop_duplicates(subset=keys).sort_values(keys, kind="stable").head(n)
-        if best is not None:
-            yield best
-
-    return df.mapInPandas(smallest, schema).dropDuplicates(keys).orderBy(*keys).limit(n)
+    # timestamps are compared as microseconds, which no time zone changes
+    ordered = [F.unix_micros(k) if df.schema[k].dataType.typeName() == "timestamp" else F.col(k) for k in keys]
+    found, last = set(), None
+    while len(found) < n:
+        rest = df if last is None else df.where(F.struct(*ordered) > last)
+        rows = rest.select(*[c.alias(k) for c, k in zip(ordered, keys)]).orderBy(*keys).limit(n).collect()
+        if not rows:
+            break
+        found.update(tuple(r) for r in rows)
+        kinds = [df.select(c.alias("k")).schema["k"].dataType for c in ordered]
+        last = F.struct(*[F.lit(v).cast(t) for v, t in zip(rows[-1], kinds)])
+    lowest = df.limit(0) if last is None else df.where(F.struct(*ordered) <= last)
+    return lowest.dropDuplicates(keys).orderBy(*keys).limit(n)
 
 
 def preview_lowest_pairs(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
