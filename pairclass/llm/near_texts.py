@@ -3,8 +3,8 @@
 Sets that are similar enough share a signature (see ``shingles.signatures``), so only
 sets that meet under a signature are looked at:
 
-1. Under each signature every set is paired with the first one there. True links among
-   these pairs join most copies of a text into one group.
+1. Under each signature every set is paired with a few that come first there. True links
+   among these pairs join most copies of a text into one group.
 2. Pairs under a signature that are still in different groups follow. So a group of
    copies never yields all its pairs, and no link between groups is missed.
 
@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, functions as F
 
 from pairclass.llm.components import components
 from pairclass.llm.neighbour_graph import binary, stacked, whole_keys
-from pairclass.llm.shingles import blocks, set_numbers, shingle_sets, signatures
+from pairclass.llm.shingles import blocks, mixed, set_numbers, shingle_sets, signatures
 from pairclass.session import materialize
 
 #: Regions of the domain whose shingles are counted, and bits of the map of wanted sets.
 REGIONS, MAP_BITS = 64, 24
 #: Sets of a block whose pairs are compared in one place.
 BLOCK_SETS = 256
+#: Random orders whose first sets are compared with all others of a signature.
+ORDERS = 4
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -55,7 +57,10 @@ def text_sets(docs: DataFrame) -> DataFrame:
 
 
 def shared_signatures(docs: DataFrame) -> DataFrame:
-    """``signature``, ``set`` and ``first`` (the first set there) where different sets share a signature."""
+    """``signature``, ``set`` and ``firsts`` where different sets share a signature.
+
+    ``firsts`` are the sets that come first there in ``ORDERS`` random orders, which hold everywhere.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal texts of a task give their signatures once
         for batch in batches:
@@ -76,10 +81,14 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
             start = np.flatnonzero(np.append(True, s[1:] != s[:-1]))
             length = np.diff(np.append(start, len(s)))
             several = np.repeat(length > 1, length)
-            yield pa.record_batch({"signature": s[several], "set": m[several], "first": np.repeat(m[start], length)[several]})
+            s, m, length = s[several], m[several], length[length > 1]
+            start, run = np.cumsum(length) - length, np.repeat(np.arange(len(length)), length)
+            firsts = [np.repeat(m[np.lexsort((mixed(m.view(np.uint64) ^ np.uint64(i)), run))][start], length) for i in range(ORDERS)]
+            ends = np.arange(0, ORDERS * len(m) + 1, ORDERS, dtype=np.int32)
+            yield pa.record_batch({"signature": s, "set": m, "firsts": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.stack(firsts, 1).ravel()))})
 
     signed = docs.select("text").mapInArrow(sign, "signature long, set long")
-    return signed.repartition("signature").sortWithinPartitions("signature", "set").mapInArrow(meet, "signature long, set long, first long")
+    return signed.repartition("signature").sortWithinPartitions("signature", "set").mapInArrow(meet, "signature long, set long, firsts array<long>")
 
 
 def possible(regions_a: np.ndarray, regions_b: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -229,7 +238,9 @@ def near_texts(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("regions").alias("regions")), "sets")
     shared = materialize(shared_signatures(docs), "shared-signatures")
 
-    starts = materialize(possible_pairs(shared.where("first != set").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct(), sets), "first-pairs")
+    first_pairs = shared.select(F.explode("firsts").alias("first"), "set").where("first != set").select(
+        F.least("first", "set").alias("a"), F.greatest("first", "set").alias("b")).distinct()
+    starts = materialize(possible_pairs(first_pairs, sets), "first-pairs")
     links = materialize(true_pairs(starts, wanted_shingles(docs, sets, starts)), "links")
     rest = materialize(pairs_between_groups(shared, sets, components(links)).join(starts, ["a", "b"], "left_anti"), "other-pairs")
     links = materialize(links.union(true_pairs(rest, wanted_shingles(docs, sets, rest))), "all-links")
