@@ -31,7 +31,10 @@ class WordCounts(dict):
         self.vocabulary, self.most = vocabulary, most
 
     def of(self, words: list[str]) -> list[int]:
-        fresh = list({w for w in words if w not in self})
+        try:
+            return [self[w] for w in words]
+        except KeyError:
+            fresh = list({w for w in words if w not in self})
         if fresh:
             if len(self) > self.most:
                 self.clear()
@@ -43,9 +46,9 @@ class WordCounts(dict):
 class TokenTree:
     """The words of one text by length and token count, with sums over segments."""
 
-    def __init__(self, text: str, counts: WordCounts, pattern: str = SPLIT):
+    def __init__(self, text: str, counts: WordCounts, pattern: str = SPLIT, words: list[str] | None = None):
         self.text, self.counts, self.match = text, counts, regex.compile(pattern).match
-        words = regex.compile(pattern).findall(text)
+        words = regex.compile(pattern).findall(text) if words is None else words
         lengths, tokens = list(map(len, words)), counts.of(words)
         cuts = range(0, max(len(words), 1), LEAF_WORDS)
         self.leaves = [(lengths[i:i + LEAF_WORDS], tokens[i:i + LEAF_WORDS]) for i in cuts]
@@ -144,10 +147,11 @@ def count_edited(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
                 texts = [text or "" for text in part.column("text").to_pylist()]
                 split = regex.compile(SPLIT).findall
-                counts.of([word for text in texts for word in split(text)])  # the words of many texts together
+                split_texts = [split(text) for text in texts]
+                counts.of([word for words in split_texts for word in words])  # the words of many texts together
                 rows = []
-                for text, edits in zip(texts, part.column("edits").to_pylist()):
-                    tree = TokenTree(text, counts)
+                for text, split_text, edits in zip(texts, split_texts, part.column("edits").to_pylist()):
+                    tree = TokenTree(text, counts, words=split_text)
                     before, words = tree.tokens, tree.encoded
                     for edit in edits or ():
                         if edit is not None:
