@@ -8,8 +8,8 @@ sets that meet under a signature are looked at:
 2. Pairs under a signature that are still in different groups follow. So a group of
    copies never yields all its pairs, and no link between groups is missed.
 
-A pair is first held against counts of shingles by region of the domain, which bound the
-similarity from above, and then against the sets themselves.
+A pair is first held against sketches of a fixed size, which bound the similarity from
+above, and then against the sets themselves.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from pairclass.llm.neighbour_graph import binary, stacked, whole_keys
 from pairclass.llm.shingles import blocks, mixed, set_numbers, shingle_sets, signatures
 from pairclass.session import materialize
 
-#: Regions of the domain whose shingles are counted, and bits of the map of wanted sets.
-REGIONS, MAP_BITS = 64, 24
+#: Bits (as a power of two) of a set's sketch and of the map of wanted sets.
+SKETCH_BITS, MAP_BITS = 10, 24
 #: Sets of a block whose pairs are compared in one place.
 BLOCK_SETS = 256
 #: Random orders whose first sets are compared with all others of a signature.
@@ -37,8 +37,18 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
+def sketches(of: np.ndarray, shingles: np.ndarray, count: int) -> np.ndarray:
+    """Cut the domain into regions; a bit for each says whether a set has an odd number of shingles there."""
+    at = (of << SKETCH_BITS) + (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+    start = np.flatnonzero(np.diff(at, prepend=-1))
+    odd = at[start[np.diff(start, append=len(at)) % 2 == 1]]
+    out = np.zeros(count << SKETCH_BITS - 3, np.uint8)
+    np.bitwise_or.at(out, odd >> 3, (1 << (odd & 7)).astype(np.uint8))
+    return out.reshape(count, -1)
+
+
 def text_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set`` (digest of the set; null if empty) and ``regions`` (its counts) of every text."""
+    """``doc_id``, ``n_shingles``, ``set`` (digest of the set; null if empty) and ``sketch`` of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
@@ -46,14 +56,13 @@ def text_sets(docs: DataFrame) -> DataFrame:
                 of, shingles = shingle_sets(texts[part])
                 count = part.stop - part.start
                 size, digest = set_numbers(of, shingles, count)
-                regions = np.bincount(of * REGIONS + (shingles >> np.uint64(58)).astype(np.int64), minlength=count * REGIONS)
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(part.start, count), "n_shingles": pa.array(size),
-                    "set": pa.array(digest.view(np.int64), mask=size == 0), "regions": binary(regions.reshape(count, -1).clip(0, 255).astype(np.uint8)),
+                    "set": pa.array(digest.view(np.int64), mask=size == 0), "sketch": binary(sketches(of, shingles, count)),
                 })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, set long, regions binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, set long, sketch binary")
 
 
 def shared_signatures(docs: DataFrame) -> DataFrame:
@@ -91,21 +100,25 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
     return signed.repartition("signature").sortWithinPartitions("signature", "set").mapInArrow(meet, "signature long, set long, firsts array<long>")
 
 
-def possible(regions_a: np.ndarray, regions_b: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether sets of sizes ``a`` and ``b`` may be similar: their counts differ in at most (a + b) / 9 shingles."""
-    return 9 * np.abs(regions_a.astype(np.int16) - regions_b).sum(1) <= a + b
+def possible(sketch_a: np.ndarray, sketch_b: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sets of sizes ``a`` and ``b`` may be similar.
+
+    Similar sets differ in at most (a + b) / 9 shingles, and each bit in which sketches
+    differ stands for at least one of those.
+    """
+    return 9 * np.bitwise_count(sketch_a ^ sketch_b).sum(1, dtype=np.int64) <= a + b
 
 
 def possible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose counts allow a link."""
+    """The pairs (``a``, ``b``) whose sketches allow a link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 sizes = [batch.column(c).to_numpy() for c in ("na", "nb")]
-                good = possible(stacked(batch.column("ra"), np.uint8), stacked(batch.column("rb"), np.uint8), *sizes)
+                good = possible(stacked(batch.column("ra"), np.uint64), stacked(batch.column("rb"), np.uint64), *sizes)
                 yield batch.select(["a", "b"]).filter(pa.array(good))
 
-    ends = sets.select("set", "n_shingles", "regions")
+    ends = sets.select("set", "n_shingles", "sketch")
     return pairs.join(ends.toDF("a", "na", "ra"), "a").join(ends.toDF("b", "nb", "rb"), "b").mapInArrow(run, "a long, b long")
 
 
@@ -117,7 +130,7 @@ def pairs_between_groups(shared: DataFrame, sets: DataFrame, labels: DataFrame)
 
     def compare(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         signature, member, size, label = (rows.column(c).to_numpy() for c in ("signature", "set", "n_shingles", "label"))
-        regions = stacked(rows.column("regions"), np.uint8)
+        sketch = stacked(rows.column("sketch"), np.uint64)
         end = np.searchsorted(signature, signature, side="right")
         at, apart = np.arange(len(signature)), 0
         while len(at):
@@ -126,13 +139,14 @@ def pairs_between_groups(shared: DataFrame, sets: DataFrame, labels: DataFrame)
             a, b = at, at + apart
             good = (label[a] != label[b]) & (5 * np.minimum(size[a], size[b]) >= 4 * np.maximum(size[a], size[b]))
             a, b = a[good], b[good]
-            good = possible(regions[a], regions[b], size[a], size[b])
+            good = possible(sketch[a], sketch[b], size[a], size[b])
             if good.any():
                 yield pa.record_batch({"a": member[a[good]], "b": member[b[good]]})
 
-    rows = shared.select("signature", "set").join(sets.select("set", "n_shingles", "regions"), "set").join(labels.toDF("set", "label"), "set", "left")
-    rows = rows.withColumn("label", F.coalesce("label", "set"))
+    rows = shared.select("signature", "set").join(labels.toDF("set", "label"), "set", "left").withColumn("label", F.coalesce("label", "set"))
     # signatures whose sets are all in one group have nothing left to compare
+    open_ones = rows.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("signature")
+    rows = rows.join(open_ones, "signature", "left_semi").join(sets.select("set", "n_shingles", "sketch"), "set")
     return rows.repartition("signature").sortWithinPartitions("signature", "set").mapInArrow(run, "a long, b long").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -235,7 +249,7 @@ def near_texts(docs: DataFrame) -> DataFrame:
     """
     known = materialize(text_sets(docs), "text-sets")
     sets = materialize(known.where("set is not null").groupBy("set").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("regions").alias("regions")), "sets")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "sets")
     shared = materialize(shared_signatures(docs), "shared-signatures")
 
     first_pairs = shared.select(F.explode("firsts").alias("first"), "set").where("first != set").select(
