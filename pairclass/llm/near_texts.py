@@ -8,8 +8,9 @@ sets that meet under a signature are looked at:
 2. Pairs under a signature that are still in different groups follow. So a group of
    copies never yields all its pairs, and no link between groups is missed.
 
-A pair is first held against sketches of a fixed size, which bound the similarity from
-above, and then against the sets themselves.
+A pair is first held against sketches, which bound the similarity from above: those of a
+fixed size under the signatures, then those that grow with the sets. What is left is held
+against the sets themselves.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from pairclass.llm.components import components
-from pairclass.llm.neighbour_graph import binary, stacked, whole_keys
+from pairclass.llm.neighbour_graph import stacked, whole_keys
 from pairclass.llm.shingles import blocks, mixed, set_numbers, shingle_sets, signatures
 from pairclass.session import materialize
 
-#: Bits (as a power of two) of a set's sketch and of the map of wanted sets.
+#: Bits (as a power of two) of a set's small sketch and of the map of wanted sets.
 SKETCH_BITS, MAP_BITS = 10, 24
 #: Sets of a block whose pairs are compared in one place.
 BLOCK_SETS = 256
@@ -37,18 +38,21 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
-def sketches(of: np.ndarray, shingles: np.ndarray, count: int) -> np.ndarray:
-    """Cut the domain into regions; a bit for each says whether a set has an odd number of shingles there."""
-    at = (of << SKETCH_BITS) + (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-    start = np.flatnonzero(np.diff(at, prepend=-1))
-    odd = at[start[np.diff(start, append=len(at)) % 2 == 1]]
-    out = np.zeros(count << SKETCH_BITS - 3, np.uint8)
-    np.bitwise_or.at(out, odd >> 3, (1 << (odd & 7)).astype(np.uint8))
-    return out.reshape(count, -1)
+def sketches(of: np.ndarray, shingles: np.ndarray, bits: np.ndarray) -> pa.Array:
+    """A sketch of each set with 2 to the power of ``bits`` bits.
+
+    The domain is cut into as many regions; a bit says whether the set has an odd number of shingles there.
+    """
+    ends = np.cumsum(1 << bits)
+    width = (1 << bits)[of]
+    at = ends[of] - width + (shingles & (width - 1).astype(np.uint64)).astype(np.int64)
+    out = np.zeros(ends[-1] >> 3, np.uint8)
+    np.bitwise_xor.at(out, at >> 3, (1 << (at & 7)).astype(np.uint8))
+    return pa.array([part.tobytes() for part in np.split(out, ends[:-1] >> 3)], pa.binary())
 
 
 def text_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set`` (digest of the set; null if empty) and ``sketch`` of every text."""
+    """``doc_id``, ``n_shingles``, ``set`` (digest of the set; null if empty), ``sketch`` and ``small`` sketch of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
@@ -58,11 +62,13 @@ def text_sets(docs: DataFrame) -> DataFrame:
                 size, digest = set_numbers(of, shingles, count)
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(part.start, count), "n_shingles": pa.array(size),
-                    "set": pa.array(digest.view(np.int64), mask=size == 0), "sketch": binary(sketches(of, shingles, count)),
+                    "set": pa.array(digest.view(np.int64), mask=size == 0),
+                    "sketch": sketches(of, shingles, np.ceil(np.log2(4 * np.maximum(size, 16))).astype(np.int64)),
+                    "small": sketches(of, shingles, np.full(count, SKETCH_BITS)),
                 })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, set long, sketch binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, set long, sketch binary, small binary")
 
 
 def shared_signatures(docs: DataFrame) -> DataFrame:
@@ -100,25 +106,30 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
     return signed.repartition("signature").sortWithinPartitions("signature", "set").mapInArrow(meet, "signature long, set long, firsts array<long>")
 
 
-def possible(sketch_a: np.ndarray, sketch_b: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether sets of sizes ``a`` and ``b`` may be similar.
+def possible(different: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sets of sizes ``a`` and ``b`` may be similar if their sketches differ in so many bits.
 
     Similar sets differ in at most (a + b) / 9 shingles, and each bit in which sketches
     differ stands for at least one of those.
     """
-    return 9 * np.bitwise_count(sketch_a ^ sketch_b).sum(1, dtype=np.int64) <= a + b
+    return 9 * different <= a + b
+
 
+def different_bits(x: bytes, y: bytes) -> int:
+    """Bits in which two sketches differ; the longer one is folded to the length of the other."""
+    a, b = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0) ^ a).sum())
 
-def possible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sketches allow a link."""
+
+def possible_pairs(pairs: DataFrame, sets: DataFrame, sketch: str) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sketches in column ``sketch`` allow a link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                sizes = [batch.column(c).to_numpy() for c in ("na", "nb")]
-                good = possible(stacked(batch.column("ra"), np.uint64), stacked(batch.column("rb"), np.uint64), *sizes)
-                yield batch.select(["a", "b"]).filter(pa.array(good))
+                different = np.array([different_bits(x, y) for x, y in zip(batch.column("ra").to_pylist(), batch.column("rb").to_pylist())])
+                yield batch.select(["a", "b"]).filter(pa.array(possible(different, *(batch.column(c).to_numpy() for c in ("na", "nb")))))
 
-    ends = sets.select("set", "n_shingles", "sketch")
+    ends = sets.select("set", "n_shingles", sketch)
     return pairs.join(ends.toDF("a", "na", "ra"), "a").join(ends.toDF("b", "nb", "rb"), "b").mapInArrow(run, "a long, b long")
 
 
@@ -130,7 +141,7 @@ def pairs_between_groups(shared: DataFrame, sets: DataFrame, labels: DataFrame)
 
     def compare(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         signature, member, size, label = (rows.column(c).to_numpy() for c in ("signature", "set", "n_shingles", "label"))
-        sketch = stacked(rows.column("sketch"), np.uint64)
+        small = stacked(rows.column("small"), np.uint64)
         end = np.searchsorted(signature, signature, side="right")
         at, apart = np.arange(len(signature)), 0
         while len(at):
@@ -139,20 +150,20 @@ def pairs_between_groups(shared: DataFrame, sets: DataFrame, labels: DataFrame)
             a, b = at, at + apart
             good = (label[a] != label[b]) & (5 * np.minimum(size[a], size[b]) >= 4 * np.maximum(size[a], size[b]))
             a, b = a[good], b[good]
-            good = possible(sketch[a], sketch[b], size[a], size[b])
+            good = possible(np.bitwise_count(small[a] ^ small[b]).sum(1, dtype=np.int64), size[a], size[b])
             if good.any():
                 yield pa.record_batch({"a": member[a[good]], "b": member[b[good]]})
 
     rows = shared.select("signature", "set").join(labels.toDF("set", "label"), "set", "left").withColumn("label", F.coalesce("label", "set"))
     # signatures whose sets are all in one group have nothing left to compare
     open_ones = rows.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("signature")
-    rows = rows.join(open_ones, "signature", "left_semi").join(sets.select("set", "n_shingles", "sketch"), "set")
+    rows = rows.join(open_ones, "signature", "left_semi").join(sets.select("set", "n_shingles", "small"), "set")
     return rows.repartition("signature").sortWithinPartitions("signature", "set").mapInArrow(run, "a long, b long").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def wanted_shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``set``, ``shingles`` and ``short`` form of the sets in ``pairs``, each read from one of its texts.
+    """``set`` and ``shingles`` of the sets in ``pairs``, each read from one of its texts.
 
     A bit map of fixed size keeps most other texts from being split into shingles; the
     join that follows is exact.
@@ -174,37 +185,27 @@ def wanted_shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataF
                 size, digest = set_numbers(of, shingles, part.stop - part.start)
                 rows = [(d, s) for d, s in zip(digest.view(np.int64).tolist(), np.split(shingles, np.cumsum(size)[:-1])) if len(s) and not (d in seen or seen.add(d))]
                 if rows:
-                    yield pa.record_batch({"set": pa.array([d for d, _ in rows]), "shingles": pa.array([s.tobytes() for _, s in rows], pa.binary()), "short": pa.array([short_form(s) for _, s in rows], pa.binary())})
+                    yield pa.record_batch({"set": pa.array([d for d, _ in rows]), "shingles": pa.array([s.tobytes() for _, s in rows], pa.binary())})
 
-    read = docs.select("text", spot.alias("spot")).mapInArrow(run, "set long, shingles binary, short binary")
+    read = docs.select("text", spot.alias("spot")).mapInArrow(run, "set long, shingles binary")
     return materialize(read.join(named.select("set"), "set", "left_semi").dropDuplicates(["set"]), "shingles")
 
 
-def short_form(shingles: np.ndarray) -> bytes:
-    """The size of a set and the distinct first 16 bits of its shingles, a quarter of its bytes or less."""
-    return np.uint32(len(shingles)).tobytes() + np.unique((shingles >> np.uint64(48)).astype(np.uint16)).tobytes()
-
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether the Jaccard similarity of two sets is at least 0.8."""
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= 80 * (len(x) + len(y) - both)
 
-def read_set(data: bytes, short: bool) -> tuple[int, np.ndarray]:
-    """Size of a set and its distinct numbers, from its short form or its shingles."""
-    return (int(np.frombuffer(data, np.uint32, 1)[0]), np.frombuffer(data, np.uint16, offset=4)) if short else (len(data) // 8, np.frombuffer(data, np.uint64))
 
+def true_pairs(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The pairs whose sets have a Jaccard similarity of at least 0.8.
 
-def similar(x: tuple[int, np.ndarray], y: tuple[int, np.ndarray]) -> bool:
-    """Whether the Jaccard similarity is, or by short forms may be, at least 0.8.
-
-    Of common shingles at most as many are hidden behind equal numbers as either set has
-    more shingles than numbers.
+    Sets that are paired with each other are cut into blocks, and all pairs between two
+    blocks meet in one place. So a set travels once for each block that it meets, not for
+    each of its pairs.
     """
-    hidden = min(x[0] - len(x[1]), y[0] - len(y[1]))
-    both = len(np.intersect1d(x[1], y[1], assume_unique=True)) + hidden
-    return 100 * both >= 80 * (x[0] + y[0] - both)
-
-
-def similar_where_met(met: DataFrame, sets: DataFrame, short: bool) -> DataFrame:
-    """The pairs (``meeting``, ``a``, ``b``) that are similar by ``sets`` (``set``, ``data``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        there: dict[int, tuple[int, np.ndarray]] = {}
+        there: dict[int, np.ndarray] = {}
         meeting = None
         for batch in batches:
             found = []
@@ -212,31 +213,20 @@ def similar_where_met(met: DataFrame, sets: DataFrame, short: bool) -> DataFrame
                 if at != meeting:
                     there, meeting = {}, at
                 if b is None:
-                    there[a] = read_set(data, short)
+                    there[a] = np.frombuffer(data, np.uint64)
                 elif similar(there[a], there[b]):
-                    found.append((at, a, b))
+                    found.append((a, b))
             if found:
-                yield pa.record_batch(dict(zip(("meeting", "a", "b"), map(pa.array, zip(*found)))))
-
-    members = met.select("meeting", F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set")
-    rows = members.select("meeting", F.col("set").alias("a"), F.lit(None).cast("long").alias("b"), "data").union(met.select("meeting", "a", "b", F.lit(None).cast("binary")))
-    return rows.repartition("meeting").sortWithinPartitions("meeting", F.col("b").asc_nulls_first()).mapInArrow(run, "meeting long, a long, b long")
-
-
-def true_pairs(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs whose sets have a Jaccard similarity of at least 0.8.
+                yield pa.record_batch(dict(zip(("a", "b"), map(pa.array, zip(*found)))))
 
-    Sets that are paired with each other are cut into blocks, and all pairs between two
-    blocks meet in one place. So a set travels once for each block that it meets, not for
-    each of its pairs. Short forms go first; only pairs that pass them need the sets.
-    """
     near = components(pairs)
     blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     placed = near.join(blocks, "component").select("node", "component", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
     met = pairs.join(placed.toDF("a", "component", "block_a"), "a").join(placed.select("node", "block").toDF("b", "block_b"), "b")
     met = materialize(met.select(F.xxhash64("component", F.least("block_a", "block_b"), F.greatest("block_a", "block_b")).alias("meeting"), "a", "b"), "meetings")
-    likely = materialize(similar_where_met(met, shingles.select("set", F.col("short").alias("data")), short=True), "likely-pairs")
-    return similar_where_met(likely, shingles.select("set", F.col("shingles").alias("data")), short=False).select("a", "b")
+    members = met.select("meeting", F.explode(F.array("a", "b")).alias("set")).distinct().join(shingles, "set")
+    rows = members.select("meeting", F.col("set").alias("a"), F.lit(None).cast("long").alias("b"), F.col("shingles").alias("data")).union(met.select("meeting", "a", "b", F.lit(None).cast("binary")))
+    return rows.repartition("meeting").sortWithinPartitions("meeting", F.col("b").asc_nulls_first()).mapInArrow(run, "a long, b long")
 
 
 def near_texts(docs: DataFrame) -> DataFrame:
@@ -249,14 +239,15 @@ def near_texts(docs: DataFrame) -> DataFrame:
     """
     known = materialize(text_sets(docs), "text-sets")
     sets = materialize(known.where("set is not null").groupBy("set").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "sets")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("small").alias("small")), "sets")
     shared = materialize(shared_signatures(docs), "shared-signatures")
 
     first_pairs = shared.select(F.explode("firsts").alias("first"), "set").where("first != set").select(
         F.least("first", "set").alias("a"), F.greatest("first", "set").alias("b")).distinct()
-    starts = materialize(possible_pairs(first_pairs, sets), "first-pairs")
+    starts = materialize(possible_pairs(possible_pairs(first_pairs, sets, "small"), sets, "sketch"), "first-pairs")
     links = materialize(true_pairs(starts, wanted_shingles(docs, sets, starts)), "links")
-    rest = materialize(pairs_between_groups(shared, sets, components(links)).join(starts, ["a", "b"], "left_anti"), "other-pairs")
+    others = pairs_between_groups(shared, sets, components(links)).join(starts, ["a", "b"], "left_anti")
+    rest = materialize(possible_pairs(others, sets, "sketch"), "other-pairs")
     links = materialize(links.union(true_pairs(rest, wanted_shingles(docs, sets, rest))), "all-links")
 
     labels = components(links)
