@@ -8,8 +8,8 @@ sets that meet under a signature are looked at:
 2. Pairs under a signature that are still in different groups follow. So a group of
    copies never yields all its pairs, and no link between groups is missed.
 
-A pair is first held against sketches, which bound the similarity from above: those of a
-fixed size under the signatures, then those that grow with the sets. What is left is held
+A pair is first held against sketches, which bound the similarity from above: small ones
+under the signatures, then larger ones that grow with the sets. What is left is held
 against the sets themselves.
 """
 
@@ -19,14 +19,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, functions as F
 
 from pairclass.llm.components import components
 from pairclass.llm.neighbour_graph import stacked, whole_keys
 from pairclass.llm.shingles import blocks, mixed, set_numbers, shingle_sets, signatures
 from pairclass.session import materialize
 
-#: Bits (as a power of two) of a set's small sketch and of the map of wanted sets.
+#: Most bits (as a power of two) of a set's small sketch, and bits of a map of wanted rows.
 SKETCH_BITS, MAP_BITS = 10, 24
 #: Sets of a block whose pairs are compared in one place.
 BLOCK_SETS = 256
@@ -60,11 +62,13 @@ def text_sets(docs: DataFrame) -> DataFrame:
                 of, shingles = shingle_sets(texts[part])
                 count = part.stop - part.start
                 size, digest = set_numbers(of, shingles, count)
+                # a sketch with less than half a bit for each shingle rules out nothing
+                small = sketches(of, shingles, np.ceil(np.log2(np.clip(size, 64, 1 << SKETCH_BITS))).astype(np.int64))
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(part.start, count), "n_shingles": pa.array(size),
                     "set": pa.array(digest.view(np.int64), mask=size == 0),
                     "sketch": sketches(of, shingles, np.ceil(np.log2(4 * np.maximum(size, 16))).astype(np.int64)),
-                    "small": sketches(of, shingles, np.full(count, SKETCH_BITS)),
+                    "small": pc.if_else(pa.array(size <= 2 << SKETCH_BITS), small, pa.scalar(b"", pa.binary())),
                 })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -117,6 +121,8 @@ def possible(different: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def different_bits(x: bytes, y: bytes) -> int:
     """Bits in which two sketches differ; the longer one is folded to the length of the other."""
+    if not x or not y:
+        return 0
     a, b = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
     return int(np.bitwise_count(np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0) ^ a).sum())
 
@@ -133,15 +139,68 @@ def possible_pairs(pairs: DataFrame, sets: DataFrame, sketch: str) -> DataFrame:
     return pairs.join(ends.toDF("a", "na", "ra"), "a").join(ends.toDF("b", "nb", "rb"), "b").mapInArrow(run, "a long, b long")
 
 
+def spot(column: str) -> Column:
+    """Place of a value in a map of marks."""
+    return F.shiftrightunsigned(F.xxhash64(column), 64 - MAP_BITS)
+
+
+def marks(rows: DataFrame, column: str) -> Broadcast:
+    """A bit map of fixed size in which the values of ``column`` are marked, and few others by chance."""
+    at = spot(column)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 32).cast("int"))
+    found = rows.groupBy(F.shiftright(at, 5).alias("word")).agg(F.bit_or(bit).alias("bits")).collect()
+    words = np.zeros(1 << MAP_BITS - 5, np.uint32)
+    words[[r.word for r in found]] = [r.bits for r in found]
+    return rows.sparkSession.sparkContext.broadcast(words)
+
+
+def marked(batch: pa.RecordBatch, words: np.ndarray) -> pa.RecordBatch:
+    """The rows whose ``spot`` is marked."""
+    at = batch.column("spot").to_numpy()
+    return batch.filter(pa.array((words[at >> 5] >> (at % 32).astype(np.uint32)) & 1 == 1))
+
+
+def sets_in(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Size and sketch of the sets in ``pairs``, and of few others, so that most sketches stay where they are."""
+    wanted = marks(pairs.select(F.explode(F.array("a", "b")).alias("set")), "set")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield marked(batch, wanted.value).select(["set", "n_shingles", "sketch"])
+
+    return sets.select("set", "n_shingles", "sketch", spot("set").alias("spot")).mapInArrow(run, "set long, n_shingles long, sketch binary")
+
+
+def folded(sketch: pa.Array) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """Length of each small sketch in words, and for each possible length all longer sketches folded to it."""
+    words, tables, width = pc.binary_length(sketch).to_numpy() // 8, {}, 1 << SKETCH_BITS - 6
+    table = np.zeros((len(sketch), 2 * width), np.uint64)
+    while width:
+        table = table[:, :width] ^ table[:, width:]
+        own = words == width
+        if own.any():
+            table[own] = stacked(sketch.filter(pa.array(own)), np.uint64)
+        tables[width] = table
+        width //= 2
+    return words, tables
+
+
 def pairs_between_groups(shared: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs under one signature that are in different groups and may be similar."""
+    def still_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_keys(batches, "signature"):
+            signature, label = rows.column("signature").to_numpy(), rows.column("label").to_numpy()
+            start = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
+            several = np.minimum.reduceat(label, start) != np.maximum.reduceat(label, start)
+            yield rows.filter(pa.array(np.repeat(several, np.diff(np.append(start, len(label))))))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_keys(batches, "signature"):
             yield from compare(rows)
 
     def compare(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         signature, member, size, label = (rows.column(c).to_numpy() for c in ("signature", "set", "n_shingles", "label"))
-        small = stacked(rows.column("small"), np.uint64)
+        words, tables = folded(rows.column("small"))
         end = np.searchsorted(signature, signature, side="right")
         at, apart = np.arange(len(signature)), 0
         while len(at):
@@ -150,14 +209,18 @@ def pairs_between_groups(shared: DataFrame, sets: DataFrame, labels: DataFrame)
             a, b = at, at + apart
             good = (label[a] != label[b]) & (5 * np.minimum(size[a], size[b]) >= 4 * np.maximum(size[a], size[b]))
             a, b = a[good], b[good]
-            good = possible(np.bitwise_count(small[a] ^ small[b]).sum(1, dtype=np.int64), size[a], size[b])
+            width, different = np.minimum(words[a], words[b]), np.zeros(len(a), np.int64)
+            for w in np.unique(width[width > 0]).tolist():
+                those = width == w
+                different[those] = np.bitwise_count(tables[w][a[those]] ^ tables[w][b[those]]).sum(1, dtype=np.int64)
+            good = possible(different, size[a], size[b])
             if good.any():
                 yield pa.record_batch({"a": member[a[good]], "b": member[b[good]]})
 
     rows = shared.select("signature", "set").join(labels.toDF("set", "label"), "set", "left").withColumn("label", F.coalesce("label", "set"))
     # signatures whose sets are all in one group have nothing left to compare
-    open_ones = rows.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("signature")
-    rows = rows.join(open_ones, "signature", "left_semi").join(sets.select("set", "n_shingles", "small"), "set")
+    rows = rows.select("signature", "set", "label").repartition("signature").sortWithinPartitions("signature")
+    rows = rows.mapInArrow(still_apart, "signature long, set long, label long").join(sets.select("set", "n_shingles", "small"), "set")
     return rows.repartition("signature").sortWithinPartitions("signature", "set").mapInArrow(run, "a long, b long").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -169,17 +232,12 @@ def wanted_shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataF
     join that follows is exact.
     """
     named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "doc_id"), "set")
-    spot = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - MAP_BITS)
-    marks = named.groupBy(F.shiftright(spot, 5).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 32).cast("int"))).alias("bits")).collect()
-    words = np.zeros(1 << MAP_BITS - 5, np.uint32)
-    words[[r.word for r in marks]] = [r.bits for r in marks]
-    marked = docs.sparkSession.sparkContext.broadcast(words)
+    wanted = marks(named, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            at = batch.column("spot").to_numpy()
-            texts = batch.filter(pa.array((marked.value[at >> 5] >> (at % 32).astype(np.uint32)) & 1 == 1)).column("text").to_pylist()
+            texts = marked(batch, wanted.value).column("text").to_pylist()
             for part in blocks(texts):
                 of, shingles = shingle_sets(texts[part])
                 size, digest = set_numbers(of, shingles, part.stop - part.start)
@@ -187,7 +245,7 @@ def wanted_shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataF
                 if rows:
                     yield pa.record_batch({"set": pa.array([d for d, _ in rows]), "shingles": pa.array([s.tobytes() for _, s in rows], pa.binary())})
 
-    read = docs.select("text", spot.alias("spot")).mapInArrow(run, "set long, shingles binary")
+    read = docs.select("text", spot("doc_id").alias("spot")).mapInArrow(run, "set long, shingles binary")
     return materialize(read.join(named.select("set"), "set", "left_semi").dropDuplicates(["set"]), "shingles")
 
 
@@ -244,10 +302,12 @@ def near_texts(docs: DataFrame) -> DataFrame:
 
     first_pairs = shared.select(F.explode("firsts").alias("first"), "set").where("first != set").select(
         F.least("first", "set").alias("a"), F.greatest("first", "set").alias("b")).distinct()
-    starts = materialize(possible_pairs(possible_pairs(first_pairs, sets, "small"), sets, "sketch"), "first-pairs")
+    first_pairs = materialize(possible_pairs(first_pairs, sets, "small"), "first-candidates")
+    starts = materialize(possible_pairs(first_pairs, sets_in(first_pairs, sets), "sketch"), "first-pairs")
     links = materialize(true_pairs(starts, wanted_shingles(docs, sets, starts)), "links")
     others = pairs_between_groups(shared, sets, components(links)).join(starts, ["a", "b"], "left_anti")
-    rest = materialize(possible_pairs(others, sets, "sketch"), "other-pairs")
+    others = materialize(others, "other-candidates")
+    rest = materialize(possible_pairs(others, sets_in(others, sets), "sketch"), "other-pairs")
     links = materialize(links.union(true_pairs(rest, wanted_shingles(docs, sets, rest))), "all-links")
 
     labels = components(links)
