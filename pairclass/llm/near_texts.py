@@ -63,7 +63,7 @@ def text_sets(docs: DataFrame) -> DataFrame:
                 count = part.stop - part.start
                 size, digest = set_numbers(of, shingles, count)
                 # a sketch with less than half a bit for each shingle rules out nothing
-                small = sketches(of, shingles, np.ceil(np.log2(np.clip(size, 64, 1 << SKETCH_BITS))).astype(np.int64))
+                small = sketches(of, shingles, np.ceil(np.log2(np.clip(4 * size, 64, 1 << SKETCH_BITS))).astype(np.int64))
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(part.start, count), "n_shingles": pa.array(size),
                     "set": pa.array(digest.view(np.int64), mask=size == 0),
