@@ -35,9 +35,7 @@ def roc_auc(df: DataFrame, score: str, label: str = "label", groups: Sequence[st
     should be removed by the caller.
     """
     groups = list(groups)
-    # staged once: the bucket cut points and the running sums both read it
-    counts = materialize(_score_counts(df, groups, score, label), "score_counts")
-    return auc_from_counts(counts, score, groups)
+    return auc_from_counts(_score_counts(df, groups, score, label), score, groups)
 
 
 def auc_from_counts(counts: DataFrame, score: str, groups: Sequence[str] = ()) -> DataFrame:

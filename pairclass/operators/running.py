@@ -2,11 +2,11 @@
 
 A window ``partitionBy(group).orderBy(key)`` sends every row of a group to a
 single task; when one group holds a third of the data that task becomes the
-whole job. Instead the key range is cut into buckets at approximate
-quantiles of the key, so a large group spreads over many buckets. Each
-(group, bucket) computes local running sums with a window; a small table of
-bucket totals (at most groups x buckets rows) gives each bucket's offset,
-which is joined back. Everything stays in built-in expressions.
+whole job. Instead the rows are range-partitioned by group and key, and the
+number of its partition is a row's bucket, so a large group spreads over many
+buckets. Each (group, bucket) computes local running sums with a window; a
+small table of bucket totals (at most groups + buckets rows) gives each
+bucket's offset, which is joined back.
 """
 
 from __future__ import annotations
@@ -16,16 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_bucket"
-
+from pairclass.session import materialize
 
-def key_buckets(df: DataFrame, key: str, buckets: int, accuracy: int = 10000) -> list:
-    """Approximate quantile cut points of ``key``: at most buckets - 1 distinct values."""
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(key, probs, accuracy).alias("q")).first()["q"]
-    return sorted(set(c for c in (cuts or []) if c is not None))
+_BUCKET = "_bucket"
 
 
 def running_sums(df: DataFrame, groups: Sequence[str], key: str, values: Sequence[str],
@@ -37,18 +30,14 @@ def running_sums(df: DataFrame, groups: Sequence[str], key: str, values: Sequenc
     """
     groups, values = list(groups), list(values)
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = key_buckets(df, key, n)
-    k = F.col(key)
-    bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < k)) if cuts else F.lit(0)
-    if descending:
-        bucket = F.lit(len(cuts)) - bucket
-    with_bucket = df.withColumn(_BUCKET, bucket.cast("int"))
-    order = k.desc() if descending else k.asc()
-    local_w = Window.partitionBy(*groups, _BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    # stored, because a partition number only holds for the run that dealt the rows out
+    dealt = df.repartitionByRange(n, *groups, key).withColumn(_BUCKET, F.spark_partition_id())
+    with_bucket = materialize(dealt, "running_sums")
+    towards = F.desc if descending else F.asc
+    local_w = Window.partitionBy(*groups, _BUCKET).orderBy(towards(key)).rowsBetween(Window.unboundedPreceding, 0)
     local = with_bucket.select("*", *[F.sum(v).over(local_w).alias(f"_local_{v}") for v in values])
     totals = with_bucket.groupBy(*groups, _BUCKET).agg(*[F.sum(v).alias(f"_total_{v}") for v in values])
-    # bucket totals: one row per (group, bucket), small next to the data
-    before = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*groups).orderBy(towards(_BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *groups, _BUCKET,
         *[F.coalesce(F.sum(f"_total_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values],

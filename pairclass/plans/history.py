@@ -23,9 +23,10 @@ from pairclass.sources import tables
 _LOG = "load_day DATE, n_inserted BIGINT, n_updated BIGINT, n_unchanged BIGINT, n_pairs BIGINT"
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_log(spark: SparkSession, path: str, steps: list[int]) -> DataFrame | None:
+    """The log of the steps whose merge was committed; a step that stopped before that is applied again."""
     try:
-        return spark.read.parquet(f"{path}/day_log").drop("step")
+        return spark.read.parquet(f"{path}/day_log").where(F.col("step").isin(steps)).drop("step")
     except AnalysisException:
         return None
 
@@ -63,7 +64,7 @@ def replay_days(spark: SparkSession, deliveries: DataFrame, path: str, days_per_
         )
         log.write.mode("overwrite").parquet(f"{path}/day_log/step={step}")
         table.upsert(rows.drop("load_day"), step=step)
-    got = _read_log(spark, path)
+    got = _read_log(spark, path, table.committed())
     if got is None:
         return spark.createDataFrame([], _LOG)
     return got.select(*[c.split(" ")[0] for c in _LOG.split(", ")])

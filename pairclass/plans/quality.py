@@ -18,6 +18,7 @@ from pairclass.fields import AMINO_ACIDS, KIND, PAIR_KEY, SECONDARY_STRUCTURE, T
 from pairclass.functions.keys import hours_between, utc_day
 from pairclass.functions.parse import parse_as, parse_int, parse_real, strip_blanks
 from pairclass.operators import current as cur_ops
+from pairclass.session import work_path
 from pairclass.sources import tables
 from pairclass.sources.header import Field, load_fields
 
@@ -98,19 +99,27 @@ def bad_cells(pair_rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     Exact repeats give one result. Reasons, first applying: null, blank,
     not_number, not_in_set, out_of_range; ``raw`` is the cell as delivered.
     """
-    rows = _with_parsed(cur_ops.distinct_deliveries(pair_rows), fields)
+    rows = _with_parsed(pair_rows, fields)
     cells = [
         F.struct(F.lit(f.column).alias("column_name"), F.col(f.column).alias("raw"), _cell_reason(f).alias("reason"))
         for f in fields
     ]
     out = _unpivot(rows, [PAIR_KEY, "loaded_at"], cells)
-    return out.where(F.col("reason").isNotNull())
+    # repeats are folded among the bad cells, so no whole record is shuffled
+    return out.where(F.col("reason").isNotNull()).distinct()
 
 
-def validate_pair_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Bad cells of the pair records against the header's declared types and ranges."""
+def validate_pair_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Check the pair records against the header's declared types and ranges; return the bad cells.
+
+    Writes three tables under ``out`` (default: a new work folder): ``clean`` records,
+    ``quarantine`` with the bad cells, and ``counts`` with one row of both tables' counts.
+    """
     fields = load_fields(tables.header_lines(spark, root))
-    return bad_cells(tables.pair_rows(spark, root), fields)
+    out = out or work_path(spark, "validated_pairs")
+    counts = quarantine(tables.pair_rows(spark, root), fields, f"{out}/clean", f"{out}/quarantine")
+    spark.range(1).select(*[F.lit(n).cast("bigint").alias(c) for c, n in counts.items()]).write.parquet(f"{out}/counts")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def quarantine(pair_rows: DataFrame, fields: Sequence[Field], clean_path: str, bad_path: str) -> dict:
@@ -118,11 +127,11 @@ def quarantine(pair_rows: DataFrame, fields: Sequence[Field], clean_path: str, b
 
     Both are Parquet folders that must not exist yet. Returns the row counts.
     """
-    rows = _with_parsed(cur_ops.distinct_deliveries(pair_rows), fields)
+    rows = _with_parsed(pair_rows, fields)
     any_bad = F.lit(False)
     for f in fields:
         any_bad = any_bad | _cell_reason(f).isNotNull()
-    clean = rows.where(~any_bad).select(*pair_rows.columns)
+    clean = cur_ops.distinct_deliveries(rows.where(~any_bad).select(*pair_rows.columns))
     clean.write.mode("errorifexists").parquet(clean_path)
     bad_cells(pair_rows, fields).write.mode("errorifexists").parquet(bad_path)
     spark = pair_rows.sparkSession

@@ -230,6 +230,16 @@ def test_quarantine_splits_clean_rows_from_bad_cells(spark, scratch):
     assert spark.read.parquet(f"{scratch}/clean").columns == rows.columns
 
 
+def test_validation_writes_clean_rows_bad_cells_and_counts(spark, scratch):
+    root = data_dir("sf0.001")
+    bad = quality.validate_pair_rows(spark, root, f"{scratch}/out")
+    counts = spark.read.parquet(f"{scratch}/out/counts").first()
+    assert counts.quarantined_cells == bad.count() > 0
+    assert counts.clean_rows == spark.read.parquet(f"{scratch}/out/clean").count() > 0
+    clean = spark.read.parquet(f"{scratch}/out/clean")
+    assert clean.join(bad, ["pair_id", "loaded_at"]).isEmpty()
+
+
 def test_stream_auc_over_several_batches_matches_batch_auc(spark, scratch):
     root = data_dir("sf0.01")
     scores = spark.read.parquet(f"{root}/submitted_scores.parquet")
