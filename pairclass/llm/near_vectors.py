@@ -1,9 +1,10 @@
 """Near-duplicate embeddings: link vectors of high cosine and group what is linked.
 
-The neighbour graph finds links between groups of vectors. A list that is full of
-links may miss some, so the lists of all grouped vectors are then enlarged to their
-whole group: every vector is compared with its group, block by block. Only counts
-leave the tasks, never the pairs.
+The neighbour graph finds links between vectors. A list that is full of links may miss
+some. Those that lead to another group are searched for among the vectors with full
+lists, leaving out each one's own group, until no groups are left to join. Those inside
+a group need no list: every vector is compared with its whole group, block by block.
+Only counts leave the tasks, never the pairs.
 """
 
 from __future__ import annotations
@@ -41,6 +42,31 @@ def true_links(edges: DataFrame, vectors: DataFrame, least_cosine: float) -> Dat
     return both.mapInArrow(run, "a long, b long")
 
 
+def linked_groups(vectors: DataFrame, least_cosine: float, k: int = 12) -> DataFrame:
+    """The group (``component``, its smallest node) of every ``node`` that has a link.
+
+    A link that is on neither end's list has two ends whose lists are full. So only such
+    nodes are searched again, for links to other groups. Each search joins every group
+    that still has such a link to another one, so few searches are needed.
+    """
+    # 2 - 2 cosine is the squared distance of unit vectors; the margin covers the short codes
+    within = 2 - 2 * least_cosine + 0.02
+    edges = neighbour_graph(vectors, k=k, within=within, projections=6, recall=0.995)
+    near = edges.where(F.col("far") <= within)
+    links = materialize(true_links(near, vectors, least_cosine), "links")
+    full = vectors.join(near.groupBy(F.col("src").alias("node")).count().where(F.col("count") >= k), "node").select("node", "code")
+    while True:
+        labels = materialize(components(links), "components")
+        apart = materialize(full.join(labels, "node", "left").select("node", "code", F.coalesce("component", "node").alias("part")), "full-lists")
+        if apart.select("part").distinct().limit(2).count() < 2:
+            return labels
+        between = neighbour_graph(apart, k=k, within=within, projections=6, recall=0.995, sample=2000, paths=edges)
+        found = materialize(true_links(between.where(F.col("far") <= within), vectors, least_cosine), "links")
+        if found.isEmpty():
+            return labels
+        links = links.union(found)
+
+
 def link_counts(members: DataFrame, least_cosine: float) -> DataFrame:
     """Links of each member (component, node, copies, vector) within its component: ``node``, ``n``."""
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -72,10 +98,7 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     they occur.
     """
     vectors = usable_vectors(rows, id_column, vector_column, unit=True)
-    # 2 - 2 cosine is the squared distance of unit vectors; the margin covers the short codes
-    edges = neighbour_graph(vectors, k=12, within=2 - 2 * least_cosine + 0.02, projections=6, recall=0.995)
-    links = true_links(edges.where(F.col("far") <= 2 - 2 * least_cosine + 0.02), vectors, least_cosine)
-    labels = materialize(components(links), "components")
+    labels = linked_groups(vectors, least_cosine)
     counts = link_counts(labels.join(vectors, "node").select("component", "node", "copies", "vector"), least_cosine)
     known = vectors.join(labels, "node", "left").join(counts, "node", "left").where("component is not null or copies > 1").select(
         "vector", F.coalesce("component", "node").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))

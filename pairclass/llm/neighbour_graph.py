@@ -75,18 +75,17 @@ def lengthened(codes: pa.Array) -> np.ndarray:
 
 def squared_distances(x: np.ndarray) -> np.ndarray:
     own = np.einsum("ij,ij->i", x, x)
-    far = own[:, None] + own[None, :] - 2 * (x @ x.T)
-    np.fill_diagonal(far, np.inf)
-    return far
+    return own[:, None] + own[None, :] - 2 * (x @ x.T)
 
 
-def nearer(nodes: np.ndarray, codes: pa.Array, worst: np.ndarray, k: int, within: float) -> tuple[np.ndarray, ...]:
-    """Up to ``k`` candidates of each node that are nearer than its ``worst``.
+def nearer(nodes: np.ndarray, parts: np.ndarray, codes: pa.Array, worst: np.ndarray, k: int, within: float) -> tuple[np.ndarray, ...]:
+    """Up to ``k`` candidates of each node, all of other parts, that are nearer than its ``worst``.
 
     A list may be full of links (pairs within ``within``) and still miss one that
     holds a group together. So a node with a full list also gets its lowest-numbered link.
     """
     far = squared_distances(lengthened(codes))
+    far[parts[:, None] == parts[None, :]] = np.inf
     keep = min(k, len(nodes) - 1)
     nearest = np.argpartition(far, keep - 1, axis=1)[:, :keep]
     rows = np.repeat(np.arange(len(nodes)), keep)
@@ -148,12 +147,12 @@ def whole_keys(batches: Iterator[pa.RecordBatch], key: str, least: int = 20_000)
 
 
 def compared(rows: DataFrame, key: str, k: int, within: float, most: int | None = None) -> DataFrame:
-    """New edges among the rows (node, code, worst) of each group."""
+    """New edges among the rows (node, part, code, worst) of each group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
         for group in groups(batches, key, most):
             if group.num_rows > 1:
-                found.append(nearer(group.column("node").to_numpy(), group.column("code"), group.column("worst").to_numpy(zero_copy_only=False), k, within))
+                found.append(nearer(group.column("node").to_numpy(), group.column("part").to_numpy(), group.column("code"), group.column("worst").to_numpy(zero_copy_only=False), k, within))
                 held += len(found[-1][0])
             if held > 200_000:
                 yield pa.record_batch(dict(zip(("src", "dst", "far"), map(pa.array, map(np.concatenate, zip(*found))))))
@@ -175,15 +174,20 @@ def projected(nodes: DataFrame, projections: int, seed: int, bits: int = 32) ->
                     signs = (vectors @ planes[i] > 0) @ (1 << np.arange(bits, dtype=np.int64))
                     yield pa.record_batch([*batch.columns, pa.array(signs + (i << bits))], names=[*batch.schema.names, "spot"])
 
-    return nodes.mapInArrow(run, "node long, code binary, worst float, spot long")
+    return nodes.mapInArrow(run, "node long, part long, code binary, worst float, spot long")
 
 
-def joined_neighbours(edges: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
-    """For each node its neighbours, and as many nodes that have it as neighbour, with their codes."""
+def around(edges: DataFrame, k: int) -> DataFrame:
+    """For each node (``middle``) its neighbours, and up to ``k`` nodes that have it as neighbour (``node``)."""
     back = Window.partitionBy("dst").orderBy("far", "src")
     reverse = edges.withColumn("place", F.row_number().over(back)).where(F.col("place") <= k)
-    members = edges.select(F.col("src").alias("middle"), F.col("dst").alias("node")).union(reverse.select("dst", "src")).distinct()
-    return members.join(nodes, "node").repartition("middle").sortWithinPartitions("middle").select("node", "code", "worst", "middle")
+    return edges.select(F.col("src").alias("middle"), F.col("dst").alias("node")).union(reverse.select("dst", "src"))
+
+
+def joined_neighbours(edges: DataFrame, nodes: DataFrame, k: int, paths: DataFrame | None) -> DataFrame:
+    """What is ``around`` each node in ``edges`` and ``paths``, with the codes."""
+    members = around(edges, k) if paths is None else around(edges, k).union(around(paths, k))
+    return members.distinct().join(nodes, "node").repartition("middle").sortWithinPartitions("middle").select("node", "part", "code", "worst", "middle")
 
 
 def merged(edges: DataFrame, k: int, within: float) -> DataFrame:
@@ -198,8 +202,9 @@ def merged(edges: DataFrame, k: int, within: float) -> DataFrame:
 
 def audited(nodes: DataFrame, k: int, within: float, sample: int) -> Callable[[DataFrame], float]:
     """A function that gives the recall of a graph on ``sample`` nodes, those with the smallest hash."""
-    chosen = nodes.select("node", "code").orderBy(F.xxhash64("node"), "node").limit(sample).collect()
+    chosen = nodes.orderBy(F.xxhash64("node"), "node").limit(sample).collect()
     asked = np.array([r.node for r in chosen], np.int64)
+    parts = np.array([r.part for r in chosen], np.int64)
     codes = [bytes(r.code) for r in chosen]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +213,7 @@ def audited(nodes: DataFrame, k: int, within: float, sample: int) -> Callable[[D
             if batch.num_rows:
                 there, vectors = batch.column("node").to_numpy(), lengthened(batch.column("code"))
                 far = (wanted**2).sum(1)[:, None] + (vectors**2).sum(1)[None, :] - 2 * wanted @ vectors.T
-                far[asked[:, None] == there[None, :]] = np.inf
+                far[parts[:, None] == batch.column("part").to_numpy()[None, :]] = np.inf
                 keep = min(k, len(there))
                 columns = np.argpartition(far, keep - 1, axis=1)[:, :keep].ravel()
                 rows = np.repeat(np.arange(len(asked)), keep)
@@ -216,7 +221,7 @@ def audited(nodes: DataFrame, k: int, within: float, sample: int) -> Callable[[D
                 rows, columns = rows[good], columns[good]
                 yield pa.record_batch({"src": pa.array(asked[rows]), "dst": pa.array(there[columns]), "far": pa.array(far[rows, columns].astype(np.float32))})
 
-    found = nodes.select("node", "code").mapInArrow(run, EDGES) if chosen else nodes.sparkSession.createDataFrame([], EDGES)
+    found = nodes.mapInArrow(run, EDGES) if chosen else nodes.sparkSession.createDataFrame([], EDGES)
     best = Window.partitionBy("src").orderBy("far", "dst")
     truth = {(r.src, r.dst) for r in found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).collect()}
 
@@ -228,24 +233,29 @@ def audited(nodes: DataFrame, k: int, within: float, sample: int) -> Callable[[D
 
 
 def neighbour_graph(vectors: DataFrame, k: int = 20, within: float = 0.0, projections: int = 8, recall: float = 0.95,
-                    least_rounds: int = 2, most_rounds: int = 8, audit_k: int = 10, sample: int = 500) -> DataFrame:
+                    least_rounds: int = 2, most_rounds: int = 8, audit_k: int = 10, sample: int = 500,
+                    paths: DataFrame | None = None) -> DataFrame:
     """Edges ``src``, ``dst``, ``far`` (squared distance of the codes) to each node's nearest ``k`` or so.
 
     ``vectors`` is a stored table from ``usable_vectors``. With ``within`` above 0 only
     pairs at most so far apart matter: the audit looks at them alone, and nodes whose
     lists are full of them get a further link (see ``nearer``).
+
+    If ``vectors`` has a column ``part``, only nodes of different parts become neighbours.
+    ``paths`` are then edges within the parts: a neighbour in another part leads over them
+    to the nodes beside it.
     """
-    nodes = vectors.select("node", "code")
+    nodes = vectors.select("node", F.col("part" if "part" in vectors.columns else "node").alias("part"), "code")
     measure = audited(nodes, audit_k, within, sample)
     edges = nodes.sparkSession.createDataFrame([], EDGES)
     for turn in range(most_rounds):
         worst = edges.groupBy(F.col("src").alias("node")).agg(F.max("far").alias("worst"), F.count("*").alias("n"))
         unknown = F.lit(float("inf")).cast("float")
-        known = materialize(nodes.join(worst, "node", "left").select("node", "code", F.when(F.col("n") >= k, F.col("worst")).otherwise(unknown).alias("worst")), "nodes")
+        known = materialize(nodes.join(worst, "node", "left").select("node", "part", "code", F.when(F.col("n") >= k, F.col("worst")).otherwise(unknown).alias("worst")), "nodes")
         order = projected(known, projections, turn).repartitionByRange("spot", "node").sortWithinPartitions("spot", "node")
         found = compared(order, "spot", k, within, STRETCH)
         if turn:
-            found = found.union(compared(joined_neighbours(edges, known, k), "middle", k, within))
+            found = found.union(compared(joined_neighbours(edges, known, k, paths), "middle", k, within))
         edges = materialize(merged(edges.union(found), k, within), "neighbours")
         if turn + 1 >= least_rounds and measure(edges) >= recall:
             break

@@ -44,6 +44,17 @@ def test_near_vectors_equal_brute_force(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(300, 305))
 
 
+def test_one_link_joins_two_dense_groups(spark):
+    pick = np.random.default_rng(3)
+    # odd ids point to 0 degrees and even ones to 30; only 3 and 4 are near enough to be linked across
+    angles = np.radians([{3: 3, 4: 27}.get(i, 30 * (i % 2 == 0)) for i in range(1, 61)])
+    rows = np.column_stack((np.cos(angles), np.sin(angles), pick.normal(0, 0.001, (60, 6))))
+    table = spark.createDataFrame([(i + 1, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in near_vectors.near_vectors(table).collect()}
+    assert {r.component_id for r in found.values()} == {1} and [i for i, r in found.items() if r.kept] == [1]
+    assert {i: r.n_links for i, r in found.items()} == {i: 29 + (i in (3, 4)) for i in range(1, 61)}
+
+
 def test_search_finds_the_nearest(spark):
     rows = vectors()
     table = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
