@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from pairclass.session import materialize
 
-#: Lines by which mail programs introduce a quotation.
+#: Lines by which mail programs introduce a quotation, if one follows.
 ATTRIBUTION = r"(?i)^\s*\S.*\bwrote:\s*$"
 #: Stretches of the message order in which the latest earlier passage is looked up.
 STRETCHES = 256
@@ -27,7 +27,9 @@ def passages(messages: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("message_id").orderBy("line")
     blank = F.col("words") == ""
     breaks = (F.lag("level", 1, -1).over(in_order) != F.col("level")) | blank
-    line = line.withColumn("passage", F.sum(breaks.cast("int")).over(in_order)).where((F.col("words") != "") & ~((F.col("level") == 0) & F.col("words").rlike(ATTRIBUTION)))
+    line = line.withColumn("passage", F.sum(breaks.cast("int")).over(in_order)).where(F.col("words") != "")
+    introduces = F.col("words").rlike(ATTRIBUTION) & (F.lead("level", 1, 0).over(in_order) > F.col("level"))
+    line = line.withColumn("introduces", introduces).where("not introduces")
     found = line.groupBy("message_id", "passage", "level").agg(F.sort_array(F.collect_list(F.struct("line", "words"))).alias("lines"))
     written = F.array_join("lines.words", "\n")
     normal = F.regexp_replace(F.lower(written), r"\s+", " ")

@@ -86,3 +86,11 @@ def test_replies_follow_what_they_quote(spark):
     assert {i: (r.parent_id, r.conversation_id, r.depth) for i, r in found.items()} == {
         1: (None, 1, 0), 2: (1, 1, 1), 3: (2, 1, 2), 4: (None, 4, 0), 5: (None, 5, 0), 6: (None, 6, 0), 7: (6, 6, 1)}
     assert found[2].text == "Yes." and found[3].text == "Good." and found[5].text == ""
+
+
+def test_own_lines_that_end_like_an_attribution_stay(spark):
+    # mail made up for the test
+    mails = [(1, "This is what Darwin wrote:\nThere is grandeur in this view of life."),
+             (2, "Ann wrote:\n\n> This is what Darwin wrote:\n> There is grandeur in this view of life.\n\nWhere?")]
+    found = {r.message_id: r for r in quotes.linked_conversations(spark.createDataFrame(mails, "message_id long, text string")).collect()}
+    assert found[1].text == mails[0][1] and (found[2].parent_id, found[2].text) == (1, "Where?")
