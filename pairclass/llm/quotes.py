@@ -2,8 +2,9 @@
 
 A message is cut into passages: lines of one quote level, broken by blank lines. A
 passage quoted at the first level names the parent: the latest earlier message that has
-the same passage as its own words, in whatever case and spacing. Messages then follow
-their parents up to the first message of the conversation.
+the same passage as its own words, in whatever case and spacing. Replies often quote only
+part of a passage, so where no whole one is found, its lines and sentences are looked
+up. Messages then follow their parents up to the first message of the conversation.
 """
 
 from __future__ import annotations
@@ -36,8 +37,32 @@ def passages(messages: DataFrame) -> DataFrame:
     return found.select("message_id", "level", F.col("lines")[0]["line"].alias("first"), written.alias("words"), F.xxhash64(normal).alias("hash"))
 
 
+def pieces(passages: DataFrame) -> DataFrame:
+    """The lines (``kind`` 0) and the sentences (1) of each passage: ``message_id``, ``first``, ``kind``, ``length``, ``hash``."""
+    normal = lambda text: F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+    kinds = F.array(F.transform(F.split("words", "\n"), normal), F.split(normal(F.col("words")), r"(?<=[.!?]) "))
+    each = passages.select("message_id", "first", F.posexplode(kinds).alias("kind", "parts")).select("message_id", "first", "kind", F.explode("parts").alias("part"))
+    return each.select("message_id", "first", "kind", F.length("part").alias("length"), F.xxhash64("part").alias("hash"))
+
+
+def parents_by_pieces(quoted: DataFrame, own: DataFrame) -> DataFrame:
+    """``message_id`` and ``parent_id`` of messages that quote parts of earlier passages.
+
+    At least half of a quoted passage must be found, so that a greeting that many messages
+    share links nothing. The longest piece found names the parent.
+    """
+    asked = materialize(pieces(quoted), "quoted-pieces")
+    known = pieces(own).select("message_id", "hash").join(asked.select("hash").distinct(), "hash", "left_semi").distinct()
+    found = latest_earlier(asked.select("message_id", "hash", F.struct("first", "kind", "length").alias("quote")), materialize(known, "own-pieces"))
+    there = F.col("source").isNotNull()
+    by_passage = found.groupBy("message_id", "quote.first", "quote.kind").agg(
+        F.sum("quote.length").alias("total"), F.sum(F.when(there, F.col("quote.length"))).alias("known"),
+        F.max(F.when(there, F.struct("quote.length", "source"))).alias("best"))
+    return by_passage.where("2 * known >= total").groupBy("message_id").agg(F.max("best")["source"].alias("parent_id"))
+
+
 def latest_earlier(quoted: DataFrame, own: DataFrame) -> DataFrame:
-    """Add ``source``: the largest ``message_id`` below the quoting one that has ``hash`` among its own passages.
+    """``message_id`` and ``quote`` of each row of ``quoted``, and ``source``: the largest ``message_id`` below the quoting one that has ``hash`` among its own passages.
 
     The order of messages is cut into stretches, so a passage that very many messages
     share is looked up in many tasks.
@@ -45,14 +70,14 @@ def latest_earlier(quoted: DataFrame, own: DataFrame) -> DataFrame:
     limits = own.agg(F.min("message_id").alias("low"), F.max("message_id").alias("high")).first()
     width = max(((limits["high"] or 0) - (limits["low"] or 0)) // STRETCHES + 1, 1)
     stretch: Column = F.floor(F.col("message_id") / width)
-    both = own.select("hash", "message_id", F.col("message_id").alias("source"), F.lit(None).cast("int").alias("first"), F.lit(0).alias("length")).union(
-        quoted.select("hash", "message_id", F.lit(None).cast("long"), "first", F.length("words")))
+    both = own.select("hash", "message_id", F.col("message_id").alias("source"), F.lit(None).cast(quoted.schema["quote"].dataType).alias("quote")).union(
+        quoted.select("hash", "message_id", F.lit(None).cast("long"), "quote"))
     both = both.withColumn("stretch", stretch)
     before = Window.partitionBy("hash").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = both.groupBy("hash", "stretch").agg(F.max("source").alias("source")).select("hash", "stretch", F.max("source").over(before).alias("carried"))
     near = Window.partitionBy("hash", "stretch").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
-    found = both.withColumn("near", F.max("source").over(near)).where("first is not null").join(carried, ["hash", "stretch"])
-    return found.select("message_id", "first", "length", F.coalesce("near", "carried").alias("source"))
+    found = both.withColumn("near", F.max("source").over(near)).where("quote is not null").join(carried, ["hash", "stretch"])
+    return found.select("message_id", "quote", F.coalesce("near", "carried").alias("source"))
 
 
 def follow_parents(parents: DataFrame) -> DataFrame:
@@ -77,14 +102,16 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
     ``conversation_id`` (its first message), ``depth`` (replies above the message),
     ``message_id``, ``parent_id`` and ``text`` without quotations. Sorted by the first
     three, every reply follows what it answers. Of several quoted passages the longest
-    with a source names the parent. Messages that quote nothing known begin a conversation;
+    with a source names the parent; without any, the longest line or sentence. Messages that quote nothing known begin a conversation;
     null texts are empty. Rows without an id are left out, and of rows that repeat an id the
     smallest text stays. Other columns are ignored.
     """
     messages = messages.where("message_id is not null").groupBy(F.col("message_id").cast("long").alias("message_id")).agg(F.min("text").alias("text"))
     found = materialize(passages(messages), "passages")
-    sources = latest_earlier(found.where("level = 1"), found.where("level = 0")).where("source is not null")
-    parents = sources.groupBy("message_id").agg(F.max(F.struct("length", "source"))["source"].alias("parent_id"))
+    quoted, said = found.where("level = 1"), found.where("level = 0")
+    sources = latest_earlier(quoted.select("message_id", "hash", F.struct(F.length("words").alias("length")).alias("quote")), said).where("source is not null")
+    parents = materialize(sources.groupBy("message_id").agg(F.max(F.struct("quote.length", "source"))["source"].alias("parent_id")), "parents")
+    parents = parents.union(parents_by_pieces(quoted.join(parents, "message_id", "left_anti"), said))
     own = found.where("level = 0").groupBy("message_id").agg(F.array_join(F.sort_array(F.collect_list(F.struct("first", "words")))["words"], "\n\n").alias("text"))
     named = materialize(messages.select("message_id").join(parents, "message_id", "left").join(own, "message_id", "left"), "replies")
     placed = follow_parents(named.select("message_id", "parent_id"))

@@ -94,3 +94,13 @@ def test_own_lines_that_end_like_an_attribution_stay(spark):
              (2, "Ann wrote:\n\n> This is what Darwin wrote:\n> There is grandeur in this view of life.\n\nWhere?")]
     found = {r.message_id: r for r in quotes.linked_conversations(spark.createDataFrame(mails, "message_id long, text string")).collect()}
     assert found[1].text == mails[0][1] and (found[2].parent_id, found[2].text) == (1, "Where?")
+
+
+def test_replies_that_quote_part_of_a_paragraph_are_linked(spark):
+    # mail made up for the test
+    mails = [
+        (1, "Hi all,\nthe pump on deck two leaks again. It needs a new seal\nbefore Friday. Who has the key to the store?"), (2, "Hi all,\nlunch is at noon."),
+        (3, "> the pump on deck two leaks again. It needs a new seal\nI have one."), (4, "> Who has the key\n> to the store?\nMe."),
+        (5, "> Hi all,\n> the meeting of the board is moved to Monday.\nFine."), (6, "> I have one.\nGreat.")]
+    found = {r.message_id: r.parent_id for r in quotes.linked_conversations(spark.createDataFrame(mails, "message_id long, text string")).collect()}
+    assert found == {1: None, 2: None, 3: 1, 4: 1, 5: None, 6: 3}
