@@ -4,7 +4,9 @@ A text becomes a vector of letter n-gram counts (one to three bytes of the
 lower-cased text, hashed to a fixed number of slots), weighted by the inverse
 document frequency and scaled to length one. Each language has a few centroids,
 so one language may hold unlike kinds of text. A text gets the language of the
-centroid with the largest cosine and is rejected when even that one is far.
+centroid with the largest cosine and is rejected when it is farther from it than
+nearly all texts the centroid was learned from, cut to a like length: short texts
+are farther from their centroid than long ones.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
 SLOTS = 4096
+#: Lengths, in characters, to which learned texts are cut to see how far texts of such a length may be.
+LENGTHS = 2 ** np.arange(3, 13)
 #: Language of texts that hold no letter.
 UNDETERMINED = "und"
 _HAS_LETTER = regex.compile(r"\p{L}").search
@@ -40,12 +44,16 @@ def letter_counts(text: str | None) -> np.ndarray:
 
 @dataclass
 class Centroids:
-    """A fitted model: slot weights, one unit vector per centroid, and the language of each."""
+    """A fitted model: slot weights, one unit vector per centroid, and the language of each.
+
+    ``least`` has the least cosine of an accepted text for each centroid, first for texts
+    shorter than all ``LENGTHS``, then from each of these lengths on.
+    """
 
     weights: np.ndarray
     centres: np.ndarray
     languages: list[str]
-    least_cosine: float
+    least: np.ndarray
 
     def vectors(self, texts: list[str | None]) -> np.ndarray:
         return unit(np.sqrt(np.stack([letter_counts(t) for t in texts])) * self.weights)
@@ -60,7 +68,8 @@ class Centroids:
         lettered = vectors.any(1)
         found = [self.languages[i] if ok else UNDETERMINED for i, ok in zip(best, lettered)]
         score = np.where(lettered, np.clip(cosines.max(1), 0, 1), 0.0).astype(np.float64)
-        return found, score, lettered & (score >= self.least_cosine)
+        least = self.least[best, np.searchsorted(LENGTHS, [len(t or "") for t in texts], "right")]
+        return found, score, lettered & (score >= least)
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -90,12 +99,31 @@ def cluster(vectors: np.ndarray, k: int, steps: int = 12, least_share: float = 0
     return centres[sizes >= least_share * len(vectors)]
 
 
+def least_cosines(texts: list[str], vectors: np.ndarray, centres: np.ndarray, weights: np.ndarray, floor: float, share: float = 0.01, slack: float = 0.8) -> np.ndarray:
+    """A row for each centre: ``slack`` times the cosine that all but ``share`` of its texts reach, by length.
+
+    Where a centre has no text of a length, the next shorter length counts.
+    """
+    own = (vectors @ centres.T).argmax(1)
+    least = np.full((len(centres), len(LENGTHS) + 1), floor)
+    for j, length in enumerate(LENGTHS, 1):
+        least[:, j] = least[:, j - 1]
+        long = [i for i, text in enumerate(texts) if len(text) >= length]
+        if long:
+            cut = unit(np.sqrt(np.stack([letter_counts(texts[i][:length]) for i in long])) * weights)
+            cosines = np.einsum("ij,ij->i", cut, centres[own[long]])
+            for c in np.unique(own[long][cut.any(1)]):
+                least[c, j] = max(floor, slack * np.quantile(cosines[(own[long] == c) & cut.any(1)], share))
+    return least
+
+
 def fit(labelled: DataFrame, centroids: int = 4, sample_per_language: int = 400, least_cosine: float = 0.1) -> Centroids:
     """Learn from ``text`` and ``lang`` of ``labelled``; rows that lack either teach nothing.
 
     Slot weights count every row. The centroids of a language come from at most
     about ``sample_per_language`` of its documents, those with the smallest hash
-    of ``doc_id``. An empty table gives a model that rejects every text.
+    of ``doc_id``. These also tell how near a text must be to be accepted, at least
+    ``least_cosine``. An empty table gives a model that rejects every text.
     """
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
 
@@ -110,7 +138,7 @@ def fit(labelled: DataFrame, centroids: int = 4, sample_per_language: int = 400,
 
     counted = rows.select("text").mapInArrow(frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect()
     if not counted:
-        return Centroids(np.ones(SLOTS, np.float32), np.zeros((0, SLOTS), np.float32), [], least_cosine)
+        return Centroids(np.ones(SLOTS, np.float32), np.zeros((0, SLOTS), np.float32), [], np.zeros((0, len(LENGTHS) + 1)))
     n = np.zeros(SLOTS + 1)
     n[[r.slot for r in counted]] = [r.n for r in counted]
     weights = np.log((1 + n[-1]) / (1 + n[:-1]) + 1).astype(np.float32)
@@ -121,13 +149,14 @@ def fit(labelled: DataFrame, centroids: int = 4, sample_per_language: int = 400,
 
     def centres(group: pd.DataFrame) -> pd.DataFrame:
         vectors = unit(np.sqrt(np.stack([letter_counts(t) for t in group["text"]])) * weights)
-        vectors = vectors[vectors.any(1)]
+        texts, vectors = list(group["text"][vectors.any(1)]), vectors[vectors.any(1)]
         found = cluster(vectors, centroids) if len(vectors) else vectors
-        return pd.DataFrame({"lang": [group["lang"].iloc[0]] * len(found), "centre": [c.astype(np.float32).tobytes() for c in found]})
+        least = least_cosines(texts, vectors, found, weights, least_cosine) if len(vectors) else vectors
+        return pd.DataFrame({"lang": [group["lang"].iloc[0]] * len(found), "centre": [c.astype(np.float32).tobytes() for c in found], "least": [x.tolist() for x in least]})
 
-    fitted = sorted(sample.groupBy("lang").applyInPandas(centres, "lang string, centre binary").collect())
+    fitted = sorted(sample.groupBy("lang").applyInPandas(centres, "lang string, centre binary, least array<double>").collect())
     stacked = np.stack([np.frombuffer(r.centre, np.float32) for r in fitted]) if fitted else np.zeros((0, SLOTS), np.float32)
-    return Centroids(weights, stacked, [r.lang for r in fitted], least_cosine)
+    return Centroids(weights, stacked, [r.lang for r in fitted], np.array([r.least for r in fitted]).reshape(len(fitted), -1))
 
 
 def identify(docs: DataFrame, model: Centroids) -> DataFrame:

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from conftest import data_dir
 from tokenizers import Tokenizer
 
 from pairclass.llm import byte_pairs, edited_counts, language, near_texts, packing, repeated_lines
@@ -95,6 +96,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify(spark.createDataFrame(asked, "doc_id long, text string"), none).collect()} == {"und"}
 
 
+def test_unlearned_languages_in_the_same_letters_are_rejected(spark):
+    docs = spark.read.parquet(f"{data_dir()}/documents.parquet").where("lang is not null and text is not null")
+    model = language.fit(docs.where("lang != 'fr'").where(~language.held_out()))
+    accepted = lambda rows: model.nearest([r.text for r in rows.collect()])[2].mean()
+    assert accepted(docs.where("lang = 'fr'")) < 0.05
+    assert accepted(docs.where("lang != 'fr'").where(language.held_out())) > 0.98
+
+
 def test_repeated_passages_go_and_short_repeats_stay(spark):
     line = lambda seed, n: " ".join(f"w{seed}x{i}" for i in range(n))
     passage = [line("p", 30), line("q", 15), line("r", 20)]
