@@ -6,6 +6,7 @@ itself; this finds starting points. Then every node's neighbours, in both
 directions, are compared with each other, since a neighbour of a neighbour is
 likely a neighbour. A node keeps its nearest candidates. An audit compares the
 lists of some nodes with a full search and ends the rounds once recall suffices.
+Late rounds take more and more projections.
 
 Comparisons use one byte per component. Callers compute what they report from the
 vectors themselves.
@@ -14,6 +15,7 @@ vectors themselves.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -201,7 +203,10 @@ def merged(edges: DataFrame, k: int, within: float) -> DataFrame:
 
 
 def audited(nodes: DataFrame, k: int, within: float, sample: int) -> Callable[[DataFrame], float]:
-    """A function that gives the recall of a graph on ``sample`` nodes, those with the smallest hash."""
+    """A function that gives the recall of a graph on ``sample`` nodes, those with the smallest hash.
+
+    Of equally far neighbours any will do.
+    """
     chosen = nodes.orderBy(F.xxhash64("node"), "node").limit(sample).collect()
     asked = np.array([r.node for r in chosen], np.int64)
     parts = np.array([r.part for r in chosen], np.int64)
@@ -223,17 +228,24 @@ def audited(nodes: DataFrame, k: int, within: float, sample: int) -> Callable[[D
 
     found = nodes.mapInArrow(run, EDGES) if chosen else nodes.sparkSession.createDataFrame([], EDGES)
     best = Window.partitionBy("src").orderBy("far", "dst")
-    truth = {(r.src, r.dst) for r in found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).collect()}
+    truth = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).groupBy("src").agg(F.count("*").alias("n"), F.max("far").alias("last")).collect()
+    # the same distance may differ by rounding, which grows with the vectors' lengths
+    rounding = dict(zip(asked.tolist(), (1e-6 * (lengthened(pa.array(codes, pa.binary())) ** 2).sum(1)).tolist())) if codes else {}
+    wanted = [(r.src, r.n, r.last + rounding[r.src]) for r in truth]
 
     def recall(edges: DataFrame) -> float:
-        own = edges.join(F.broadcast(nodes.sparkSession.createDataFrame([(int(a),) for a in asked], "src long")), "src", "left_semi")
-        return len(truth & {(r.src, r.dst) for r in own.collect()}) / len(truth) if truth else 1.0
+        if not wanted:
+            return 1.0
+        asked_for = F.broadcast(nodes.sparkSession.createDataFrame(wanted, "src long, n long, last double"))
+        near = edges.join(asked_for, "src").where("far <= last").groupBy("src", "n").count()
+        right = near.agg(F.sum(F.least("n", "count"))).first()[0] or 0
+        return right / sum(n for _, n, _ in wanted)
 
     return recall
 
 
 def neighbour_graph(vectors: DataFrame, k: int = 20, within: float = 0.0, projections: int = 8, recall: float = 0.95,
-                    least_rounds: int = 2, most_rounds: int = 8, audit_k: int = 10, sample: int = 500,
+                    least_rounds: int = 2, usual_rounds: int = 8, patience: int = 4, audit_k: int = 10, sample: int = 500,
                     paths: DataFrame | None = None) -> DataFrame:
     """Edges ``src``, ``dst``, ``far`` (squared distance of the codes) to each node's nearest ``k`` or so.
 
@@ -244,19 +256,29 @@ def neighbour_graph(vectors: DataFrame, k: int = 20, within: float = 0.0, projec
     If ``vectors`` has a column ``part``, only nodes of different parts become neighbours.
     ``paths`` are then edges within the parts: a neighbour in another part leads over them
     to the nodes beside it.
+
+    Each round after ``usual_rounds`` takes ``projections`` more than the one before. Raises
+    an error if ``patience`` of these pass without a better recall that is still too low.
     """
     nodes = vectors.select("node", F.col("part" if "part" in vectors.columns else "node").alias("part"), "code")
     measure = audited(nodes, audit_k, within, sample)
     edges = nodes.sparkSession.createDataFrame([], EDGES)
-    for turn in range(most_rounds):
+    best, best_turn = -1.0, 0
+    for turn in count():
         worst = edges.groupBy(F.col("src").alias("node")).agg(F.max("far").alias("worst"), F.count("*").alias("n"))
         unknown = F.lit(float("inf")).cast("float")
         known = materialize(nodes.join(worst, "node", "left").select("node", "part", "code", F.when(F.col("n") >= k, F.col("worst")).otherwise(unknown).alias("worst")), "nodes")
-        order = projected(known, projections, turn).repartitionByRange("spot", "node").sortWithinPartitions("spot", "node")
+        order = projected(known, projections * max(1, turn - usual_rounds + 2), turn).repartitionByRange("spot", "node").sortWithinPartitions("spot", "node")
         found = compared(order, "spot", k, within, STRETCH)
         if turn:
             found = found.union(compared(joined_neighbours(edges, known, k, paths), "middle", k, within))
         edges = materialize(merged(edges.union(found), k, within), "neighbours")
-        if turn + 1 >= least_rounds and measure(edges) >= recall:
-            break
-    return edges
+        if turn + 1 < least_rounds:
+            continue
+        reached = measure(edges)
+        if reached >= recall:
+            return edges
+        if reached > best:
+            best, best_turn = reached, turn
+        if turn - max(best_turn, usual_rounds - 1) >= patience:
+            raise RuntimeError(f"the neighbour graph stays at a recall of {best:.3f}, below {recall}")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from pairclass.llm import archives, near_vectors, quotes, vector_search
+from pairclass.llm import archives, near_vectors, neighbour_graph, quotes, vector_search
 from pairclass.llm.components import components
 
 
@@ -70,6 +71,17 @@ def test_search_finds_the_nearest(spark):
     assert right >= 0.9 * 150 and {r.query_id for r in found} == set(range(0, 300, 20))
 
 
+def test_neighbour_lists_are_refined_until_recall_suffices(spark, monkeypatch):
+    table = spark.createDataFrame([(i, v) for i, v in vectors().items() if i < 60], "vec_id long, embedding array<double>")
+    usable = neighbour_graph.usable_vectors(table, "vec_id", "embedding", unit=False)
+    measured = iter([0.5, 0.6, 0.7, 0.7, 0.7, 0.8, 0.8, 0.8, 0.9, 0.96])
+    monkeypatch.setattr(neighbour_graph, "audited", lambda *_: lambda edges: next(measured))
+    assert neighbour_graph.neighbour_graph(usable).count() and next(measured, None) is None
+    monkeypatch.setattr(neighbour_graph, "audited", lambda *_: lambda edges: 0.5)
+    with pytest.raises(RuntimeError, match="recall of 0.500"):
+        neighbour_graph.neighbour_graph(usable, usual_rounds=2, patience=1)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
