@@ -54,9 +54,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+#: Paths that this process has given out for work tables; nothing else is ever removed.
+_given_out: set[str] = set()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/pairclass/{name}-{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/pairclass/{name}-{uuid.uuid4().hex}"
+    _given_out.add(path)
+    return path
+
+
+def remove_work_path(spark: SparkSession, path: str) -> None:
+    """Remove a table written to :func:`work_path` once its last reader is done."""
+    if path not in _given_out:
+        raise ValueError(f"not a work table of this run: {path}")
+    _given_out.discard(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
