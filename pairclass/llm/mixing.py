@@ -87,7 +87,9 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, most: float = 1
     plan = materialize(targets(sizes.join(known, "source_key"), share, most), "mix-targets")
     words, held = F.round("target").cast("long"), F.greatest(F.col("source_size"), F.lit(1))
     budgets = plan.select("source_key", "target", F.floor(words / held).alias("rounds"), (words % held).alias("budget"))
-    by_source = sizes.join(budgets.join(_limits(placed, budgets), "source_key", "left"), "source_key", "left")
+    limits = budgets.join(_limits(placed, budgets), "source_key", "left")
+    # stored, so that Spark knows how small it is and need not deal documents out by source
+    by_source = materialize(sizes.join(limits, "source_key", "left"), "source-limits")
     once_more = F.when(F.col("place") < F.col("at"), F.col("size")).when(
         F.col("place") == F.col("at"), F.floor(F.col("size") * F.col("words_left") / F.col("words_at"))).otherwise(0)
     taken = F.coalesce(F.col("rounds") * F.col("size") + once_more, F.lit(0)).cast("long")
