@@ -1,7 +1,5 @@
-"""Random forest classification with MLlib, with label and category indexing.
+"""Random forest classification with MLlib, over indexed labels and categories.
 
-The label indexer and the categorical-feature indexer are fitted on all
-valid rows before the split, then the forest is fitted on the training rows.
 MLlib grows trees level by level: each level is one distributed aggregation
 of split statistics, so the data never leaves the executors; only the trees
 reach the driver. Predictions are indexes, compared with indexed labels, and
@@ -18,53 +16,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairclass.operators.features import assemble, category_maps, decode_labels, label_index
+from pairclass.operators.features import decode_labels
 
 
-@dataclass
+@dataclass(frozen=True)
 class ForestModel:
-    """A forest with the labels (by index) and the categories (by feature) it was fitted on."""
+    """A forest with the label texts its predictions stand for."""
 
     forest: RandomForestClassificationModel
     features: tuple
-    labels: list[str]
-    categories: dict[str, list[float]]
+    labels: tuple
 
     @classmethod
-    def fit(cls, all_rows: DataFrame, train: DataFrame, features: Sequence[str], label: str = "label",
-            num_trees: int = 10, max_categories: int = 4, seed: int = 7) -> ForestModel:
-        """Learn labels and categories from ``all_rows`` and the trees from ``train``."""
-        labels = [r["label"] for r in label_index(all_rows, label).orderBy("label_index").collect()]
-        categories: dict[str, list[float]] = {}
-        for r in category_maps(all_rows, features, max_categories).orderBy("feature", "category").collect():
-            categories.setdefault(r["feature"], []).append(r["value"])
-        model = cls(None, tuple(features), labels, categories)
+    def fit(cls, train: DataFrame, features: Sequence[str], num_trees: int = 10, seed: int = 7) -> ForestModel:
+        """Grow trees on ``encoded`` and ``indexedLabel``, as the label and category indexes make them."""
         trees = RandomForestClassifier(featuresCol="encoded", labelCol="indexedLabel", numTrees=num_trees, seed=seed)
-        model.forest = trees.fit(model.encode(train, label))
-        return model
+        labels = train.schema["indexedLabel"].metadata["ml_attr"]["vals"]
+        return cls(trees.fit(train), tuple(features), tuple(labels))
 
-    def encode(self, df: DataFrame, label: str = "label") -> DataFrame:
-        """Add ``indexedLabel`` and the vector ``encoded``, in which categories are marked as such."""
-        def position(column, values):
-            return F.array_position(F.array(*[F.lit(v) for v in values]), column).cast("double") - 1
-
-        def nominal(values) -> dict:
-            return {"ml_attr": {"type": "nominal", "vals": [str(v) for v in values]}}
-
-        columns = {"indexedLabel": position(F.col(label).cast("string"), self.labels).alias("indexedLabel", metadata=nominal(self.labels))}
-        inputs = []
-        for i, feature in enumerate(self.features):
-            inputs.append(f"_encoded_{i}")
-            value, values = F.col(feature).cast("double"), self.categories.get(feature)
-            columns[inputs[i]] = position(value, values).alias(inputs[i], metadata=nominal(values)) if values else value.alias(inputs[i])
-        return assemble(df.select("*", *columns.values()), inputs, "encoded").drop(*inputs)
-
-    def transform(self, df: DataFrame, label: str = "label") -> DataFrame:
-        """Add indexedLabel, prediction (an index), predictedLabel and the share of label 1.
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add prediction (an index), predictedLabel and the share of label 1.
 
         The share is 0 if no fitted row had label 1.
         """
-        out = decode_labels(self.forest.transform(self.encode(df, label)), "prediction", self.labels)
+        out = decode_labels(self.forest.transform(df), "prediction", self.labels)
         share = vector_to_array("probability")[self.labels.index("1")] if "1" in self.labels else F.lit(0.0)
         return out.withColumn("probability", share)
 
@@ -81,4 +56,3 @@ class ForestModel:
         imp = self.forest.featureImportances.toArray()
         rows = [(i, c, float(imp[i])) for i, c in enumerate(self.features)]
         return spark.createDataFrame(rows, "position INT, feature STRING, importance DOUBLE")
-

@@ -49,15 +49,18 @@ class NaiveBayesModel:
         )
         if any(r["_neg"] for r in rows):
             raise ValueError("naive Bayes needs non-negative feature values")
-        stats = {r["_c"]: r for r in rows}
-        classes = tuple(sorted(set(classes) | set(stats)))
+        sums = {r["_c"]: (r["_n"], [r[f"_t{j}"] or 0.0 for j in range(len(features))]) for r in rows}
+        return cls.from_sums(features, sums, smoothing, classes)
+
+    @classmethod
+    def from_sums(cls, features: Sequence[str], sums: dict, smoothing: float = 1.0, classes: Sequence[int] = (0, 1)) -> NaiveBayesModel:
+        """The model of rows that are known by their number and feature sums: ``sums[class] = (n, [sum, ...])``."""
+        classes = tuple(sorted(set(classes) | set(sums)))
         k, d, s = len(classes), len(features), float(smoothing)
-        n = sum(r["_n"] for r in rows)
+        n = sum(count for count, _ in sums.values())
         counts, priors, thetas = [], [], []
         for c in classes:
-            r = stats.get(c)
-            n_c = r["_n"] if r else 0
-            t = [float(r[f"_t{j}"] or 0.0) if r else 0.0 for j in range(d)]
+            n_c, t = sums.get(c, (0, [0.0] * d))
             total = sum(t)
             counts.append(n_c)
             priors.append(math.log((n_c + s) / (n + k * s)))

@@ -24,17 +24,17 @@ def usable_label(label: Column) -> Column:
     return label.isin(0, 1)
 
 
-def typed_samples(current: DataFrame, features: Sequence[str] = CHOSEN) -> DataFrame:
-    """Typed chosen features and label per pair, with a ``valid`` flag.
+def typed_samples(current: DataFrame, features: Sequence[str] = CHOSEN, keep: Sequence[str] = (PAIR_KEY,)) -> DataFrame:
+    """Typed chosen features and label per pair, with a ``valid`` flag, beside the columns ``keep``.
 
     Three projections: strip each cell once, parse each stripped cell once,
     then derive the flag from the parsed values. Each step's results are used
     more than once by the next, so the optimizer keeps the steps apart
     instead of repeating the work per use.
     """
-    stripped = current.select(PAIR_KEY, *[strip_blanks(c).alias(c) for c in features],
+    stripped = current.select(*keep, *[strip_blanks(c).alias(c) for c in features],
                               strip_blanks(LABEL).alias("_label"))
-    typed = stripped.select(PAIR_KEY, *[parse_as(c, KIND[c], stripped=True).alias(c) for c in features],
+    typed = stripped.select(*keep, *[parse_as(c, KIND[c], stripped=True).alias(c) for c in features],
                             parse_int("_label", stripped=True).alias("label"))
     all_parsed = F.lit(True)
     for c in features:
@@ -66,15 +66,3 @@ def labelled_vectors(current: DataFrame, features: Sequence[str] = CHOSEN) -> Da
     """Valid rows as ``(pair_id, label, features ARRAY<DOUBLE>)`` in header order."""
     rows = labelled_rows(current, features)
     return rows.select(PAIR_KEY, "label", F.array(*[F.col(c) for c in features]).alias("features"))
-
-
-def sample_counts(current: DataFrame, train_share: float, features: Sequence[str] = CHOSEN,
-                  seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row: n_train, n_test and n_invalid over current pairs, in one pass."""
-    typed = typed_samples(current, features)
-    u = split_fraction(PAIR_KEY, seed)
-    return typed.agg(
-        F.sum((F.col("valid") & (u < train_share)).cast("long")).alias("n_train"),
-        F.sum((F.col("valid") & (u >= train_share)).cast("long")).alias("n_test"),
-        F.sum((~F.col("valid")).cast("long")).alias("n_invalid"),
-    ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_train", "n_test", "n_invalid")])

@@ -186,8 +186,7 @@ def logreg_scores(spark: SparkSession, root: str) -> DataFrame:
 def naive_bayes_model(spark: SparkSession, root: str) -> DataFrame:
     """Log priors and per-feature log likelihoods of the 60/40, smoothing 1.0 model."""
     exp = Experiment(spark, root)
-    model, _ = exp.fit(PRESETS["naive_bayes_60"]).model
-    return model.to_frame(spark)
+    return exp.fit(PRESETS["naive_bayes_60"]).model.to_frame(spark)
 
 
 def naive_bayes_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +224,6 @@ def score_new_delivery(spark: SparkSession, root: str) -> DataFrame:
     """
     exp = Experiment(spark, root)
     fitted = exp.fit(PRESETS["naive_bayes_60"])
-    model, ranges = fitted.model
     fields = load_fields(tables.header_lines(spark, root))
     lines = named_rows(tables.wide_lines(spark, root), fields, keep=("line_id",))
     typed = lines.select("line_id", *[parse_as(c, KIND[c]).cast("double").alias(c) for c in CHOSEN],
@@ -233,5 +231,5 @@ def score_new_delivery(spark: SparkSession, root: str) -> DataFrame:
     ok = F.col("label").isin(0, 1)
     for c in CHOSEN:
         ok = ok & F.col(c).isNotNull()
-    scored = model.transform(ranges.transform(typed.where(ok)))
+    scored = fitted.chain.transform(typed.where(ok))
     return scored.select("line_id", "label", "probability", "prediction")

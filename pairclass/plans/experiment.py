@@ -15,12 +15,14 @@ forest_10       forest     0.7   10 trees, labels and categories indexed
 forest_100      forest     0.7   100 trees, labels and categories indexed
 ========== =============== ===== =========================================
 
-The scaler and the label and category indexers are fitted on all valid rows
-before the split, so every preset sees the same encodings; ``fit_on='train'``
-fits the scaler on training rows only and clips.
-
-The typed table is computed once per experiment (one scan and one shuffle of
-the pair records) and written as Parquet to the shared checkpoint folder,
+Each preset is a chain of steps (:mod:`pairclass.operators.chain`). The scaler and
+the label and category indexers are fitted on all valid rows before the split, so
+every preset sees the same encodings. With ``fit_on='train'`` they are fitted on the
+training rows, along with the model: scaled values are clipped then, and values
+that no training row had share one more category.
+
+The typed table is computed once per experiment (for pair records, one scan and one
+shuffle) and written as Parquet to the shared checkpoint folder,
 because fits and evaluations pass over it several times.
 """
 
@@ -33,8 +35,9 @@ from pyspark.sql import functions as F
 
 from pairclass.fields import CHOSEN, LABEL, PAIR_KEY
 from pairclass.functions.keys import split_fraction
+from pairclass.operators.chain import Chain, FittedChain, to_fit
 from pairclass.operators.current import current_pairs
-from pairclass.operators.features import MinMaxRanges
+from pairclass.operators.features import CategoryIndex, LabelIndex, MinMaxRanges
 from pairclass.operators.forest import ForestModel
 from pairclass.operators.logistic import LogisticModel
 from pairclass.operators.metrics import roc_auc
@@ -64,28 +67,39 @@ PRESETS = {
 
 @dataclass
 class Fitted:
-    """A fitted preset: its model and its scored test rows."""
+    """A fitted preset: its chain of steps and its scored test rows."""
 
     preset: Preset
-    model: object
-    test: DataFrame  # pair_id, label, score, prediction (+ learner columns)
+    chain: FittedChain
+    test: DataFrame  # keys, label, score, prediction (+ learner columns)
+
+    @property
+    def model(self):
+        """The classifier, the chain's last step."""
+        return self.chain.steps[-1]
 
 
 class Experiment:
-    """Typed, split pair records shared by all presets of one run."""
+    """Typed, split samples shared by all presets of one run.
+
+    They come from the pair records under ``root``, from ``current`` pairs, or typed already:
+    ``typed`` has the features, ``label``, ``valid`` and the split value ``u``, with any keys.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None, current: DataFrame | None = None,
-                 features=CHOSEN, seed: int = DEFAULT_SEED):
+                 features=CHOSEN, seed: int = DEFAULT_SEED, keys=(PAIR_KEY,), typed: DataFrame | None = None):
         self.spark = spark
         self.features = list(features)
-        if current is None:
-            # only the key, load time, chosen features and class take part
-            needed = [PAIR_KEY, "loaded_at", *self.features, LABEL]
-            current = current_pairs(pair_rows(spark, root).select(*needed))
-        typed = typed_samples(current, self.features).withColumn("u", split_fraction(PAIR_KEY, seed))
-        self.typed = materialize(typed, "typed_pairs")
+        if typed is None:
+            if current is None:
+                # only the keys, load time, chosen features and class take part
+                needed = [*keys, "loaded_at", *self.features, LABEL]
+                current = current_pairs(pair_rows(spark, root).select(*needed))
+            typed = typed_samples(current, self.features, keys).withColumn("u", split_fraction(PAIR_KEY, seed))
+        self.typed = materialize(typed, "typed_samples")
         self.rows = self.typed.where("valid").select(
-            PAIR_KEY, *[F.col(c).cast("double").alias(c) for c in self.features],
+            *[c for c in self.typed.columns if c not in (*self.features, "label", "valid", "u")],
+            *[F.col(c).cast("double").alias(c) for c in self.features],
             F.col("label").cast("int").alias("label"), "u",
         )
         self._counts: dict = {}
@@ -130,29 +144,26 @@ class Experiment:
             self._summarise(sorted({p.train_share for p in PRESETS.values()}))
         return self._ranges
 
-    def fit(self, preset: Preset, fit_on: str = "all") -> Fitted:
-        share, p = preset.train_share, preset.params
+    def steps(self, preset: Preset, fit_on: str = "all") -> Chain:
+        """The preset's steps, encodings fitted already unless they are to learn from the training rows only."""
+        if fit_on not in ("all", "train"):
+            raise ValueError(f"fit_on must be 'all' or 'train', not {fit_on!r}")
+        before, p = fit_on == "all", preset.params
         if preset.learner == "logistic":
-            model = LogisticModel.fit(self.train(share), self.features, max_iter=p["max_iter"],
-                                      reg=p["reg"], l1_ratio=p["l1_ratio"])
-            test = model.transform(self.test(share)).withColumn("score", F.col("margin"))
-            return Fitted(preset, model, test)
+            return Chain(to_fit(LogisticModel, features=self.features, **p))
         if preset.learner == "naive_bayes":
-            if fit_on == "all":
-                ranges, clip = self.ranges, False
-            else:
-                ranges, clip = MinMaxRanges.fit(self.train(share), self.features), True
-            scaled = ranges.transform(self.rows, clip=clip)
-            train = scaled.where(F.col("u") < share)
-            model = NaiveBayesModel.fit(train, self.features, smoothing=p["smoothing"])
-            test = model.transform(scaled.where(F.col("u") >= share)).withColumn("score", F.col("probability"))
-            return Fitted(preset, (model, ranges), test)
+            scaler = self.ranges if before else to_fit(MinMaxRanges, columns=self.features, clip=True)
+            return Chain(scaler, to_fit(NaiveBayesModel, features=self.features, **p))
         if preset.learner == "forest":
-            model = ForestModel.fit(self.rows, self.train(share), self.features, num_trees=p["num_trees"])
-            test = model.transform(self.test(share)).withColumn("score", F.col("probability"))
-            return Fitted(preset, model, test)
+            encoders = [to_fit(LabelIndex), to_fit(CategoryIndex, features=self.features, unseen="error" if before else "keep")]
+            return Chain(*[e.fit(self.rows) if before else e for e in encoders], to_fit(ForestModel, features=self.features, **p))
         raise ValueError(f"unknown learner {preset.learner!r}")
 
+    def fit(self, preset: Preset, fit_on: str = "all") -> Fitted:
+        chain = self.steps(preset, fit_on).fit(self.train(preset.train_share))
+        scored = chain.transform(self.test(preset.train_share))
+        return Fitted(preset, chain, scored.withColumn("score", F.col("margin" if preset.learner == "logistic" else "probability")))
+
     def metrics(self, fitted: Fitted, with_auc: bool = True) -> dict:
         """Test accuracy (and exact AUC when asked) of a fitted preset, with the split counts."""
         test = fitted.test

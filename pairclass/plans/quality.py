@@ -109,6 +109,14 @@ def bad_cells(pair_rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return out.where(F.col("reason").isNotNull()).distinct()
 
 
+def clean_records(pair_rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The records without a bad cell, unchanged."""
+    any_bad = F.lit(False)
+    for f in fields:
+        any_bad = any_bad | _cell_reason(f).isNotNull()
+    return _with_parsed(pair_rows, fields).where(~any_bad).select(*pair_rows.columns)
+
+
 def validate_pair_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Check the pair records against the header's declared types and ranges; return the bad cells.
 
@@ -127,11 +135,7 @@ def quarantine(pair_rows: DataFrame, fields: Sequence[Field], clean_path: str, b
 
     Both are Parquet folders that must not exist yet. Returns the row counts.
     """
-    rows = _with_parsed(pair_rows, fields)
-    any_bad = F.lit(False)
-    for f in fields:
-        any_bad = any_bad | _cell_reason(f).isNotNull()
-    clean = cur_ops.distinct_deliveries(rows.where(~any_bad).select(*pair_rows.columns))
+    clean = cur_ops.distinct_deliveries(clean_records(pair_rows, fields))
     clean.write.mode("errorifexists").parquet(clean_path)
     bad_cells(pair_rows, fields).write.mode("errorifexists").parquet(bad_path)
     spark = pair_rows.sparkSession

@@ -179,16 +179,16 @@ def test_stream_scoring_writes_each_record_once_across_restarts(spark, scratch):
     from pairclass.plans.experiment import PRESETS, Experiment
 
     root = data_dir("sf0.001")
-    model, ranges = Experiment(spark, root).fit(PRESETS["naive_bayes_60"]).model
+    model = Experiment(spark, root).fit(PRESETS["naive_bayes_60"]).chain
     rows = _made_up_pairs(spark, 120, 5)
     src = f"{scratch}/in"
     a, b = rows.randomSplit([0.5, 0.5], seed=3)
     _write_parts(a, src, 2)
-    jobs.score_arrivals(stream_table(spark, f"{src}/*", 1), model, ranges, f"{scratch}/out", f"{scratch}/ckpt")
+    jobs.score_arrivals(stream_table(spark, f"{src}/*", 1), model, f"{scratch}/out", f"{scratch}/ckpt")
     _write_parts(b, src, 2, start=2)
-    jobs.score_arrivals(stream_table(spark, f"{src}/*", 1), model, ranges, f"{scratch}/out", f"{scratch}/ckpt")
+    jobs.score_arrivals(stream_table(spark, f"{src}/*", 1), model, f"{scratch}/out", f"{scratch}/ckpt")
     got = spark.read.parquet(f"{scratch}/out")
-    want = jobs.scored_deliveries(rows.dropDuplicates(["pair_id", "loaded_at"]), model, ranges)
+    want = jobs.scored_deliveries(rows.dropDuplicates(["pair_id", "loaded_at"]), model)
     assert got.count() == got.select("pair_id", "loaded_at").distinct().count()
     assert sorted(got.collect()) == sorted(want.collect())
 
@@ -258,10 +258,10 @@ def test_stream_auc_over_several_batches_matches_batch_auc(spark, scratch):
 def test_stream_scoring_with_bounded_repeat_state(spark, scratch):
     from pairclass.plans.experiment import PRESETS, Experiment
 
-    model, ranges = Experiment(spark, data_dir("sf0.001")).fit(PRESETS["naive_bayes_60"]).model
+    model = Experiment(spark, data_dir("sf0.001")).fit(PRESETS["naive_bayes_60"]).chain
     rows = _made_up_pairs(spark, 80, 8)
     _write_parts(rows, f"{scratch}/in", 3)
-    jobs.score_arrivals(stream_table(spark, f"{scratch}/in/*", 1), model, ranges, f"{scratch}/out",
+    jobs.score_arrivals(stream_table(spark, f"{scratch}/in/*", 1), model, f"{scratch}/out",
                         f"{scratch}/ckpt", repeat_within="30 days")
     got = spark.read.parquet(f"{scratch}/out")
     assert got.count() == rows.select("pair_id", "loaded_at").distinct().count()
