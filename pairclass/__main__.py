@@ -3,16 +3,17 @@
     python -m pairclass run <job> <root> [--rows N]
     python -m pairclass prepare <lines.parquet> <header.parquet> <out_folder>
     python -m pairclass prepare-files <data_files> <header.txt> <out_folder>
+    python -m pairclass train <csv_folder> [--no-header]
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pairclass.plans import classify, delivery, history, predictors, profile, quality, streams
+from pairclass.plans import classify, contacts, delivery, drift, history, predictors, profile, quality, streams, training
 from pairclass.session import local_session
 
-_MODULES = [classify, delivery, quality, profile, predictors, history, streams]
+_MODULES = [classify, delivery, quality, profile, predictors, history, streams, training, contacts, drift]
 
 
 def find_job(name: str):
@@ -35,10 +36,15 @@ def main(argv=None) -> None:
         p.add_argument("data")
         p.add_argument("header")
         p.add_argument("out")
+    train = sub.add_parser("train", help="train naive Bayes on a CSV folder of prepared samples and show its test metrics")
+    train.add_argument("data")
+    train.add_argument("--no-header", action="store_true", help="the files have no header lines")
     args = parser.parse_args(argv)
     spark = local_session()
     if args.cmd == "run":
         find_job(args.job)(spark, args.root).show(args.rows, truncate=False)
+    elif args.cmd == "train":
+        training.train_from_csv(spark, args.data, header=not args.no_header).show(truncate=False)
     elif args.cmd == "prepare":
         delivery.prepare_narrow(spark, args.data, args.header, args.out)
     else:

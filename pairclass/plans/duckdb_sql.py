@@ -614,6 +614,144 @@ FROM raws"""
 
 STREAM_SCORE_PAIRS_SQL = _score_stream()
 
+# The six features and the class of any table with their raw text.
+_VALUES = ", ".join(f"CAST({_real(c) if i < 2 else _int(c)} AS DOUBLE) AS x{i}" for i, c in enumerate(_FEATURES)) + (
+    f", {_int('class')} AS label")
+_USABLE = " AND ".join(f"x{i} IS NOT NULL" for i in range(6)) + " AND label IN (0, 1)"
+
+
+def _bayes_by(group: str) -> str:
+    """CTEs from ``train`` and ``test`` (``group``, x0..x5, label) to ``scored``: smoothing 1, ranges from ``ranges``."""
+    z = lambda t: ", ".join(f"CASE WHEN r.hi{i} = r.lo{i} THEN 0.5 ELSE ({t}.x{i} - r.lo{i}) / (r.hi{i} - r.lo{i}) END AS z{i}"
+                            for i in range(6))
+    total = " + ".join(f"t{i}" for i in range(6))
+    raw = lambda m: f"{m}.prior + " + " + ".join(f"{m}.th{i} * z{i}" for i in range(6))
+    return f"""stats AS (
+  SELECT g.{group}, c.label, count(t.label) AS n_c, {", ".join(f"coalesce(sum(t.z{i}), 0) AS t{i}" for i in range(6))}
+  FROM ranges g CROSS JOIN (VALUES (0), (1)) c(label)
+  LEFT JOIN (SELECT t.{group}, t.label, {z("t")} FROM train t JOIN ranges r USING ({group})) t
+    ON t.{group} = g.{group} AND t.label = c.label
+  GROUP BY ALL
+),
+model AS (
+  SELECT {group}, label, ln((n_c + 1.0) / (sum(n_c) OVER (PARTITION BY {group}) + 2.0)) AS prior,
+         {", ".join(f"ln((t{i} + 1.0) / ({total} + 6.0)) AS th{i}" for i in range(6))}
+  FROM stats
+),
+raws AS (
+  SELECT t.{group}, t.label, {raw("a")} AS raw_0, {raw("b")} AS raw_1
+  FROM (SELECT t.{group}, t.label, {z("t")} FROM test t JOIN ranges r USING ({group})) t
+  JOIN model a ON a.{group} = t.{group} AND a.label = 0 JOIN model b ON b.{group} = t.{group} AND b.label = 1
+),
+scored AS (
+  SELECT {group}, label, raw_0 < raw_1 AS positive, exp(raw_1 - greatest(raw_0, raw_1))
+         / (exp(raw_0 - greatest(raw_0, raw_1)) + exp(raw_1 - greatest(raw_0, raw_1))) AS score FROM raws
+),
+right_share AS (SELECT {group}, avg(CAST(CAST(positive AS INTEGER) = label AS DOUBLE)) AS accuracy FROM scored GROUP BY {group})"""
+
+
+def _auc_by(group: str, rows: str = "scored") -> str:
+    """CTE ``areas`` (``group``, auc) from rows of ``group``, ``score`` and ``label``."""
+    return f"""by_score AS (
+  SELECT {group}, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM {rows} GROUP BY ALL
+),
+below AS (SELECT *, sum(neg) OVER (PARTITION BY {group} ORDER BY score) - neg AS lower FROM by_score),
+areas AS (SELECT {group}, CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                               THEN sum(pos * (lower + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
+          FROM below GROUP BY {group})"""
+
+
+TRAIN_FROM_PREPARED_CSV_SQL = f"""WITH {_NAMED},
+lines AS (SELECT 1 AS run, {_VALUES}, concat_ws(',', {", ".join(_FEATURES)}, class) AS text FROM fields),
+usable AS (SELECT *, ('0x' || substr(md5('1234:' || text), 1, 8))::BIGINT / 4294967296.0 AS u FROM lines WHERE {_USABLE}),
+ranges AS (SELECT run, {", ".join(f"min(x{i}) AS lo{i}, max(x{i}) AS hi{i}" for i in range(6))} FROM usable GROUP BY run),
+train AS (SELECT * FROM usable WHERE u < 0.6), test AS (SELECT * FROM usable WHERE u >= 0.6),
+{_bayes_by("run")}, {_auc_by("run")}
+SELECT (SELECT count(*) FROM lines) AS n_read, (SELECT count(*) FROM lines) - (SELECT count(*) FROM usable) AS n_invalid,
+       (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n_test,
+       (SELECT accuracy FROM right_share) AS accuracy, 1 - (SELECT accuracy FROM right_share) AS error,
+       (SELECT auc FROM areas) AS auc"""
+
+MONTHLY_MODEL_RELEASES_SQL = f"""WITH d AS (
+  SELECT pair_id, loaded_at, CAST(date_trunc('month', timezone('UTC', loaded_at)) AS DATE) AS loaded, {_VALUES}
+  FROM (SELECT DISTINCT * FROM pair_rows)
+),
+months AS (SELECT DISTINCT loaded AS month FROM d WHERE loaded > (SELECT min(loaded) FROM d)),
+known AS (
+  SELECT m.month, d.* FROM months m JOIN d ON d.loaded < m.month
+  QUALIFY row_number() OVER (PARTITION BY m.month, pair_id ORDER BY loaded_at DESC) = 1
+),
+train AS (SELECT * FROM known WHERE {_USABLE}),
+fresh AS (
+  SELECT loaded AS month, * FROM d
+  QUALIFY row_number() OVER (PARTITION BY pair_id, loaded ORDER BY loaded_at DESC) = 1
+      AND loaded = min(loaded) OVER (PARTITION BY pair_id)
+),
+test AS (SELECT * FROM fresh WHERE {_USABLE}),
+ranges AS (SELECT month, {", ".join(f"min(x{i}) AS lo{i}, max(x{i}) AS hi{i}" for i in range(6))} FROM train GROUP BY month),
+{_bayes_by("month")}, {_auc_by("month")}
+SELECT month, (SELECT count(*) FROM train t WHERE t.month = m.month) AS n_train,
+       (SELECT count(*) FROM test t WHERE t.month = m.month) AS n_test, accuracy, auc
+FROM months m LEFT JOIN right_share USING (month) LEFT JOIN areas USING (month)"""
+
+_PLACED = f"""placed AS (SELECT pair_id, chain_id, res_j - res_i AS distance, {_int('class')} AS label FROM current)"""
+
+TOP_CONTACTS_BY_CHAIN_SQL = f"""WITH {_CURRENT}, {_LATEST}, {_PLACED},
+far AS (
+  SELECT l.predictor, p.*, row_number() OVER (PARTITION BY predictor, chain_id ORDER BY score DESC, pair_id) AS place
+  FROM latest l JOIN placed p USING (pair_id)
+  WHERE l.score IS NOT NULL AND NOT isnan(l.score) AND p.label IN (0, 1) AND p.distance >= 24
+)
+SELECT predictor, chain_id, count(*) AS n_scored, count(*) FILTER (WHERE place <= 5) AS n_taken,
+       count(*) FILTER (WHERE place <= 5 AND label = 1) AS n_contacts,
+       count(*) FILTER (WHERE place <= 5 AND label = 1) / count(*) FILTER (WHERE place <= 5) AS precision, avg(label) AS base_rate
+FROM far GROUP BY predictor, chain_id"""
+
+CHAIN_CONTACT_MAP_DENSITY_SQL = f"""WITH {_CURRENT}, {_PLACED},
+n AS (
+  SELECT chain_id, count(*) FILTER (WHERE label = 1) AS n_contacts,
+         count(*) FILTER (WHERE label = 1 AND distance >= 6 AND distance < 12) AS short,
+         count(*) FILTER (WHERE label = 1 AND distance >= 12 AND distance < 24) AS medium,
+         count(*) FILTER (WHERE label = 1 AND distance >= 24) AS long
+  FROM placed WHERE label IN (0, 1) GROUP BY chain_id
+),
+c AS (
+  SELECT *, nullif(seq_length, 0) AS len
+  FROM n JOIN (SELECT chain_id, CAST(length(trim(sequence, ' \t\r\n')) AS INTEGER) AS seq_length FROM chains) USING (chain_id)
+)
+SELECT chain_id, seq_length, n_contacts, n_contacts / len AS contacts_per_residue, short / len AS short_per_residue,
+       medium / len AS medium_per_residue, long / len AS long_per_residue,
+       n_contacts / len / nullif((SELECT median(n_contacts / len) FROM c), 0) AS ratio_to_median
+FROM c"""
+
+
+def _drift() -> str:
+    cells = lambda table, keep: "\nUNION ALL\n".join(
+        f"SELECT {keep}'{c}' AS feature, CAST({_real(c) if i < 2 else _int(c)} AS DOUBLE) AS value FROM {table}"
+        for i, c in enumerate(_FEATURES))
+    return f"""WITH {_CURRENT}, {_NAMED}, sent AS ({cells("fields", "file_name, ")}), ref AS ({cells("current", "")}),
+n AS (SELECT file_name, feature, count(value) AS n_values, count(*) - count(value) AS n_invalid FROM sent GROUP BY ALL),
+at_value AS (SELECT DISTINCT feature, value FROM (SELECT feature, value FROM sent UNION ALL SELECT feature, value FROM ref) WHERE value IS NOT NULL),
+r AS (
+  SELECT a.feature, a.value, sum(count(b.value)) OVER (PARTITION BY a.feature ORDER BY a.value)
+         / nullif(sum(count(b.value)) OVER (PARTITION BY a.feature), 0) AS share
+  FROM at_value a LEFT JOIN ref b ON a.feature = b.feature AND a.value = b.value GROUP BY a.feature, a.value
+),
+f AS (
+  SELECT k.file_name, a.feature, a.value, sum(count(b.value)) OVER (PARTITION BY k.file_name, a.feature ORDER BY a.value)
+         / nullif(sum(count(b.value)) OVER (PARTITION BY k.file_name, a.feature), 0) AS share
+  FROM (SELECT DISTINCT file_name FROM sent) k CROSS JOIN at_value a
+  LEFT JOIN sent b ON b.file_name = k.file_name AND a.feature = b.feature AND a.value = b.value
+  GROUP BY k.file_name, a.feature, a.value
+)
+SELECT n.*, (SELECT max(abs(f.share - r.share)) FROM f JOIN r USING (feature, value)
+             WHERE f.file_name = n.file_name AND f.feature = n.feature) AS ks
+FROM n"""
+
+
+DELIVERY_DRIFT_SQL = _drift()
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "current_pairs": CURRENT_PAIRS_SQL,
@@ -667,4 +805,9 @@ BY_QUERY = {
     "narrow_csv_roundtrip": NARROW_CSV_ROUNDTRIP_SQL,
     "approx_heavy_chains": APPROX_HEAVY_CHAINS_SQL,
     "stream_score_pairs": STREAM_SCORE_PAIRS_SQL,
+    "train_from_prepared_csv": TRAIN_FROM_PREPARED_CSV_SQL,
+    "monthly_model_releases": MONTHLY_MODEL_RELEASES_SQL,
+    "top_contacts_by_chain": TOP_CONTACTS_BY_CHAIN_SQL,
+    "chain_contact_map_density": CHAIN_CONTACT_MAP_DENSITY_SQL,
+    "delivery_drift": DELIVERY_DRIFT_SQL,
 }
