@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import argparse
 
-from pairclass.plans import classify, contacts, delivery, drift, history, predictors, profile, quality, streams, training
+from pairclass.plans import classify, contacts, delivery, drift, history, predictors, profile, quality, selection, streams, training
 from pairclass.session import local_session
 
-_MODULES = [classify, delivery, quality, profile, predictors, history, streams, training, contacts, drift]
+_MODULES = [classify, delivery, quality, profile, predictors, history, streams, training, contacts, drift, selection]
 
 
 def find_job(name: str):

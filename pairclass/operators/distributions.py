@@ -47,3 +47,21 @@ def largest_gaps(samples: DataFrame, reference: DataFrame, groups: Sequence[str]
     upto = F.col("cum_n") / F.col("all_n") - F.col("cum_m") / F.col("all_m")
     before = (F.col("cum_n") - F.col("n")) / F.col("all_n") - (F.col("cum_m") - F.col("m")) / F.col("all_m")
     return both.groupBy(*groups).agg(F.max(F.greatest(F.abs(upto), F.abs(before))).alias("ks"))
+
+
+def with_parts(df: DataFrame, groups: Sequence[str], value: str, parts: int = 10, weight: str | None = None) -> DataFrame:
+    """Add ``part``, 1 to ``parts``: where each row's value falls among its group's values.
+
+    With b of the group's n non-null values strictly lower, that is 1 + floor(parts * b / n). Equal values share
+    a part, and the order of the values is all that counts. Rows whose value is null have no part.
+    A row stands for as many values as ``weight`` says, if given. A group has at most ``parts`` starts,
+    so rows meet one small row for each group.
+    """
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("_value")).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("n")), "value-counts")
+    lower = running_sums(counts, groups, "_value", ["n"]).join(counts.groupBy(*groups).agg(F.sum("n").alias("all")), list(groups))
+    part = (F.floor(parts * (F.col("cum_n") - F.col("n")) / F.col("all")) + 1).cast("int")
+    starts = lower.groupBy(*groups, part.alias("part")).agg(F.min("_value").alias("start"))
+    by_group = materialize(starts.groupBy(*groups).agg(F.sort_array(F.collect_list(F.struct("start", "part"))).alias("_starts")), "part-starts")
+    reached = F.filter("_starts", lambda s: s["start"] <= F.col(value))
+    found = F.when(F.col(value).isNotNull(), F.element_at(reached, -1)["part"])
+    return df.join(by_group, list(groups), "left").withColumn("part", found).drop("_starts")

@@ -752,6 +752,30 @@ FROM n"""
 
 DELIVERY_DRIFT_SQL = _drift()
 
+COMBINE_PREDICTORS_SQL = f"""WITH {_CURRENT}, {_LATEST},
+labels AS (SELECT pair_id, {_int('class')} AS label FROM current),
+s AS (
+  SELECT l.predictor, l.pair_id, CASE WHEN b.label IN (0, 1) THEN b.label END AS label,
+         1 + 10 * (rank() OVER (PARTITION BY predictor ORDER BY score) - 1) // count(*) OVER (PARTITION BY predictor) AS decile,
+         ('0x' || substr(md5('1234:' || CAST(l.pair_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0 < 0.6 AS low
+  FROM latest l LEFT JOIN labels b USING (pair_id) WHERE score IS NOT NULL AND NOT isnan(score)
+),
+n AS (
+  SELECT predictor, decile, count(*) FILTER (WHERE low AND label = 1) AS pos, count(*) FILTER (WHERE low AND label = 0) AS neg
+  FROM s GROUP BY ALL
+),
+worths AS (
+  SELECT predictor, decile, ln((pos + 1) / (sum(pos) OVER (PARTITION BY predictor) + 10)
+                               / ((neg + 1) / (sum(neg) OVER (PARTITION BY predictor) + 10))) AS worth FROM n
+),
+prior AS (
+  SELECT ln((count(DISTINCT pair_id) FILTER (WHERE label = 1) + 1) / (count(DISTINCT pair_id) FILTER (WHERE label = 0) + 1)) AS prior
+  FROM s WHERE low
+)
+SELECT pair_id, CASE WHEN low AND label IS NOT NULL THEN 'train' ELSE 'test' END AS side, label, count(*) AS n_predictors,
+       1 / (1 + exp(-((SELECT prior FROM prior) + sum(worth)))) AS probability
+FROM s JOIN worths USING (predictor, decile) GROUP BY pair_id, low, label"""
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "current_pairs": CURRENT_PAIRS_SQL,
@@ -810,4 +834,5 @@ BY_QUERY = {
     "top_contacts_by_chain": TOP_CONTACTS_BY_CHAIN_SQL,
     "chain_contact_map_density": CHAIN_CONTACT_MAP_DENSITY_SQL,
     "delivery_drift": DELIVERY_DRIFT_SQL,
+    "combine_predictors": COMBINE_PREDICTORS_SQL,
 }

@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairclass.fields import PAIR_KEY
+from pairclass.functions.keys import split_fraction
 from pairclass.functions.names import predictor_name
 from pairclass.functions.parse import parse_int
 from pairclass.operators import metrics as M
 from pairclass.operators.current import current_pairs, latest_rows
+from pairclass.operators.distributions import with_parts
+from pairclass.session import materialize
 from pairclass.sources import tables
 
+#: A row drawn with replacement from very many appears at most 0, 1, 2, ... times with these chances.
+AT_MOST = (0.367879, 0.735759, 0.919699, 0.981012, 0.99634, 0.999406)
+
+
 def latest_scores(scores: DataFrame) -> DataFrame:
     """Each predictor's latest score per pair: latest submitted_at, then larger score_id.
 
@@ -93,3 +100,71 @@ def predictor_leaderboard(spark: SparkSession, root: str) -> DataFrame:
         "predictor", F.rank().over(order).cast("int").alias("rank"), "auc", "accuracy",
         (F.col("n_scored") / F.lit(float(max(n_labelled, 1)))).alias("coverage"), "n_scored",
     )
+
+
+def combined(scores: DataFrame, labels: DataFrame, train_share: float = 0.6) -> DataFrame:
+    """One contact probability per pair from the latest scores of all predictors.
+
+    A score counts by its decile among its predictor's scores. What a decile is worth is learned from training
+    pairs: how much more often contacts than other pairs score there. So a predictor weighs as much as it has proved
+    reliable, and only the order of its scores matters. The worths of a pair's scores are added to the
+    prior, as if predictors erred independently.
+    """
+    sure = latest_scores(scores).where(F.col("score").isNotNull() & ~F.isnan("score"))
+    train = F.col("label").isNotNull() & (split_fraction(PAIR_KEY) < train_share)
+    known = materialize(sure.join(labels, PAIR_KEY, "left").select("predictor", PAIR_KEY, "score", "label", train.alias("train")), "sure-scores")
+    placed = materialize(with_parts(known, ["predictor"], "score"), "placed-scores")
+    # one row for each predictor and decile
+    n = lambda label: F.sum((F.col("train") & (F.col("label") == label)).cast("long"))
+    deciles = placed.groupBy("predictor", "part").agg(F.coalesce(n(1), F.lit(0)).alias("pos"), F.coalesce(n(0), F.lit(0)).alias("neg"))
+    predictor = Window.partitionBy("predictor")
+    chance = lambda c: (F.col(c) + 1) / (F.sum(c).over(predictor) + 10)
+    worth = materialize(deciles.select("predictor", "part", F.ln(chance("pos") / chance("neg")).alias("worth")), "decile-worths")
+    pairs = materialize(placed.join(worth, ["predictor", "part"]).groupBy(PAIR_KEY).agg(
+        F.max("train").alias("train"), F.max("label").alias("label"), F.count(F.lit(1)).alias("n_predictors"), F.sum("worth").alias("worth")), "pair-worths")
+    prior = pairs.where("train").agg(F.ln((F.coalesce(F.sum("label"), F.lit(0)) + 1) / (F.coalesce(F.sum(1 - F.col("label")), F.lit(0)) + 1))).first()[0]
+    return pairs.select(PAIR_KEY, F.when(F.col("train"), "train").otherwise("test").alias("side"), "label", "n_predictors",
+                        (1 / (1 + F.exp(-(F.lit(prior) + F.col("worth"))))).alias("probability"))
+
+
+def combine_predictors(spark: SparkSession, root: str) -> DataFrame:
+    """The outside predictors' scores merged into one contact probability per scored pair."""
+    return combined(tables.submitted_scores(spark, root), current_labels(tables.pair_rows(spark, root)))
+
+
+def times_drawn(chain: str, draws: int):
+    """How often a chain appears in each of ``draws`` redrawn sets of chains (an array), by hashes of draw and chain."""
+    by_chance = F.transform(F.sequence(F.lit(1), F.lit(draws)), lambda r: split_fraction(F.concat_ws(":", r.cast("string"), F.col(chain).cast("string"))))
+    return F.transform(by_chance, lambda v: sum((v >= t).cast("int") for t in AT_MOST))
+
+
+def ranking_ranges(scored: DataFrame, draws: int = 200) -> DataFrame:
+    """Each predictor's AUC, its range over redrawn sets of chains, and how often it leads.
+
+    ``scored`` has ``predictor``, ``chain_id``, ``score`` and ``label``. A chain's rows are drawn together, because pairs of one
+    chain are alike. The range leaves out the lowest and the highest fortieth of the draws.
+    """
+    # rows of a chain with equal scores count together, so draws multiply counts instead of rows
+    counts = scored.groupBy("predictor", "chain_id", "score").agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
+    # draw 0 takes every chain once
+    drawn = counts.select("*", F.posexplode(F.concat(F.array(F.lit(1)), times_drawn("chain_id", draws))).alias("draw", "times")).where("times > 0")
+    times = lambda c: F.sum((F.col(c) * F.col("times")).cast("double"))
+    by_score = drawn.groupBy("predictor", "draw", "score").agg(times("pos").alias("n_pos"), times("neg").alias("n_neg"))
+    areas = materialize(M.auc_from_counts(by_score, "score", ["predictor", "draw"]), "drawn-areas")
+    best = areas.groupBy("draw").agg(F.max("auc").alias("best"))
+    again = areas.where("draw > 0").join(best, "draw").groupBy("predictor").agg(
+        F.sort_array(F.collect_list("auc")).alias("found"), F.sum((F.col("auc") >= F.col("best") - 1e-9).cast("int")).alias("led"))
+    n = F.size("found")
+    edge = F.ceil(n / 40).cast("int")
+    at = lambda place: F.when(n > 0, F.try_element_at("found", place))
+    return areas.where("draw = 0").select("predictor", "auc").join(again, "predictor", "left").select(
+        "predictor", "auc", F.coalesce(n, F.lit(0)).alias("n_draws"), at(edge).alias("auc_low"), at(n - edge + 1).alias("auc_high"),
+        (F.coalesce("led", F.lit(0)) / F.lit(float(draws))).alias("share_first"))
+
+
+def ranking_confidence(spark: SparkSession, root: str, draws: int = 200) -> DataFrame:
+    """How far the ranking of predictors can be trusted, from 200 redrawn sets of chains."""
+    pairs = current_pairs(tables.pair_rows(spark, root).select(PAIR_KEY, "loaded_at", "class", "chain_id"))
+    labels = pairs.select(PAIR_KEY, "chain_id", parse_int("class").alias("label")).where(F.col("label").isin(0, 1))
+    sure = latest_scores(tables.submitted_scores(spark, root)).where(F.col("score").isNotNull() & ~F.isnan("score"))
+    return ranking_ranges(sure.join(labels, PAIR_KEY), draws)
