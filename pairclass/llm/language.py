@@ -152,7 +152,7 @@ def fit(labelled: DataFrame, centroids: int = 4, sample_per_language: int = 400,
         texts, vectors = list(group["text"][vectors.any(1)]), vectors[vectors.any(1)]
         found = cluster(vectors, centroids) if len(vectors) else vectors
         least = least_cosines(texts, vectors, found, weights, least_cosine) if len(vectors) else vectors
-        return pd.DataFrame({"lang": [group["lang"].iloc[0]] * len(found), "centre": [c.astype(np.float32).tobytes() for c in found], "least": [x.tolist() for x in least]})
+        return pd.DataFrame({"lang": [group["lang"].iloc[0]] * len(found), "centre": [c.astype(np.float32).tobytes() for c in found], "least": [x.tolist() for x in least]}, dtype=object)
 
     fitted = sorted(sample.groupBy("lang").applyInPandas(centres, "lang string, centre binary, least array<double>").collect())
     stacked = np.stack([np.frombuffer(r.centre, np.float32) for r in fitted]) if fitted else np.zeros((0, SLOTS), np.float32)

@@ -24,14 +24,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
 from pairclass.llm.components import components
+from pairclass.llm.marks import Marks
 from pairclass.llm.neighbour_graph import stacked, whole_keys
 from pairclass.llm.shingles import blocks, mixed, set_numbers, shingle_sets, signatures
 from pairclass.session import materialize
 
 #: Most bits (as a power of two) of a set's small sketch, and bits of a map of wanted rows.
 SKETCH_BITS, MAP_BITS = 10, 24
-#: Sets of a block whose pairs are compared in one place.
-BLOCK_SETS = 256
+#: Sets of a block whose pairs are compared in one place. A set travels once for each block that it meets.
+BLOCK_SETS = 1024
 #: Random orders whose first sets are compared with all others of a signature.
 ORDERS = 4
 
@@ -318,6 +319,23 @@ def near_texts(docs: DataFrame) -> DataFrame:
     return known.join(named, "set", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, and one of rows equal in id and text.
+
+    Rows are told apart by id and text, so different texts may share an id or lack one. Texts without
+    words are like no other. All columns are kept. Only documents that may have to go are moved
+    to other tasks.
+    """
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row"))
+    own = keyed.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
+    spare = near_texts(own).where("doc_id != component_id").select(F.col("doc_id").alias("row"), F.lit(True).alias("spare"))
+    again = keyed.groupBy("row").count().where("count > 1").select("row", F.lit(False).alias("spare"))
+    doubtful = materialize(spare.union(again).groupBy("row").agg(F.max("spare").alias("spare")), "doubtful-documents")
+    marked = Marks(doubtful, "row").found("row")
+    kept = keyed.where(marked).join(doubtful, "row", "left").where("spare is null or not spare").dropDuplicates(["row"])
+    return keyed.where(~marked).select("doc.*").unionAll(kept.select("doc.*"))
+
+
 def near_documents(spark, root: str) -> DataFrame:
     """Group the near-duplicate texts of ``documents``."""
     return near_texts(spark.read.parquet(f"{root}/documents.parquet"))
