@@ -180,7 +180,9 @@ def read_archives(archives: DataFrame, id_type: str = "bigint", payloads: bool =
         names = [part.split()[0] for part in schema.split(", ")]
         return pa.record_batch({n: pa.array([r[n] for r in rows], kinds.get(n, pa.string())) for n in names})
 
-    return archives.select("path").repartition(F.col("path")).mapInArrow(run, schema)
+    # a number that is asked for is kept, where Spark would read all these short rows in one task
+    tasks = max(archives.count(), 1)
+    return archives.select("path").repartition(tasks, "path").mapInArrow(run, schema)
 
 
 def archive_pages(spark, root: str, folder: str | None = None) -> DataFrame:

@@ -156,7 +156,7 @@ def fit(labelled: DataFrame, centroids: int = 4, sample_per_language: int = 400,
 
     fitted = sorted(sample.groupBy("lang").applyInPandas(centres, "lang string, centre binary, least array<double>").collect())
     stacked = np.stack([np.frombuffer(r.centre, np.float32) for r in fitted]) if fitted else np.zeros((0, SLOTS), np.float32)
-    return Centroids(weights, stacked, [r.lang for r in fitted], np.array([r.least for r in fitted]).reshape(len(fitted), -1))
+    return Centroids(weights, stacked, [r.lang for r in fitted], np.array([r.least for r in fitted]).reshape(len(fitted), len(LENGTHS) + 1))
 
 
 def identify(docs: DataFrame, model: Centroids) -> DataFrame:

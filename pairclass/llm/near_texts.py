@@ -31,8 +31,8 @@ from pairclass.session import materialize
 
 #: Most bits (as a power of two) of a set's small sketch, and bits of a map of wanted rows.
 SKETCH_BITS, MAP_BITS = 10, 24
-#: Sets of a block whose pairs are compared in one place. A set travels once for each block that it meets.
-BLOCK_SETS = 1024
+#: Sets of a block whose pairs are compared in one place.
+BLOCK_SETS = 256
 #: Random orders whose first sets are compared with all others of a signature.
 ORDERS = 4
 

@@ -22,6 +22,15 @@ def test_archives_give_back_what_was_written(spark, scratch):
     assert archives.read_archives(archives.write_archives(archives.with_references(pages.limit(0)), scratch)).count() == 0
 
 
+def test_many_archives_are_read_by_many_tasks(spark, scratch):
+    from pyspark.sql import functions as F
+
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", f"page {i}" * 9) for i in range(40)], "page_id long, url string, html string")
+    written = archives.write_archives(archives.with_references(pages).repartition(8), scratch, archive_bytes=200, sample_bytes=100, dictionary_bytes=64)
+    read = archives.read_archives(written).withColumn("task", F.spark_partition_id())
+    assert written.count() > 8 and read.count() == 40 and read.select("task").distinct().count() > 4
+
+
 def vectors() -> dict[int, list | None]:
     pick = np.random.default_rng(9)
     rows = {i: pick.standard_normal(16).tolist() for i in range(300)}
