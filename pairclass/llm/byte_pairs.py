@@ -79,6 +79,8 @@ class Vocabulary:
         """Rank of each pair of neighbouring ids, NO_MERGE where they don't join."""
         keys, made = self.merges
         wanted = left << 32 | right
+        if not len(keys):
+            return np.full(len(wanted), NO_MERGE)
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         return np.where(keys[at] == wanted, made[at], NO_MERGE)
 
@@ -87,12 +89,19 @@ class Vocabulary:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
+def every_other(at: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The places of ``at`` (rising) that are left when each takes its right neighbour's token."""
+    starts = np.append(True, after[at[:-1]] != at[1:])
+    order = np.arange(len(at))
+    return at[(order - order[starts][np.cumsum(starts) - 1]) % 2 == 0]
+
+
 def replay(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Encode all ``words`` together: their ids in one array, and how many each word has.
 
-    Where a pair stands several times in a word, its leftmost place is joined
-    first and the others wait for their turn, because the new token may open a
-    merge of lower rank.
+    Where a pair stands several times in a word, its places are joined from left to
+    right, all in one step. Only if a new token opens a merge of lower rank, the places
+    after it wait, since that merge comes first.
     """
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     size = int(lengths.sum())
@@ -126,26 +135,41 @@ def replay(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.n
                 places[r] = [at[start:end]]
                 heapq.heappush(waiting, r)
 
+    def behind_lower(at: np.ndarray, r: int) -> np.ndarray:
+        """Which places follow one of the same word whose new token opens a merge below ``r``."""
+        joined = after[at]
+        left, right = before[at], after[joined]
+        # the place to the left may have been joined just before
+        just_joined = np.append(False, joined[:-1] == left[1:])
+        opened = np.minimum(
+            np.where(left == size, NO_MERGE, vocabulary.ranks(np.where(just_joined, r, ids[left]), np.full(len(at), r))),
+            np.where(right == size, NO_MERGE, vocabulary.ranks(np.full(len(at), r), ids[right])))
+        so_far = np.cumsum(opened < r)
+        first = np.append(True, word[at[1:]] != word[at[:-1]])
+        ahead = so_far - (opened < r)  # such places before this one, in all words
+        return ahead > ahead[first][np.cumsum(first) - 1]
+
     remember(inner)
     while waiting:
         r = heapq.heappop(waiting)
-        found = places.pop(r)
-        at = found[0] if len(found) == 1 else np.unique(np.concatenate(found))
+        at = np.unique(np.concatenate(places.pop(r)))
         at = at[rank[at] == r]  # a place may have changed since it was noted
         if not len(at):
             continue
-        if len(at) > 1:
-            leftmost = np.append(True, word[at[1:]] != word[at[:-1]])
-            if not leftmost.all():
-                remember(at[~leftmost])
-                at = at[leftmost]
+        if (word[at[1:]] == word[at[:-1]]).any():
+            noted, at = at, every_other(at, after)
+            waits = behind_lower(at, r)
+            if waits.any():
+                at = at[~waits]
+                remember(np.setdiff1d(noted, at, assume_unique=True))
         joined = after[at]
-        following, preceding = after[joined], before[at]
+        following = after[joined]
         ids[at] = r
         alive[joined] = False
         rank[joined] = NO_MERGE
         after[at] = following
         before[following] = at
+        preceding = before[at]
         touched = np.concatenate((preceding[preceding != size], at))
         right = after[touched]
         rank[touched] = np.where(right == size, NO_MERGE, vocabulary.ranks(ids[touched], ids[right]))
