@@ -1,10 +1,13 @@
 """Link replies to the messages they quote and order them into conversations.
 
-A message is cut into passages: lines of one quote level, broken by blank lines. A
-passage quoted at the first level names the parent: the latest earlier message that has
-the same passage as its own words, in whatever case and spacing. Replies often quote only
-part of a passage, so where no whole one is found, its lines and sentences are looked
-up. Messages then follow their parents up to the first message of the conversation.
+A message is cut into passages: lines of one quote level, broken by blank lines. What a
+reply quotes stood in its parent one level less deep: the first level as the parent's own
+words, deeper ones as what the parent quoted itself. So a short answer that many
+conversations share is told apart by the question quoted with it. The longest stretch of
+passages that an earlier message holds names the parent, in whatever case and spacing.
+Replies often quote only part of a passage, so where no whole one is found, its lines and
+sentences are looked up. Messages then follow their parents up to the first message of the
+conversation.
 """
 
 from __future__ import annotations
@@ -16,8 +19,8 @@ from pairclass.session import materialize
 
 #: Lines by which mail programs introduce a quotation, if one follows.
 ATTRIBUTION = r"(?i)^\s*\S.*\bwrote:\s*$"
-#: Stretches of the message order in which the latest earlier passage is looked up.
-STRETCHES = 256
+#: The message order is cut into the square of this many shares, in which the latest earlier passage is looked up.
+SHARES = 16
 
 
 def passages(messages: DataFrame) -> DataFrame:
@@ -37,6 +40,24 @@ def passages(messages: DataFrame) -> DataFrame:
     return found.select("message_id", "level", F.col("lines")[0]["line"].alias("first"), written.alias("words"), F.xxhash64(normal).alias("hash"))
 
 
+def stretches(passages: DataFrame) -> DataFrame:
+    """What can name a message: ``message_id``, ``length``, ``whole`` and ``hash`` of stretches of its passages.
+
+    These are every passage of its own words, every two passages in a row and all passages
+    together (``whole``), with their levels. Each holds some of the message's own words, as its quotations
+    alone would also fit other replies to the same message.
+    """
+    placed = passages.select("message_id", "first", "level", "hash", F.length("words").cast("long").alias("length"))
+    before = F.lag(F.struct("level", "hash", "length")).over(Window.partitionBy("message_id").orderBy("first"))
+    single = F.struct(F.col("level").alias("least"), "length", F.lit(False).alias("whole"), F.xxhash64("level", "hash").alias("hash"))
+    double = F.struct(F.least("level", "before.level").alias("least"), (F.col("length") + F.col("before.length")).alias("length"), F.lit(False).alias("whole"),
+                      F.xxhash64("before.level", "before.hash", "level", "hash").alias("hash"))
+    short = placed.withColumn("before", before).select("message_id", F.explode(F.array(single, F.when(F.col("before").isNotNull(), double))).alias("stretch"))
+    whole = placed.groupBy("message_id").agg(F.min("level").alias("least"), F.sum("length").alias("length"), F.sort_array(F.collect_list(F.struct("first", "level", "hash"))).alias("all"))
+    whole = whole.select("message_id", F.struct("least", "length", F.lit(True).alias("whole"), F.xxhash64(F.lit("whole"), "all.level", "all.hash").alias("hash")).alias("stretch"))
+    return short.union(whole).where("stretch.least = 0").select("message_id", "stretch.length", "stretch.whole", "stretch.hash")
+
+
 def pieces(passages: DataFrame) -> DataFrame:
     """The lines (``kind`` 0) and the sentences (1) of each passage: ``message_id``, ``first``, ``kind``, ``length``, ``hash``."""
     normal = lambda text: F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
@@ -61,22 +82,28 @@ def parents_by_pieces(quoted: DataFrame, own: DataFrame) -> DataFrame:
     return by_passage.where("2 * known >= total").groupBy("message_id").agg(F.max("best")["source"].alias("parent_id"))
 
 
+def share_of(bounds: list[int]) -> Column:
+    """How many of ``bounds`` (rising) are at most ``message_id``: every ``SHARES``-th is looked at first, then those up to the next."""
+    reached = lambda some: F.size(F.filter(some, lambda b: b <= F.col("message_id")))
+    coarse = reached(F.array(*map(F.lit, bounds[SHARES - 1::SHARES]))) * SHARES
+    return coarse + reached(F.slice(F.array(*map(F.lit, bounds)), coarse + 1, SHARES))
+
+
 def latest_earlier(quoted: DataFrame, own: DataFrame) -> DataFrame:
     """``message_id`` and ``quote`` of each row of ``quoted``, and ``source``: the largest ``message_id`` below the quoting one that has ``hash`` among its own passages.
 
-    The order of messages is cut into stretches, so a passage that very many messages
-    share is looked up in many tasks.
+    The order of messages is cut into shares of about as many rows, whatever gaps the ids
+    have, so a passage that very many messages share is looked up in many tasks.
     """
-    limits = own.agg(F.min("message_id").alias("low"), F.max("message_id").alias("high")).first()
-    width = max(((limits["high"] or 0) - (limits["low"] or 0)) // STRETCHES + 1, 1)
-    stretch: Column = F.floor(F.col("message_id") / width)
+    n = SHARES**2
+    bounds = own.agg(F.percentile_approx("message_id", [i / n for i in range(1, n)])).first()[0] or [0] * (n - 1)
     both = own.select("hash", "message_id", F.col("message_id").alias("source"), F.lit(None).cast(quoted.schema["quote"].dataType).alias("quote")).union(
         quoted.select("hash", "message_id", F.lit(None).cast("long"), "quote"))
-    both = both.withColumn("stretch", stretch)
-    before = Window.partitionBy("hash").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = both.groupBy("hash", "stretch").agg(F.max("source").alias("source")).select("hash", "stretch", F.max("source").over(before).alias("carried"))
-    near = Window.partitionBy("hash", "stretch").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
-    found = both.withColumn("near", F.max("source").over(near)).where("quote is not null").join(carried, ["hash", "stretch"])
+    both = both.withColumn("share", share_of(bounds))
+    before = Window.partitionBy("hash").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.groupBy("hash", "share").agg(F.max("source").alias("source")).select("hash", "share", F.max("source").over(before).alias("carried"))
+    near = Window.partitionBy("hash", "share").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    found = both.withColumn("near", F.max("source").over(near)).where("quote is not null").join(carried, ["hash", "share"])
     return found.select("message_id", "quote", F.coalesce("near", "carried").alias("source"))
 
 
@@ -101,16 +128,19 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
     ``messages`` has ``message_id`` (long, rising in time) and ``text``. Returns
     ``conversation_id`` (its first message), ``depth`` (replies above the message),
     ``message_id``, ``parent_id`` and ``text`` without quotations. Sorted by the first
-    three, every reply follows what it answers. Of several quoted passages the longest
-    with a source names the parent; without any, the longest line or sentence. Messages that quote nothing known begin a conversation;
+    three, every reply follows what it answers. The longest stretch of quoted passages with a
+    source names the parent; without any, the longest line or sentence. If several messages hold
+    it, one that holds nothing else is the parent, then the latest one. Messages that quote nothing known begin a conversation;
     null texts are empty. Rows without an id are left out, and of rows that repeat an id the
     smallest text stays. Other columns are ignored.
     """
     messages = messages.where("message_id is not null").groupBy(F.col("message_id").cast("long").alias("message_id")).agg(F.min("text").alias("text"))
     found = materialize(passages(messages), "passages")
     quoted, said = found.where("level = 1"), found.where("level = 0")
-    sources = latest_earlier(quoted.select("message_id", "hash", F.struct(F.length("words").alias("length")).alias("quote")), said).where("source is not null")
-    parents = materialize(sources.groupBy("message_id").agg(F.max(F.struct("quote.length", "source"))["source"].alias("parent_id")), "parents")
+    asked = materialize(stretches(found.where("level > 0").withColumn("level", F.col("level") - 1)), "quoted-stretches")
+    known = stretches(found).join(asked.select("hash").distinct(), "hash", "left_semi").select("message_id", "hash").distinct()
+    sources = latest_earlier(asked.select("message_id", "hash", F.struct("length", "whole").alias("quote")), materialize(known, "known-stretches")).where("source is not null")
+    parents = materialize(sources.groupBy("message_id").agg(F.max(F.struct("quote.length", "quote.whole", "source"))["source"].alias("parent_id")), "parents")
     parents = parents.union(parents_by_pieces(quoted.join(parents, "message_id", "left_anti"), said))
     own = found.where("level = 0").groupBy("message_id").agg(F.array_join(F.sort_array(F.collect_list(F.struct("first", "words")))["words"], "\n\n").alias("text"))
     named = materialize(messages.select("message_id").join(parents, "message_id", "left").join(own, "message_id", "left"), "replies")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
@@ -125,3 +127,32 @@ def test_replies_that_quote_part_of_a_paragraph_are_linked(spark):
         (5, "> Hi all,\n> the meeting of the board is moved to Monday.\nFine."), (6, "> I have one.\nGreat.")]
     found = {r.message_id: r.parent_id for r in quotes.linked_conversations(spark.createDataFrame(mails, "message_id long, text string")).collect()}
     assert found == {1: None, 2: None, 3: 1, 4: 1, 5: None, 6: 3}
+
+
+def test_short_answers_are_told_apart_by_the_question_quoted_with_them(spark):
+    # made-up messages: two conversations take turns and share the answer "Yes."
+    texts = {1: "Is the first archive complete?", 2: "Can the second job start?",
+             3: "> Is the first archive complete?\n\nYes.", 4: "> Can the second job start?\n\nYes.",
+             5: ">> Is the first archive complete?\n\n> Yes.\n\nThen I will copy it.",
+             6: "> Yes.\n>> Can the second job start?\n\nGood.",
+             7: ">>> Is the first archive complete?\n>> Yes.\n> Then I will copy it.\n\nThanks.",
+             8: "> Yes.\n\nWhich one?"}
+    found = quotes.linked_conversations(spark.createDataFrame(list(texts.items()), "message_id long, text string"))
+    assert {r.message_id: (r.parent_id, r.conversation_id) for r in found.collect()} == {
+        1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (2, 2), 5: (3, 1), 6: (4, 2), 7: (5, 1), 8: (4, 2)}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_parents_equal_a_plain_search(spark, seed):
+    """Each message quotes all of an earlier one; the latest that holds all of it is the parent."""
+    pick = random.Random(seed)
+    levels: dict[int, list[tuple[int, str]]] = {}  # passages (level, words) of each made-up message
+    expected = {}
+    for i in range(120):
+        quoted = [(level + 1, words) for level, words in levels[pick.randrange(i)]] if i > 5 and pick.random() < 0.8 else []
+        levels[i] = [*quoted, (0, pick.choice(["Yes.", "No.", "Why?", f"Message {i} says more."]))]
+        holders = [j for j in range(i) if quoted and levels[j] == [(level - 1, words) for level, words in quoted]]
+        expected[i] = max(holders, default=None)
+    rows = [(i, "\n\n".join(">" * level + " " + words for level, words in passages)) for i, passages in levels.items()]
+    found = quotes.linked_conversations(spark.createDataFrame(rows, "message_id long, text string"))
+    assert {r.message_id: r.parent_id for r in found.collect()} == expected
