@@ -10,6 +10,7 @@ Only counts leave the tasks, never the pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -94,15 +95,17 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     Returns a row per input row: ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable by links) and ``kept`` (it is its own
     component's id). Vectors that are null, empty or zero or hold null or non-finite
-    components link with nothing. Equal vectors are compared once and count as often as
-    they occur.
+    components link with nothing, and vectors of different lengths not with each other.
+    Equal vectors are compared once and count as often as they occur.
     """
-    vectors = usable_vectors(rows, id_column, vector_column, unit=True)
-    labels = linked_groups(vectors, least_cosine)
-    counts = link_counts(labels.join(vectors, "node").select("component", "node", "copies", "vector"), least_cosine)
-    known = vectors.join(labels, "node", "left").join(counts, "node", "left").where("component is not null or copies > 1").select(
-        "vector", F.coalesce("component", "node").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))
-    known = materialize(known, "linked-vectors")
+    def linked(vectors: DataFrame) -> DataFrame:
+        labels = linked_groups(vectors, least_cosine)
+        counts = link_counts(labels.join(vectors, "node").select("component", "node", "copies", "vector"), least_cosine)
+        known = vectors.join(labels, "node", "left").join(counts, "node", "left").where("component is not null or copies > 1").select(
+            "vector", F.coalesce("component", "node").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))
+        return materialize(known, "linked-vectors")
+
+    known = reduce(DataFrame.union, map(linked, usable_vectors(rows, id_column, vector_column, unit=True)))
     as_bytes = with_bytes(rows, id_column, vector_column)
     found = as_bytes.join(known, "vector", "left")
     component = F.coalesce("component", "id")

@@ -29,17 +29,17 @@ STRETCH = 2048
 EDGES = "src long, dst long, far float"
 
 
-def usable_vectors(rows: DataFrame, id_column: str, vector_column: str, unit: bool) -> DataFrame:
-    """Distinct usable vectors as a stored table: ``node``, ``copies``, ``vector``, ``code``.
+def usable_vectors(rows: DataFrame, id_column: str, vector_column: str, unit: bool) -> list[DataFrame]:
+    """Distinct usable vectors as stored tables of ``node``, ``copies``, ``vector``, ``code``, one for each number of components.
 
     ``node`` is the smallest id of those with this vector, ``vector`` its components as
     doubles, ``code`` a short form of it (of unit length if ``unit``). Vectors that are
-    null, empty or zero, that hold null or non-finite components, or whose length is not
-    the most common one, are left out.
+    null, empty or zero, or that hold null or non-finite components, are left out. Without
+    any usable vector there is one empty table.
     """
     found = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("v"))
     found = found.where("id is not null and size(v) > 0 and not exists(v, x -> x is null or isnan(x) or abs(x) = double('inf')) and exists(v, x -> x != 0)")
-    sizes = found.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
+    sizes = sorted(r.n for r in found.select(F.size("v").alias("n")).distinct().collect()) or [0]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,8 +47,11 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str, unit: bo
                 vectors = batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) + 0.0
                 yield pa.record_batch({"id": batch.column("id"), "vector": binary(vectors), "code": binary(shortened(vectors, unit))})
 
-    encoded = found.where(F.size("v") == (sizes[0]["n"] if sizes else 0)).mapInArrow(encode, "id long, vector binary, code binary")
-    return materialize(encoded.groupBy("vector", "code").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vectors")
+    def stored(size: int) -> DataFrame:
+        encoded = found.where(F.size("v") == size).mapInArrow(encode, "id long, vector binary, code binary")
+        return materialize(encoded.groupBy("vector", "code").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vectors")
+
+    return [stored(size) for size in sizes]
 
 
 def binary(rows: np.ndarray) -> pa.Array:
@@ -179,6 +182,15 @@ def projected(nodes: DataFrame, projections: int, seed: int, bits: int = 32) ->
     return nodes.mapInArrow(run, "node long, part long, code binary, worst float, spot long")
 
 
+def everywhere(nodes: DataFrame) -> DataFrame:
+    """Each node once per meeting (``spot``) of its block with every other block, so that all nodes meet."""
+    blocks = max(-(-2 * nodes.count() // STRETCH), 1)
+    block = F.pmod(F.xxhash64("node"), F.lit(blocks))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    placed = nodes.withColumn("block", block).withColumn("other", other)
+    return placed.select("node", "part", "code", "worst", (F.least("block", "other") * blocks + F.greatest("block", "other")).alias("spot"))
+
+
 def around(edges: DataFrame, k: int) -> DataFrame:
     """For each node (``middle``) its neighbours, and up to ``k`` nodes that have it as neighbour (``node``)."""
     back = Window.partitionBy("dst").orderBy("far", "src")
@@ -257,8 +269,9 @@ def neighbour_graph(vectors: DataFrame, k: int = 20, within: float = 0.0, projec
     ``paths`` are then edges within the parts: a neighbour in another part leads over them
     to the nodes beside it.
 
-    Each round after ``usual_rounds`` takes ``projections`` more than the one before. Raises
-    an error if ``patience`` of these pass without a better recall that is still too low.
+    Each round after ``usual_rounds`` takes ``projections`` more than the one before. If
+    ``patience`` of these pass without a better recall and it is still too low, all nodes are
+    compared with each other, block by block.
     """
     nodes = vectors.select("node", F.col("part" if "part" in vectors.columns else "node").alias("part"), "code")
     measure = audited(nodes, audit_k, within, sample)
@@ -281,4 +294,5 @@ def neighbour_graph(vectors: DataFrame, k: int = 20, within: float = 0.0, projec
         if reached > best:
             best, best_turn = reached, turn
         if turn - max(best_turn, usual_rounds - 1) >= patience:
-            raise RuntimeError(f"the neighbour graph stays at a recall of {best:.3f}, below {recall}")
+            met = everywhere(known).repartition("spot").sortWithinPartitions("spot")
+            return materialize(merged(edges.union(compared(met, "spot", k, within)), k, within), "neighbours")

@@ -8,6 +8,7 @@ ends when no query has anything left to visit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ def measured(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return both.select("query", "node", "vq", "vn").mapInArrow(run, "query long, node long, score double")
 
 
-def greedy_search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, beam: int, degree: int, most_steps: int = 20) -> DataFrame:
+def greedy_search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, beam: int, degree: int) -> DataFrame:
     """The ``beam`` nearest vectors met from each query's own node: ``query``, ``node``, ``score``.
 
     ``queries`` has the column ``query``, a node of ``vectors``. A node's neighbours are
@@ -43,31 +44,22 @@ def greedy_search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, beam
     steps = materialize(graph.select("src", "dst").union(reverse).distinct().toDF("node", "next"), "search-graph")
     nearest = Window.partitionBy("query").orderBy("score", "node")
     met = materialize(queries.select("query", F.col("query").alias("node"), F.lit(0.0).alias("score"), F.lit(False).alias("visited")), "beam")
-    for _ in range(most_steps):
+    while not met.where("not visited").isEmpty():
         ahead = met.where("not visited").join(steps, "node").select("query", F.col("next").alias("node")).distinct()
         fresh = measured(ahead.join(met.select("query", "node"), ["query", "node"], "left_anti"), vectors).withColumn("visited", F.lit(False))
         ranked = met.withColumn("visited", F.lit(True)).unionByName(fresh).withColumn("place", F.row_number().over(nearest))
         met = materialize(ranked.where(F.col("place") <= beam).drop("place"), "beam")
-        if met.where("not visited").isEmpty():
-            break
     return met.select("query", "node", "score")
 
 
-def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding", beam: int = 32) -> DataFrame:
-    """The ``k`` nearest other vectors of each query, nearest first, ties to the smaller id.
-
-    ``queries`` are rows of ``rows``. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
-    ``score`` (Euclidean distance). Vectors that are null, empty or zero or hold null or
-    non-finite components take no part. Equal vectors are one node of the graph; a result
-    lists as many of them as it has room for, smallest ids first.
-    """
-    vectors = usable_vectors(rows, id_column, vector_column, unit=False)
+def _nearest(vectors: DataFrame, rows: DataFrame, queries: DataFrame, k: int, beam: int) -> DataFrame:
+    """``nearest_vectors`` among ``vectors`` of one length; rows and queries have ``id`` and ``vector``."""
     graph = neighbour_graph(vectors, k=20, projections=8, recall=0.95, audit_k=k)
-    asked = materialize(with_bytes(queries, id_column, vector_column).join(vectors.select("vector", "node"), "vector").select("id", F.col("node").alias("query")).distinct(), "queries")
+    asked = materialize(queries.join(vectors.select("vector", "node"), "vector").select("id", F.col("node").alias("query")).distinct(), "queries")
     found = greedy_search(asked.select("query").distinct(), graph, vectors, max(beam, k + 1), degree=20)
 
     # a copied vector stands for its k + 1 smallest ids, so that a query may leave itself out
-    copied = with_bytes(rows, id_column, vector_column).join(vectors.where("copies > 1").select("vector", "node"), "vector").select("node", "id").distinct()
+    copied = rows.join(vectors.where("copies > 1").select("vector", "node"), "vector").select("node", "id").distinct()
     by_id = Window.partitionBy("node").orderBy("id")
     copied = copied.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k + 1).select("node", "id")
     listed = found.join(copied.withColumnRenamed("id", "copy"), "node", "left").select("query", F.coalesce("copy", "node").alias("vec_id"), "score")
@@ -76,6 +68,19 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 10, id_column:
     return named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding", beam: int = 32) -> DataFrame:
+    """The ``k`` nearest other vectors of each query, nearest first, ties to the smaller id.
+
+    ``queries`` are rows of ``rows``. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
+    ``score`` (Euclidean distance). Vectors that are null, empty or zero or hold null or
+    non-finite components take no part, and a query finds vectors of its own length only.
+    Equal vectors are one node of the graph; a result
+    lists as many of them as it has room for, smallest ids first.
+    """
+    tables = usable_vectors(rows, id_column, vector_column, unit=False)
+    return reduce(DataFrame.union, (_nearest(t, with_bytes(rows, id_column, vector_column), with_bytes(queries, id_column, vector_column), k, beam) for t in tables))
+
+
 def nearest_embeddings(spark, root: str) -> DataFrame:
     """The 10 nearest embeddings of every hundredth row of ``embeddings``."""
     rows = spark.read.parquet(f"{root}/embeddings.parquet")

@@ -84,13 +84,38 @@ def test_search_finds_the_nearest(spark):
 
 def test_neighbour_lists_are_refined_until_recall_suffices(spark, monkeypatch):
     table = spark.createDataFrame([(i, v) for i, v in vectors().items() if i < 60], "vec_id long, embedding array<double>")
-    usable = neighbour_graph.usable_vectors(table, "vec_id", "embedding", unit=False)
+    [usable] = neighbour_graph.usable_vectors(table, "vec_id", "embedding", unit=False)
     measured = iter([0.5, 0.6, 0.7, 0.7, 0.7, 0.8, 0.8, 0.8, 0.9, 0.96])
     monkeypatch.setattr(neighbour_graph, "audited", lambda *_: lambda edges: next(measured))
     assert neighbour_graph.neighbour_graph(usable).count() and next(measured, None) is None
     monkeypatch.setattr(neighbour_graph, "audited", lambda *_: lambda edges: 0.5)
-    with pytest.raises(RuntimeError, match="recall of 0.500"):
-        neighbour_graph.neighbour_graph(usable, usual_rounds=2, patience=1)
+    # where recall stays low, all nodes are compared
+    monkeypatch.setattr(neighbour_graph, "compared", only_meetings(neighbour_graph.compared))
+    monkeypatch.setattr(neighbour_graph, "STRETCH", 16)
+    found = neighbour_graph.neighbour_graph(usable, k=5, usual_rounds=1, patience=1).collect()
+    rows = usable.orderBy("node").collect()
+    far = neighbour_graph.squared_distances(neighbour_graph.lengthened(neighbour_graph.pa.array([bytes(r.code) for r in rows])))
+    np.fill_diagonal(far, np.inf)
+    for i, r in enumerate(rows):
+        assert np.allclose(sorted(e.far for e in found if e.src == r.node), np.sort(far[i])[:5], atol=1e-3)
+
+
+def only_meetings(compared):
+    """``compared`` that finds nothing in stretches or among neighbours."""
+    return lambda rows, key, k, within, most=None: compared(rows if key == "spot" and most is None else rows.limit(0), key, k, within, most)
+
+
+def test_vectors_of_each_length_are_compared_among_themselves(spark):
+    pick = np.random.default_rng(5)
+    long, short = pick.standard_normal((30, 8)), pick.standard_normal((4, 3))
+    rows = {i: v.tolist() for i, v in enumerate(long)} | {30 + i: v.tolist() for i, v in enumerate(short)} | {34: short[1].tolist(), 35: None}
+    table = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
+    links = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(table, least_cosine=0.9999).collect()}
+    assert links == {i: (0, i) for i in rows} | {31: (1, 31), 34: (1, 31)}
+    nearest = vector_search.nearest_vectors(table, table.where("vec_id in (0, 31, 35)"), k=3).collect()
+    assert {r.vec_id for r in nearest if r.query_id == 31} <= {30, 32, 33, 34} and {r.query_id for r in nearest} == {0, 31}
+    assert [r.vec_id for r in nearest if r.query_id == 31 and r.rank == 1] == [34]
+    assert len(nearest) == 6 and all(r.vec_id < 30 for r in nearest if r.query_id == 0)
 
 
 def test_components_of_a_chain_and_a_star(spark):
