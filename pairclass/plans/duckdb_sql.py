@@ -776,6 +776,37 @@ SELECT pair_id, CASE WHEN low AND label IS NOT NULL THEN 'train' ELSE 'test' END
        1 / (1 + exp(-((SELECT prior FROM prior) + sum(worth)))) AS probability
 FROM s JOIN worths USING (predictor, decile) GROUP BY pair_id, low, label"""
 
+PREDICTOR_CALIBRATION_SQL = f"""WITH {_SCORED},
+d AS (
+  SELECT *, 1 + 10 * (rank() OVER (PARTITION BY predictor ORDER BY score) - 1) // count(*) OVER (PARTITION BY predictor) AS decile
+  FROM scored WHERE NOT isnan(score)
+)
+SELECT predictor, CAST(decile AS INTEGER) AS decile, count(*) AS n_scored, avg(score) AS mean_score, avg(label) AS contact_rate
+FROM d GROUP BY ALL"""
+
+MODEL_VERSUS_PREDICTORS_SQL = f"""WITH model AS ({NAIVE_BAYES_SCORES_SQL}), {_LATEST},
+places AS (
+  SELECT predictor, label,
+         rank() OVER w_score + (count(*) OVER (PARTITION BY predictor, score) - 1) / 2 AS outside,
+         rank() OVER w_model + (count(*) OVER (PARTITION BY predictor, probability) - 1) / 2 AS own
+  FROM latest JOIN model USING (pair_id) WHERE score IS NOT NULL AND NOT isnan(score)
+  WINDOW w_score AS (PARTITION BY predictor ORDER BY score), w_model AS (PARTITION BY predictor ORDER BY probability)
+),
+sums AS (
+  SELECT predictor, count(*) FILTER (WHERE label = 1) AS n_pos, count(*) FILTER (WHERE label = 0) AS n_neg,
+         sum(outside) FILTER (WHERE label = 1) AS outside, sum(own) FILTER (WHERE label = 1) AS own
+  FROM places GROUP BY predictor
+)
+SELECT predictor, n_pos, n_neg,
+       CASE WHEN n_pos * n_neg > 0 THEN (outside - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg) END AS predictor_auc,
+       CASE WHEN n_pos * n_neg > 0 THEN (own - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg) END AS model_auc
+FROM sums"""
+
+QUARANTINE_COUNTS_SQL = f"""WITH bad AS ({VALIDATE_PAIR_ROWS_SQL}),
+n AS (SELECT (SELECT count(*) FROM (SELECT DISTINCT pair_id, loaded_at FROM pair_rows)) AS n_records,
+             (SELECT count(*) FROM (SELECT DISTINCT pair_id, loaded_at FROM bad)) AS n_quarantined)
+SELECT n_records, n_records - n_quarantined AS n_clean, n_quarantined, (SELECT count(*) FROM bad) AS n_bad_cells FROM n"""
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "current_pairs": CURRENT_PAIRS_SQL,
@@ -835,4 +866,7 @@ BY_QUERY = {
     "chain_contact_map_density": CHAIN_CONTACT_MAP_DENSITY_SQL,
     "delivery_drift": DELIVERY_DRIFT_SQL,
     "combine_predictors": COMBINE_PREDICTORS_SQL,
+    "predictor_calibration": PREDICTOR_CALIBRATION_SQL,
+    "model_versus_predictors": MODEL_VERSUS_PREDICTORS_SQL,
+    "quarantine_counts": QUARANTINE_COUNTS_SQL,
 }

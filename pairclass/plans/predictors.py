@@ -18,6 +18,7 @@ from pairclass.functions.parse import parse_int
 from pairclass.operators import metrics as M
 from pairclass.operators.current import current_pairs, latest_rows
 from pairclass.operators.distributions import with_parts
+from pairclass.plans.classify import naive_bayes_scores
 from pairclass.session import materialize
 from pairclass.sources import tables
 
@@ -102,6 +103,39 @@ def predictor_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame) -> DataFrame:
+    """Mean score and contact rate of each predictor's score deciles; for a calibrated predictor they are close.
+
+    ``scored`` has ``predictor``, ``score`` and ``label``. Equal scores share a decile.
+    """
+    placed = with_parts(materialize(scored.select("predictor", "score", "label"), "scored"), ["predictor"], "score")
+    return placed.groupBy("predictor", F.col("part").alias("decile")).agg(
+        F.count(F.lit(1)).alias("n_scored"), F.avg("score").alias("mean_score"), F.avg("label").alias("contact_rate"))
+
+
+def predictor_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each predictor's scores can be read as contact probabilities, by deciles."""
+    return calibration(_scored(spark, root).where(~F.isnan("score")))
+
+
+def compared_with_model(scores: DataFrame, model: DataFrame) -> DataFrame:
+    """Each predictor's AUC and the model's over the pairs that both have scored.
+
+    ``model`` has ``pair_id``, ``label`` and ``probability`` of held-out pairs.
+    """
+    sure = latest_scores(scores).where(F.col("score").isNotNull() & ~F.isnan("score"))
+    both = materialize(sure.join(model, PAIR_KEY).select("predictor", "label", "score", "probability"), "common-pairs")
+    own = M.roc_auc(both, "probability", groups=["predictor"]).select("predictor", F.col("auc").alias("model_auc"))
+    outside = M.roc_auc(both, "score", groups=["predictor"])
+    return outside.withColumnRenamed("auc", "predictor_auc").join(own, "predictor").select("predictor", "n_pos", "n_neg", "predictor_auc", "model_auc")
+
+
+def model_versus_predictors(spark: SparkSession, root: str) -> DataFrame:
+    """The 60/40 naive Bayes model beside each outside predictor, on the same held-out pairs."""
+    model = naive_bayes_scores(spark, root).select(PAIR_KEY, "label", "probability")
+    return compared_with_model(tables.submitted_scores(spark, root), model)
+
+
 def combined(scores: DataFrame, labels: DataFrame, train_share: float = 0.6) -> DataFrame:
     """One contact probability per pair from the latest scores of all predictors.
 

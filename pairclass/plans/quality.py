@@ -145,6 +145,15 @@ def quarantine(pair_rows: DataFrame, fields: Sequence[Field], clean_path: str, b
             "quarantined_rows": bad.select(PAIR_KEY, "loaded_at").distinct().count()}
 
 
+def quarantine_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How many pair records are clean and how many quarantined, after writing both tables under ``out``."""
+    out = out or work_path(spark, "quarantined_pairs")
+    validate_pair_rows(spark, root, out)
+    return spark.read.parquet(f"{out}/counts").select(
+        (F.col("clean_rows") + F.col("quarantined_rows")).alias("n_records"), F.col("clean_rows").alias("n_clean"),
+        F.col("quarantined_rows").alias("n_quarantined"), F.col("quarantined_cells").alias("n_bad_cells"))
+
+
 def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     """(pair_id, loaded_at) records delivered more than once, with copy counts."""
     return cur_ops.exact_duplicates(tables.pair_rows(spark, root))
