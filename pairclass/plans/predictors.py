@@ -179,9 +179,13 @@ def ranking_ranges(scored: DataFrame, draws: int = 200) -> DataFrame:
     chain are alike. The range leaves out the lowest and the highest fortieth of the draws.
     """
     # rows of a chain with equal scores count together, so draws multiply counts instead of rows
-    counts = scored.groupBy("predictor", "chain_id", "score").agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
-    # draw 0 takes every chain once
-    drawn = counts.select("*", F.posexplode(F.concat(F.array(F.lit(1)), times_drawn("chain_id", draws))).alias("draw", "times")).where("times > 0")
+    counts = materialize(scored.groupBy("predictor", "chain_id", "score").agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")), "chain-scores")
+    # draws are hashed once a chain, not for each of its scores; draw 0 takes every chain once
+    chains = counts.select("chain_id").distinct().select(
+        F.col("chain_id").alias("chain"), F.concat(F.array(F.lit(1)), times_drawn("chain_id", draws)).cast("array<tinyint>").alias("all_times"))
+    chains = materialize(chains, "drawn-chains")
+    drawn = counts.join(chains, F.col("chain_id").eqNullSafe(F.col("chain"))).select(
+        "predictor", "score", "pos", "neg", F.posexplode("all_times").alias("draw", "times")).where("times > 0")
     times = lambda c: F.sum((F.col(c) * F.col("times")).cast("double"))
     by_score = drawn.groupBy("predictor", "draw", "score").agg(times("pos").alias("n_pos"), times("neg").alias("n_neg"))
     areas = materialize(M.auc_from_counts(by_score, "score", ["predictor", "draw"]), "drawn-areas")

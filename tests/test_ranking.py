@@ -9,9 +9,11 @@ from collections import Counter
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from pairclass.fields import FEATURE_COLUMNS, LABEL, PAIR_KEY
 from pairclass.operators.current import current_pairs
+from pairclass.plans import predictors
 from pairclass.plans.delivery import type_fields
 from pairclass.plans.predictors import AT_MOST, ranking_ranges
 from pairclass.plans.selection import field_selection
@@ -46,6 +48,23 @@ def test_ranges_equal_brute_force(spark):
         assert found[p].share_first == led / 40
 
 
+def test_draws_are_made_once_a_chain(spark, monkeypatch):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(chain: str, draws: int):
+        def times(_):
+            made.add(1)
+            return [1] * draws
+        return F.udf(times, "array<int>")(chain)
+
+    monkeypatch.setattr(predictors, "times_drawn", counted)
+    # scores made up for the test: two chains, one of them null, with forty different scores each
+    rows = [("a", chain, i / 40, i % 2) for chain in (7, None) for i in range(40)]
+    found = ranking_ranges(spark.createDataFrame(rows, "predictor string, chain_id long, score double, label int"), 3).collect()
+    assert (found[0].n_draws, found[0].auc_low) == (3, found[0].auc)
+    assert made.value == 2
+
+
 def test_fields_are_ranked_as_by_brute_force(spark):
     root = data_dir("sf0.001")
     typed = type_fields(current_pairs(tables.pair_rows(spark, root)), load_fields(tables.header_lines(spark, root)), keep=[PAIR_KEY])
