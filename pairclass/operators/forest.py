@@ -4,6 +4,9 @@ MLlib grows trees level by level: each level is one distributed aggregation
 of split statistics, so the data never leaves the executors; only the trees
 reach the driver. Predictions are indexes, compared with indexed labels, and
 decoded back to label text.
+
+MLlib keeps beside each row how often every tree draws it, so rows take far more room
+there than in a table. Large training sets are dealt out anew for that.
 """
 
 from __future__ import annotations
@@ -18,6 +21,22 @@ from pyspark.sql import functions as F
 
 from pairclass.operators.features import decode_labels
 
+#: Bytes of training rows, with their draws, that one task reads.
+TASK_BYTES = 128 << 20
+
+
+def dealt_out(train: DataFrame, num_features: int, num_trees: int) -> DataFrame:
+    """``encoded`` and ``indexedLabel`` in tasks of about ``TASK_BYTES`` at most.
+
+    Rows that fit one task stay where they are. Rows that are dealt out may come in another order in
+    another run, and the trees then draw others.
+    """
+    rows = train.select("encoded", "indexedLabel")
+    tasks = -(-train.count() * (220 + 4 * num_features + 4 * num_trees) // TASK_BYTES)
+    if tasks <= 1:
+        return rows
+    return rows.repartition(max(tasks, train.sparkSession.sparkContext.defaultParallelism))
+
 
 @dataclass(frozen=True)
 class ForestModel:
@@ -32,7 +51,7 @@ class ForestModel:
         """Grow trees on ``encoded`` and ``indexedLabel``, as the label and category indexes make them."""
         trees = RandomForestClassifier(featuresCol="encoded", labelCol="indexedLabel", numTrees=num_trees, seed=seed)
         labels = train.schema["indexedLabel"].metadata["ml_attr"]["vals"]
-        return cls(trees.fit(train), tuple(features), tuple(labels))
+        return cls(trees.fit(dealt_out(train, len(features), num_trees)), tuple(features), tuple(labels))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add prediction (an index), predictedLabel and the share of label 1.

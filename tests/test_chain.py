@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
+from pairclass.operators import forest
 from pairclass.operators.chain import Chain, saved_chain, to_fit
 from pairclass.operators.features import CategoryIndex, LabelIndex, MinMaxRanges
 from pairclass.operators.forest import ForestModel
@@ -70,3 +72,14 @@ def test_encoders_of_a_preset_can_learn_from_training_rows_only(spark):
     assert exp.metrics(along, with_auc=False)["accuracy"] > majority
     with pytest.raises(ValueError, match="fit_on"):
         exp.fit(preset, fit_on="test")
+
+
+def test_large_training_sets_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    rows = spark.range(4000).coalesce(1).select(F.col("id").cast("double").alias("a"), F.when(F.col("id") % 3 == 0, "1").otherwise("0").alias("label"))
+    encoded = CategoryIndex.fit(rows, features=["a"]).transform(LabelIndex.fit(rows).transform(rows))
+    assert forest.dealt_out(encoded, 1, 100).rdd.getNumPartitions() == 1
+    # a row with the draws of 100 trees takes more than 400 bytes
+    monkeypatch.setattr(forest, "TASK_BYTES", 40_000)
+    tasks = forest.dealt_out(encoded, 1, 100).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 4000 and max(r["count"] for r in tasks) <= 100
+    assert ForestModel.fit(encoded, ["a"], num_trees=100).forest.getNumTrees == 100
