@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,31 @@ class LogisticModel:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], label: str = "label", max_iter: int = 100,
             reg: float = 0.3, l1_ratio: float = 0.8, tol: float = 1e-6) -> LogisticModel:
-        data = assemble(train.select(*features, F.col(label).cast("double").alias("label")), features)
+        return cls._of(cls._vectors(train, features, label), features, max_iter, reg, l1_ratio, tol)
+
+    @classmethod
+    def fit_each(cls, train: DataFrame, features: Sequence[str], penalties: Sequence[tuple[float, float]],
+                 label: str = "label", max_iter: int = 100, tol: float = 1e-6) -> list[LogisticModel]:
+        """A model of the same rows for each pair of penalty and L1 share.
+
+        The rows are read and assembled once, and kept by the executors until the last model is fitted.
+        """
+        data = cls._vectors(train, features, label).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return [cls._of(data, features, max_iter, reg, l1_ratio, tol) for reg, l1_ratio in penalties]
+        finally:
+            data.unpersist()
+
+    @staticmethod
+    def _vectors(train: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+        return assemble(train.select(*features, F.col(label).cast("double").alias("label")), features).select("features", "label")
+
+    @classmethod
+    def _of(cls, data: DataFrame, features: Sequence[str], max_iter: int, reg: float, l1_ratio: float, tol: float) -> LogisticModel:
         lr = LogisticRegression(maxIter=max_iter, regParam=reg, elasticNetParam=l1_ratio, tol=tol,
                                 standardization=True, fitIntercept=True, family="binomial",
                                 featuresCol="features", labelCol="label")
-        model = lr.fit(data.select("features", "label"))
+        model = lr.fit(data)
         try:
             iters = int(model.summary.totalIterations)
         except Exception:

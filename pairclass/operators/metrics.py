@@ -3,15 +3,20 @@
 All metrics are computed per group (a predictor, a preset, or one group for a
 whole test set) and returned as DataFrames. The exact AUC counts ties as one
 half: it is the probability that a random positive scores above a random
-negative. It needs running counts of negatives in score order, which
-:func:`pairclass.operators.running.running_sums` provides without sending a
-large group to one task.
+negative. It needs running counts of negatives in score order. Scores are dealt
+out by range, so a large group is spread over many tasks, and each task sends on
+only sums of its runs of scores. ROC points take their running counts from
+:func:`pairclass.operators.running.running_sums`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,13 +50,38 @@ def auc_from_counts(counts: DataFrame, score: str, groups: Sequence[str] = ()) -
     group and score, as kept by a stream that updates counts incrementally.
     """
     groups = list(groups)
-    cum = running_sums(counts, groups, score, ["n_neg"])
-    # negatives strictly below this score, plus half the tied ones
-    below = F.col("cum_n_neg") - F.col("n_neg")
-    wins = F.col("n_pos") * (below + 0.5 * F.col("n_neg"))
-    agg = cum.groupBy(*groups).agg(
-        F.sum("n_pos").alias("_p"), F.sum("n_neg").alias("_n"), F.sum(wins).alias("_w")
-    )
+
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Positives, negatives and pairs in the right order (``_w``) of each group in each batch of sorted scores."""
+        task = TaskContext.get().partitionId()
+        for number, batch in enumerate(batches):
+            if not batch.num_rows:
+                continue
+            new = np.zeros(batch.num_rows, bool)
+            new[0] = True
+            groups = batch.select(batch.schema.names[:-2])
+            for column in groups.columns:
+                here, last = column.slice(1), column.slice(0, len(column) - 1)
+                other = pc.fill_null(pc.not_equal(here, last), False)
+                new[1:] |= pc.or_(other, pc.xor(here.is_null(), last.is_null())).to_numpy(zero_copy_only=False)
+            start = np.flatnonzero(new)
+            pos, neg = (batch.column(c).to_numpy() for c in ("n_pos", "n_neg"))
+            below = np.cumsum(neg) - neg
+            below -= np.repeat(below[start], np.diff(np.append(start, len(neg))))
+            sums = [np.add.reduceat(x, start) for x in (pos, neg, pos * (below + 0.5 * neg))]
+            places = [pa.array(np.full(len(start), x, np.int32)) for x in (task, number)]
+            yield pa.RecordBatch.from_arrays([*[c.take(pa.array(start)) for c in groups.columns], *places, *map(pa.array, sums)],
+                                             names=[*groups.schema.names, "_task", "_run", "_p", "_n", "_w"])
+
+    n = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = counts.select(*groups, score, F.col("n_pos").cast("double"), F.col("n_neg").cast("double"))
+    dealt = dealt.repartitionByRange(n, *groups, score).sortWithinPartitions(*groups, score).drop(*{score} - set(groups))
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.schema if f.name in groups]
+    runs = dealt.select(*groups, "n_pos", "n_neg").mapInArrow(runs_of, ", ".join([*kinds, "_task int, _run int, _p double, _n double, _w double"]))
+    # a row for each group and batch: few next to the scores
+    before = Window.partitionBy(*groups).orderBy("_task", "_run").rowsBetween(Window.unboundedPreceding, -1)
+    wins = F.col("_w") + F.col("_p") * F.coalesce(F.sum("_n").over(before), F.lit(0.0))
+    agg = runs.withColumn("_w", wins).groupBy(*groups).agg(*[F.sum(c).alias(c) for c in ("_p", "_n", "_w")])
     return agg.select(
         *groups,
         F.col("_p").cast("bigint").alias("n_pos"),

@@ -156,9 +156,9 @@ class ChainFolds:
         """Whether the other folds have both labels."""
         return set().union(*(labels for k, labels in self.labels.items() if k != fold)) == {0, 1}
 
-    def model(self, fold: int, penalty: float, l1_share: float) -> LogisticModel:
-        """The logistic model of all folds but this one."""
-        return LogisticModel.fit(self.rows.where(F.col("fold") != fold), CHOSEN, max_iter=1000, reg=penalty, l1_ratio=l1_share)
+    def models(self, fold: int, settings: Sequence[tuple[float, float]]) -> list[LogisticModel]:
+        """The logistic models of all folds but this one, for each penalty and L1 share."""
+        return LogisticModel.fit_each(self.rows.where(F.col("fold") != fold), CHOSEN, settings, max_iter=1000)
 
 
 def penalty_search_by_chain(spark: SparkSession, root: str, penalties: Sequence[float] = (0.3, 0.03, 0.003),
@@ -173,7 +173,7 @@ def penalty_search_by_chain(spark: SparkSession, root: str, penalties: Sequence[
     for fold in range(folds):
         if not data.trainable(fold) or data.labels[fold] != {0, 1}:
             continue
-        margins = F.array(*[data.model(fold, r, a).margin() for r, a in settings])
+        margins = F.array(*[m.margin() for m in data.models(fold, settings)])
         held_out = data.rows.where(F.col("fold") == fold).select("fold", "label", F.posexplode(margins).alias("setting", "margin"))
         scored = held_out if scored is None else scored.unionByName(held_out)
     # one row for each setting and fold
@@ -195,7 +195,7 @@ def suspect_labels(spark: SparkSession, root: str, penalty: float = 0.003, folds
     probability = F.lit(None).cast("double")
     for fold in range(folds):
         if data.labels[fold] and data.trainable(fold):
-            chance = 1.0 / (1.0 + F.exp(-data.model(fold, penalty, 0.0).margin()))
+            chance = 1.0 / (1.0 + F.exp(-data.models(fold, [(penalty, 0.0)])[0].margin()))
             probability = F.when(F.col("fold") == fold, chance).otherwise(probability)
     scored = materialize(data.rows.select(PAIR_KEY, "chain_id", "label", probability.alias("probability")), "held-out-scores")
     limits = scored.agg(F.avg(F.when(F.col("label") == 1, F.col("probability"))).alias("t1"),

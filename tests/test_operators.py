@@ -86,6 +86,21 @@ def test_auc_golden(spark):
     assert roc_auc_binned(df, "score").first()["auc"] == pytest.approx(0.75)
 
 
+def test_auc_of_groups_that_span_many_batches(spark):
+    rnd = random.Random(8)
+    rows = [(g, k, rnd.randint(0, 40) / 8, rnd.randint(0, 1)) for g, k in [("a", 1), ("a", None), (None, 1), (None, None)] for _ in range(150)]
+    df = spark.createDataFrame(rows, "g STRING, k INT, score DOUBLE, label INT")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = {(r.g, r.k): r.auc for r in roc_auc(df, "score", groups=["g", "k"]).collect()}
+        whole = roc_auc(df, "score").first()["auc"]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert found == {key: pytest.approx(_brute_auc([r[2:] for r in rows if r[:2] == key])) for key in found} and len(found) == 4
+    assert whole == pytest.approx(_brute_auc([r[2:] for r in rows]))
+
+
 def test_auc_against_brute_force_with_a_hot_group(spark):
     rnd = random.Random(5)
     rows = []

@@ -9,6 +9,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from pairclass.fields import CHOSEN, FEATURE_COLUMNS, LABEL
+from pairclass.operators import logistic
 from pairclass.operators.chain import saved_chain
 from pairclass.plans import streams, training
 from pairclass.sources import tables
@@ -98,3 +99,10 @@ def test_a_stream_goes_on_in_its_folder(spark, scratch):
     assert saved_chain(spark, f"{scratch}/scores/model").steps == model
     assert before == first.select("pair_id", "loaded_at").distinct().count()
     assert after.count() == rows.select("pair_id", "loaded_at").distinct().count()
+
+
+def test_settings_of_a_fold_share_its_assembled_rows(spark, monkeypatch):
+    assembled, assemble = [], logistic.assemble
+    monkeypatch.setattr(logistic, "assemble", lambda *a: assembled.append(1) or assemble(*a))
+    found = training.penalty_search_by_chain(spark, data_dir("sf0.01"), penalties=[0.3, 0.03]).collect()
+    assert len(found) == 4 and len(assembled) == 3
