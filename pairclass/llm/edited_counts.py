@@ -14,15 +14,31 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from pairclass.llm.byte_pairs import SPLIT, Vocabulary, replay
+from pairclass.llm.byte_pairs import NO_MERGE, SPLIT, Vocabulary, replay
+from pairclass.llm.shingles import blocks
 
 #: Words in a leaf when a tree is built.
 LEAF_WORDS = 64
 #: How far behind its end a word's pattern may look (as in ``'re``, which begins like a lone ``'``).
 LOOK_AHEAD = 3
+#: Most new words, and bytes in each, that are encoded one by one: an edit makes few and short ones.
+FEW_WORDS, SHORT_WORD = 16, 32
 EDIT = "array<struct<at int, removed int, inserted string>>"
 
 
+def short_count(word: bytes, ranks: dict[bytes, int]) -> int:
+    """Token count of one short word: of its pairs, the leftmost of the lowest rank is joined until none can be."""
+    parts = [word[i:i + 1] for i in range(len(word))]
+    while len(parts) > 1:
+        joined = [ranks.get(a + b, NO_MERGE) for a, b in zip(parts, parts[1:])]
+        lowest = min(joined)
+        if lowest == NO_MERGE:
+            break
+        at = joined.index(lowest)
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+    return len(parts)
+
+
 class WordCounts(dict):
     """Token count of each word, encoded when first asked for."""
 
@@ -39,7 +55,12 @@ class WordCounts(dict):
             if len(self) > self.most:
                 self.clear()
                 fresh = list(set(words))
-            self.update(zip(fresh, replay([w.encode("utf-8", "surrogatepass") for w in fresh], self.vocabulary)[1].tolist()))
+            data = [w.encode("utf-8", "surrogatepass") for w in fresh]
+            if len(data) <= FEW_WORDS and max(map(len, data)) <= SHORT_WORD:
+                found = [short_count(w, self.vocabulary.tokens) for w in data]
+            else:
+                found = replay(data, self.vocabulary)[1].tolist()
+            self.update(zip(fresh, found))
         return [self[w] for w in words]
 
 
@@ -144,8 +165,9 @@ def count_edited(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = WordCounts(shared.value)
         for batch in batches:
-            for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
-                texts = [text or "" for text in part.column("text").to_pylist()]
+            all_texts = [text or "" for text in batch.column("text").to_pylist()]
+            for cut in blocks(all_texts):
+                part, texts = batch.slice(cut.start, cut.stop - cut.start), all_texts[cut]
                 split = regex.compile(SPLIT).findall
                 split_texts = [split(text) for text in texts]
                 counts.of([word for words in split_texts for word in words])  # the words of many texts together

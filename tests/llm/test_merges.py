@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import time
 
+from pairclass.llm import edited_counts
 from pairclass.llm.byte_pairs import Vocabulary, replay
 
 
@@ -37,3 +38,14 @@ def test_very_long_words_take_seconds():
     start = time.process_time()
     ids, _ = replay([b"a" * 1_000_000], Vocabulary(tokens))
     assert len(ids) == 1_000_000 // 128 + 1 and time.process_time() - start < 20
+
+
+def test_few_short_words_are_counted_without_a_replay(monkeypatch):
+    pick = random.Random(6)
+    monkeypatch.setattr(edited_counts, "replay", None)
+    for _ in range(200):
+        longer = list({"".join(pick.choices("abé", k=pick.randint(2, 5))).encode() for _ in range(12)})
+        pick.shuffle(longer)
+        tokens = {bytes([b]): b for b in range(256)} | {t: 256 + i for i, t in enumerate(longer)}
+        words = ["".join(pick.choices("abé", k=pick.randint(0, 16))) for _ in range(10)]
+        assert edited_counts.WordCounts(Vocabulary(tokens)).of(words) == [len(plain(w.encode(), tokens)) for w in words]
