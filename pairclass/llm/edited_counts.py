@@ -166,7 +166,7 @@ def count_edited(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         counts = WordCounts(shared.value)
         for batch in batches:
             all_texts = [text or "" for text in batch.column("text").to_pylist()]
-            for cut in blocks(all_texts):
+            for cut in blocks(all_texts, 1 << 20):
                 part, texts = batch.slice(cut.start, cut.stop - cut.start), all_texts[cut]
                 split = regex.compile(SPLIT).findall
                 split_texts = [split(text) for text in texts]

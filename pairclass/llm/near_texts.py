@@ -259,7 +259,7 @@ def similar(x: np.ndarray, y: np.ndarray) -> bool:
 def true_pairs(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """The pairs whose sets have a Jaccard similarity of at least 0.8.
 
-    Sets that are paired with each other are cut into blocks, and all pairs between two
+    Sets that are paired with the same one are cut into blocks, and all pairs between two
     blocks meet in one place. So a set travels once for each block that it meets, not for
     each of its pairs.
     """
@@ -278,11 +278,14 @@ def true_pairs(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
             if found:
                 yield pa.record_batch(dict(zip(("a", "b"), map(pa.array, zip(*found)))))
 
-    near = components(pairs)
-    blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    placed = near.join(blocks, "component").select("node", "component", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
-    met = pairs.join(placed.toDF("a", "component", "block_a"), "a").join(placed.select("node", "block").toDF("b", "block_b"), "b")
-    met = materialize(met.select(F.xxhash64("component", F.least("block_a", "block_b"), F.greatest("block_a", "block_b")).alias("meeting"), "a", "b"), "meetings")
+    ordered = lambda column: F.struct(F.xxhash64(column).alias("order"), F.col(column).alias("node"))
+    ends = pairs.select("a", "b").union(pairs.select("b", "a"))
+    near = ends.groupBy(F.col("a").alias("node")).agg(F.min(ordered("b")).alias("other")).select("node", F.least("other", ordered("node"))["node"].alias("lead"))
+    near = materialize(near, "leads")
+    blocks = near.groupBy("lead").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    placed = near.join(blocks, "lead").select("node", F.xxhash64("lead", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block"))
+    met = pairs.join(placed.toDF("a", "block_a"), "a").join(placed.toDF("b", "block_b"), "b")
+    met = materialize(met.select(F.xxhash64(F.least("block_a", "block_b"), F.greatest("block_a", "block_b")).alias("meeting"), "a", "b"), "meetings")
     members = met.select("meeting", F.explode(F.array("a", "b")).alias("set")).distinct().join(shingles, "set")
     rows = members.select("meeting", F.col("set").alias("a"), F.lit(None).cast("long").alias("b"), F.col("shingles").alias("data")).union(met.select("meeting", "a", "b", F.lit(None).cast("binary")))
     return rows.repartition("meeting").sortWithinPartitions("meeting", F.col("b").asc_nulls_first()).mapInArrow(run, "a long, b long")

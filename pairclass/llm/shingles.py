@@ -8,10 +8,10 @@ import numpy as np
 
 #: Words in a shingle.
 WORDS = 5
-#: Largest average number of shingles in a part of the domain.
+#: Largest average number of shingles in a part of the domain; the smallest is a quarter of it.
 PART_FILL = 3.5
-#: Bytes of text handled together.
-BLOCK_BYTES = 1 << 20
+#: Characters of text handled together, few enough for the numbers of a block to stay in a processor's cache.
+BLOCK_CHARS = 1 << 18
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
@@ -89,8 +89,8 @@ def set_numbers(of: np.ndarray, shingles: np.ndarray, texts: int) -> tuple[np.nd
 
 
 def _level(sizes: np.ndarray) -> np.ndarray:
-    """Binary logarithm of the number of parts in which sets of these sizes are compared."""
-    return np.ceil(np.log2(np.maximum(sizes / PART_FILL, 1))).astype(np.int64)
+    """Binary logarithm of the number of parts, a power of 4, in which sets of these sizes are compared."""
+    return 2 * np.ceil(np.log2(np.maximum(sizes / PART_FILL, 1)) / 2).astype(np.int64)
 
 
 def signatures(of: np.ndarray, shingles: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -104,6 +104,11 @@ def signatures(of: np.ndarray, shingles: np.ndarray, size: np.ndarray) -> Iterat
     compared in twice as many parts as well; if neither of a pair has enough, both are.
     The number of parts is that for the smaller set, so each set also takes the number
     for partners of 4/5 of its size.
+
+    Of its filled parts a set takes just one more than may differ, those with most shingles
+    first and then in the order of their signatures. This order is the same for all sets, so
+    what comes before the first part that two similar sets share differs between them, and
+    both take that part. Parts with few shingles, which unlike texts often share, are left out.
     """
     levels = {(i, level) for i, level in enumerate(_level(size)) if size[i]} | {(i, level) for i, level in enumerate(_level(np.ceil(size * 0.8))) if size[i]}
     starts = np.cumsum(size) - size
@@ -118,17 +123,21 @@ def signatures(of: np.ndarray, shingles: np.ndarray, size: np.ndarray) -> Iterat
         part = np.where(level[entry] > 0, shingles[at] >> (np.uint64(64) - np.maximum(level[entry], 1).astype(np.uint64)), np.uint64(0))
         new = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (entry[1:] != entry[:-1])))
         filled = np.bincount(entry[new], minlength=len(texts))
-        sums = np.add.reduceat(own[at], new)
-        yield texts[entry[new]], mixed(sums + mixed((part[new] << np.uint64(6)) + level[entry[new]].astype(np.uint64)))
+        sums, of_part = np.add.reduceat(own[at], new), entry[new]
+        signature = mixed(sums + mixed((part[new] << np.uint64(6)) + level[of_part].astype(np.uint64)))
+        order = np.lexsort((signature, -np.diff(np.append(new, len(entry))), of_part))
+        place = np.arange(len(new)) - np.repeat(np.cumsum(filled) - filled, filled)
+        taken = order[place <= n[of_part] // 4]
+        yield texts[of_part[taken]], signature[taken]
         levels = {(int(i), int(x) + 1) for i, x, few in zip(texts, level, 4 * filled <= n) if few}
 
 
-def blocks(texts: list[str | None]) -> Iterator[slice]:
-    """Cut a list of texts so that each part has about ``BLOCK_BYTES`` characters."""
+def blocks(texts: list[str | None], chars: int = BLOCK_CHARS) -> Iterator[slice]:
+    """Cut a list of texts so that each part has about ``chars`` characters."""
     start = held = 0
     for i, text in enumerate(texts):
         held += len(text or "") + 1
-        if held >= BLOCK_BYTES:
+        if held >= chars:
             yield slice(start, i + 1)
             start, held = i + 1, 0
     if start < len(texts):

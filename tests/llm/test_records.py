@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from pairclass.llm import archives, near_vectors, neighbour_graph, quotes, vector_search
-from pairclass.llm.components import components
+from pairclass.llm.components import components, joined_at_once
 
 
 def test_archives_give_back_what_was_written(spark, scratch):
@@ -124,6 +124,12 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 140)}
 
 
+def test_last_links_are_joined_at_once(spark):
+    links = [(5, 4), (1, 2), (4, 2), (8, 9), (9, 8)]
+    found = {r.node: r.into for r in joined_at_once(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {1: 1, 2: 1, 4: 1, 5: 1, 8: 8, 9: 8}
+
+
 def test_replies_follow_what_they_quote(spark):
     # mail made up for the test
     mails = [

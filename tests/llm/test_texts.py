@@ -13,7 +13,7 @@ import tiktoken
 from conftest import data_dir
 from tokenizers import Tokenizer
 
-from pairclass.llm import byte_pairs, edited_counts, language, near_texts, packing, repeated_lines
+from pairclass.llm import byte_pairs, edited_counts, language, near_texts, packing, repeated_lines, shingles
 
 PIECES = ["a", "b", "'", "re", " ", "  ", "\n", "1", "é", ".", "don't", "the ", "ll", "🙂", "----"]
 
@@ -137,3 +137,22 @@ def test_near_texts_equal_brute_force(spark):
     found = {r.doc_id: r for r in near_texts.near_texts(with_odd_columns(spark, list(enumerate(texts)))).collect()}
     assert [found[i].component_id for i in range(len(texts))] == group
     assert [found[i].n_shingles for i in range(len(texts))] == list(map(len, sets))
+
+
+def test_similar_sets_share_one_of_few_signatures():
+    pick = np.random.default_rng(3)
+    for size in [1, 2, 4, 5, 9, 40, 111, 160, 700, 2500] * 5:
+        whole = pick.integers(0, 2**64, size, np.uint64)
+        fresh = pick.integers(0, 2**64, size, np.uint64)
+        # the smallest similar subset, and a set of equal size with as many others as allowed
+        sets = [np.unique(x) for x in (whole, whole[: -(-size * 4 // 5)], np.append(whole[size // 9:], fresh[: size // 9]))]
+        found = [[], [], []]
+        sizes = np.array(list(map(len, sets)))
+        for of, signature in shingles.signatures(np.repeat(np.arange(3), sizes), np.concatenate(sets), sizes):
+            for i, x in zip(of.tolist(), signature.tolist()):
+                found[i].append(x)
+        assert set(found[0]) & set(found[1]) and set(found[0]) & set(found[2])
+        if size >= 700:
+            # a quarter may differ, and sets between two numbers of parts take both
+            assert max(map(len, found)) <= 2 * (size // 4 + 1)
+            assert min(map(len, found)) <= size // 4 + 1
