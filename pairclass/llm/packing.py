@@ -177,7 +177,9 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     spark = pieces.sparkSession
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = plan_sequences(histogram, capacity)
-    places = spark.createDataFrame(plan.places, "length long, first long, last long, sequence long")
+    # as an Arrow table, which Spark reads without further Python processes
+    columns = np.array(plan.places, np.int64).reshape(-1, 4).T
+    places = spark.createDataFrame(pa.table(dict(zip(("length", "first", "last", "sequence"), columns))))
     ranked = ranked_within_length(pieces, max(histogram.values(), default=0))
     placed = ranked.join(F.broadcast(places), "length").where("rank between first and last")
     placed = placed.withColumn("sequence_id", F.col("sequence") + F.col("rank") - F.col("first"))

@@ -102,7 +102,8 @@ def without_repeats(docs: DataFrame, least_words: int = 50) -> DataFrame:
     docs = docs.drop("lines_removed")
     keyed = docs.select(F.struct("*").alias("doc"), row_key().alias("row"))
     marked = Marks(spans, "row").found("row")
-    joined = keyed.where(marked).join(spans, "row", "left").select("doc", "spans")
+    # moved before they are cut, so that no task needs a second Python process, which would stay and hold memory
+    joined = keyed.where(marked).repartition("row").join(spans, "row", "left").select("doc", "spans")
     names, schema = docs.columns, docs.select("*", F.lit(0).cast("long").alias("lines_removed")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

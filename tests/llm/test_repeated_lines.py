@@ -58,3 +58,12 @@ def test_odd_rows_and_clashing_columns(spark):
     # nulls come first, so the text without an id keeps the passage
     assert {r.row: r.text for r in found} == {1: "", 3: "", 5: text, 7: None, 9: "", 0: "more"}
     assert without_repeats(table.limit(0)).count() == 0
+
+
+def test_texts_are_looked_up_and_cut_in_different_tasks(spark):
+    docs = spark.createDataFrame([(i, "\n".join(["a b c d e f g"] * 3)) for i in range(4)], "doc_id long, text string")
+    # from the last step upwards, as Spark prints its plan
+    plan = without_repeats(docs, WORDS)._jdf.queryExecution().sparkPlan().toString()
+    cutting = plan[plan.index("MapInArrow"):]
+    assert "ArrowEvalPython" in cutting
+    assert "Exchange" in cutting[:cutting.index("ArrowEvalPython")]
