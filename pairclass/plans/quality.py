quarantine_counts: parse each cell once to find clean records

Symptom: Most of the CPU time of quarantine_counts went into choosing the clean records, 53 of about 64 JVM seconds in its large stages over 1.6 million records.
Evidence: The plan's filter repeated the parsing of a cell for every comparison with its value, and its generated method was 21 KB, too long for the JVM to compile.
Fix: Each parsed value stands once in the filter, in an array that is checked against the declared bounds.
Effect: at 1 GB of input CPU 1369 -> 974 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 97 -> 48 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7180 -> 3330 s, shuffle 13.00 -> 13.00 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 6.69 GB, longest task 148 -> 48 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1472 -> 732 s, shuffle 2.16 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 96 -> 32 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -110,11 +110,21 @@ def bad_cells(pair_rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def clean_records(pair_rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The records without a bad cell, unchanged."""
-    any_bad = F.lit(False)
+    """The records without a bad cell, unchanged.
+
+    A filter parses a cell again wherever its condition names the value. So each value stands there once,
+    in an array beside its bounds; null, for text that is no number, is within no bounds.
+    """
+    good, numbers = F.lit(True), []
     for f in fields:
-        any_bad = any_bad | _cell_reason(f).isNotNull()
-    return _with_parsed(pair_rows, fields).where(~any_bad).select(*pair_rows.columns)
+        if f.kind in ("integer", "real"):
+            low, high = (float("-inf") if f.lo is None else f.lo), (float("inf") if f.hi is None else f.hi)
+            numbers.append(F.struct(F.col(f"_v_{f.column}").alias("value"), F.lit(low).alias("low"), F.lit(high).alias("high")))
+        else:
+            good = good & _cell_reason(f).isNull()
+    if numbers:
+        good = good & F.forall(F.array(*numbers), lambda n: n["value"].between(n["low"], n["high"]))
+    return _with_parsed(pair_rows, fields).where(good).select(*pair_rows.columns)
 
 
 def validate_pair_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

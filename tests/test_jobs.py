@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 import random
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pairclass.fields import CHOSEN, TEXT_COLUMNS
 from pairclass.operators.current import latest_rows
 from pairclass.plans import classify, delivery, history, predictors, profile, quality
-from pairclass.sources.header import load_fields
+from pairclass.sources.header import Field, load_fields
 from pairclass.sources.tables import header_lines, pair_rows
 from pairclass.streaming import jobs
 from pairclass.streaming.sources import stream_table
@@ -240,6 +241,26 @@ def test_validation_writes_clean_rows_bad_cells_and_counts(spark, scratch):
     assert clean.join(bad, ["pair_id", "loaded_at"]).isEmpty()
 
 
+def test_clean_records_are_those_without_bad_cells(spark):
+    fields = [Field(0, "n", "integer", -2.0, 2.0, None), Field(1, "x", "real", None, 1.0, None), Field(2, "k", "nominal", None, None, ("", "a"))]
+    # cells made up for the test, some of them deliberately malformed
+    texts = [["1", " 2.9\t", "-3", "3", ".5", "-", "1e0", "99999999999", "", None], ["1", "-7.5", "1.1", "NaN", "\t", None], ["a", " a ", "A", "", None]]
+    rows = [(i, None if i % 7 == 0 else T0, *cells) for i, cells in enumerate(itertools.product(*texts))]
+    records = spark.createDataFrame([*rows, *rows[:50]], "pair_id long, loaded_at timestamp, n string, x string, k string")
+    bad = {r.pair_id for r in quality.bad_cells(records, fields).collect()}
+    clean = quality.clean_records(records, fields).collect()
+    assert sorted(r.pair_id for r in clean) == sorted(r[0] for r in [*rows, *rows[:50]] if r[0] not in bad)
+    assert {tuple(r)[2:] for r in clean} == set(itertools.product(["1", " 2.9\t", ".5"], ["1", "-7.5"], ["a", " a "]))
+    assert quality.clean_records(records, fields[2:]).select("k").distinct().count() == 2
+
+
+def test_each_number_is_parsed_once_to_find_clean_records(spark):
+    root = data_dir("sf0.001")
+    clean = quality.clean_records(pair_rows(spark, root), load_fields(header_lines(spark, root)))
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(trim(propensity") == plan.count("RLIKE(trim(separation") == 1
+
+
 def test_stream_auc_over_several_batches_matches_batch_auc(spark, scratch):
     root = data_dir("sf0.01")
     scores = spark.read.parquet(f"{root}/submitted_scores.parquet")
