ranking_confidence: bring equal scores together before they are multiplied by draws

Symptom: Redrawing the chains took most of the CPU time of ranking_confidence, 35 of about 54 seconds over 0.08 GB, and most of its shuffle.
Evidence: Each score of a chain became a row for every draw first. Those rows, over a hundred times as many, were then hashed into large maps, shuffled, and read twice to deal them out by range.
Fix: Scores are shuffled by predictor and score while they are still few. The rows of the draws are added up in the same task, and the sums are stored for the two reads that follow.
Effect: at 1 GB of input CPU 694 -> 441 s, shuffle 1.00 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2983 -> 1453 s, shuffle 5.16 -> 9.13 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.72 GB, longest task 160 -> 12 s, peak JVM execution memory of a task 471 -> 470 MB; with hot keys, at 1 GB of input CPU 568 -> 420 s, shuffle 0.98 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.45 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -184,10 +184,13 @@ def ranking_ranges(scored: DataFrame, draws: int = 200) -> DataFrame:
     chains = counts.select("chain_id").distinct().select(
         F.col("chain_id").alias("chain"), F.concat(F.array(F.lit(1)), times_drawn("chain_id", draws)).cast("array<tinyint>").alias("all_times"))
     chains = materialize(chains, "drawn-chains")
-    drawn = counts.join(chains, F.col("chain_id").eqNullSafe(F.col("chain"))).select(
+    # a predictor's equal scores, at most one for each chain, meet before they become a row for every draw; those rows are then never shuffled
+    drawn = counts.join(chains, F.col("chain_id").eqNullSafe(F.col("chain"))).repartition("predictor", "score").select(
         "predictor", "score", "pos", "neg", F.posexplode("all_times").alias("draw", "times")).where("times > 0")
     times = lambda c: F.sum((F.col(c) * F.col("times")).cast("double"))
     by_score = drawn.groupBy("predictor", "draw", "score").agg(times("pos").alias("n_pos"), times("neg").alias("n_neg"))
+    # stored, because dealing them out by range reads them twice
+    by_score = materialize(by_score, "drawn-scores")
     areas = materialize(M.auc_from_counts(by_score, "score", ["predictor", "draw"]), "drawn-areas")
     best = areas.groupBy("draw").agg(F.max("auc").alias("best"))
     again = areas.where("draw > 0").join(best, "draw").groupBy("predictor").agg(

@@ -65,6 +65,24 @@ def test_draws_are_made_once_a_chain(spark, monkeypatch):
     assert made.value == 2
 
 
+def test_rows_of_draws_are_added_up_without_a_shuffle(spark, monkeypatch):
+    plans, store = {}, predictors.materialize
+
+    def stored(df, name: str):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, name)
+
+    monkeypatch.setattr(predictors, "materialize", stored)
+    # scores made up for the test, with a null chain, zeros of both signs and rows that come twice
+    rows = [("a", 1, 0.0, 1), ("a", None, -0.0, 0), ("a", 2, 0.5, 1), ("a", 2, 0.5, 1), ("a", 3, 0.2, 0), ("b", 1, 0.1, 1)]
+    made = spark.createDataFrame(rows, "predictor string, chain_id long, score double, label int")
+    found = {r.predictor: r for r in ranking_ranges(made, 20).collect()}
+    assert (found["a"].auc, found["b"].auc, found["b"].n_draws) == (pytest.approx((0.5 + 4) / 6), None, 0)
+    above, below = plans["drawn-scores"].split("Generate posexplode", 1)
+    assert "Exchange" not in above and "Exchange" in below
+    assert ranking_ranges(made.limit(0), 3).isEmpty()
+
+
 def test_fields_are_ranked_as_by_brute_force(spark):
     root = data_dir("sf0.001")
     typed = type_fields(current_pairs(tables.pair_rows(spark, root)), load_fields(tables.header_lines(spark, root)), keep=[PAIR_KEY])
