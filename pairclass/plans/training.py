@@ -33,7 +33,7 @@ from pairclass.sources.header import Field, load_fields
 
 _CSV_METRICS = ("n_read BIGINT, n_invalid BIGINT, n_train BIGINT, n_test BIGINT, accuracy DOUBLE, error DOUBLE, "
                 "auc DOUBLE")
-_RELEASES = "month DATE, n_train BIGINT"
+_RELEASES = "month DATE, n_train BIGINT, n_test BIGINT"
 #: The chosen fields and the class under their header-file names, in header order.
 _PREPARED = [name for name, _ in PAIR_FIELDS if name in CHOSEN_HEADER_NAMES]
 
@@ -107,11 +107,13 @@ def release_models(spark: SparkSession, deliveries: DataFrame, folder: str, smoo
     """
     needed = deliveries.select(PAIR_KEY, "loaded_at", *CHOSEN, LABEL)
     rows = materialize(_known_then(typed_samples(needed, keep=[PAIR_KEY, "loaded_at"])), "monthly-rows")
-    # one value a month, and one row of sums for each label and pair of months: bounded by the time span
-    months = sorted(r["month"] for r in rows.select("month").distinct().collect())[1:]
+    # one row of sums for each label and pair of months: bounded by the time span
     value = {c: F.col(c).cast("double") for c in CHOSEN}
-    stats = rows.where("valid").groupBy("label", "month", "replaced").agg(
-        F.count(F.lit(1)).alias("n"), *[f(value[c]).alias(f"{name}_{c}") for c in CHOSEN for name, f in (("sum", F.sum), ("min", F.min), ("max", F.max))]).collect()
+    sums = rows.groupBy("valid", F.when(F.col("valid"), F.col("label")).alias("label"), "month", "replaced").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("month") == F.col("first_month")).alias("n_new"),
+        *[f(value[c]).alias(f"{name}_{c}") for c in CHOSEN for name, f in (("sum", F.sum), ("min", F.min), ("max", F.max))]).collect()
+    months = sorted({r["month"] for r in sums})[1:]
+    stats = [r for r in sums if r["valid"]]
     new = rows.where("valid and month = first_month")
     released, scored = [], None
     for month in months:
@@ -121,17 +123,16 @@ def release_models(spark: SparkSession, deliveries: DataFrame, folder: str, smoo
             _month_model(stats, month, smoothing).save(spark, path)
             model = saved_chain(spark, path)
         n_train = sum(model.steps[-1].class_counts)
-        released.append((month, n_train))
+        released.append((month, n_train, sum(r["n_new"] for r in stats if r["month"] == month)))
         if n_train:
             tests = model.transform(new.where(F.col("month") == F.lit(month))).select("month", "label", "probability", "prediction")
             scored = tests if scored is None else scored.unionByName(tests)
-    out = spark.createDataFrame(released, _RELEASES).join(new.groupBy("month").agg(F.count(F.lit(1)).alias("n_test")), "month", "left")
+    out = spark.createDataFrame(released, _RELEASES)
     if scored is None:
-        return out.select("month", "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"), F.lit(None).cast("double").alias("accuracy"), F.lit(None).cast("double").alias("auc"))
+        return out.select("*", F.lit(None).cast("double").alias("accuracy"), F.lit(None).cast("double").alias("auc"))
     right = scored.groupBy("month").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
     areas = roc_auc(scored, "probability", groups=["month"]).select("month", "auc")
-    return out.join(right, "month", "left").join(areas, "month", "left").select(
-        "month", "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"), "accuracy", "auc")
+    return out.join(right, "month", "left").join(areas, "month", "left").select("month", "n_train", "n_test", "accuracy", "auc")
 
 
 def monthly_model_releases(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

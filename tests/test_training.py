@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairclass.fields import CHOSEN, FEATURE_COLUMNS, LABEL
+from pairclass.fields import CHOSEN, FEATURE_COLUMNS, KIND, LABEL
 from pairclass.operators import logistic
 from pairclass.operators.chain import saved_chain
 from pairclass.plans import streams, training
@@ -48,6 +50,20 @@ def test_saved_monthly_models_are_kept_and_continued(spark, scratch):
     assert [r.n_train for r in every[:2]] == [r.n_train for r in first]
 
 
+def test_months_without_usable_rows_are_still_released(spark, scratch):
+    one = spark.range(1).select(*[F.lit("0.5" if KIND[c] == "real" else "1").alias(c) for c in CHOSEN])
+    # deliveries made up for the test: pair 3 comes twice, pair 4 has no class, and no row is usable before March
+    made = [(1, 1, None), (2, 2, "x"), (3, 3, "1"), (3, 3, "1"), (4, 4, None), (3, 5, "0"), (5, 5, "1"), (6, 5, "0")]
+    parts = [one.withColumns({"pair_id": F.lit(p).cast("long"), "loaded_at": F.lit(dt.datetime(2024, m, 2)), LABEL: F.lit(c).cast("string")}) for p, m, c in made]
+    releases = training.release_models(spark, functools.reduce(DataFrame.unionByName, parts), scratch)
+    # the two months with a model are read for accuracy and for area; all counts are known by then
+    assert releases._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 4
+    found = releases.orderBy("month").collect()
+    assert [tuple(r)[1:3] for r in found] == [(0, 0), (0, 1), (1, 0), (1, 2)]
+    assert [r.accuracy for r in found] == [None, None, None, 0.5] and [r.auc for r in found] == [None, None, None, 0.5]
+    assert training.release_models(spark, parts[0].limit(0), f"{scratch}/none").isEmpty()
+
+
 def test_no_chain_is_on_both_sides_of_a_fold(spark):
     data = training.ChainFolds(spark, data_dir("sf0.01"))
     assert data.rows.groupBy("chain_id").agg(F.count_distinct("fold").alias("n")).where("n != 1").isEmpty()
